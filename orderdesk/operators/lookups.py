@@ -49,15 +49,16 @@ def company_dim(customer_companies: DataFrame) -> DataFrame:
             .select("company_id", F.col("_first.company_name").alias("company_name"), "documents", "names"))
 
 
-def lookup_customers(rows: DataFrame, customers: DataFrame) -> DataFrame:
+def lookup_customers(rows: DataFrame, customers: DataFrame, counts_from: DataFrame | None = None) -> DataFrame:
     """Adds ``customer_name`` and ``company_id`` by exact ``customer_id`` match.
 
     A miss or a null ``customer_id`` gives nulls.  One customer may own a
-    large share of all orders, so the join splits hot customers off to a
-    broadcast path (:func:`orderdesk.operators.skew.lookup_join`).
+    large share of all orders, so hot customers are salted
+    (:func:`orderdesk.operators.skew.lookup_join`); ``counts_from`` is a
+    cheap source of ``customer_id`` values to find them in.
     """
     dim = customer_dim(customers).select(F.col("user_id").alias("customer_id"), "customer_name", "company_id")
-    return lookup_join(rows, dim, "customer_id", "left")
+    return lookup_join(rows, dim, "customer_id", "left", counts_from=counts_from)
 
 
 def lookup_companies(rows: DataFrame, customer_companies: DataFrame) -> DataFrame:

@@ -1,11 +1,13 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
-A shuffle join sends every row of a key to one task.  When one customer
-owns a third of all orders, that task does a third of the join.  The
-lookup below finds the keys that are hot in the fact side with one small
-aggregate (partial aggregation makes it a count per key per map task),
-answers those keys with a broadcast of their few dimension rows, and sends
-only the remaining keys through the shuffle join.  Hot rows never move.
+A shuffle join sends every row of a key to one task, so when one customer
+owns a third of all orders, one task does a third of the join.  The lookup
+below salts only the hot keys: a small aggregate (partial aggregation makes
+it one count per key per map task) finds keys holding more rows than one
+task should take, each hot key's fact rows are spread over several salt
+values by a hash of the row, and only the hot keys' dimension rows are
+repeated once per salt.  Cold keys keep salt 0, so the dimension grows by
+at most ``MAX_HOT_KEYS × MAX_SALTS`` rows and the join stays one shuffle.
 """
 
 from __future__ import annotations
@@ -13,33 +15,43 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: A key is hot when it holds at least this many fact rows, about what
-#: one join task should handle.
+#: A key is hot when it holds more than this many fact rows, about what
+#: one join task should handle; a hot key is split into one salt per this
+#: many rows.
 HOT_KEY_ROWS = 1_000_000
-#: At most this many hot keys take the broadcast path; any others stay
-#: exact through the shuffle join.  Bounds the broadcast side.
+#: At most this many hot keys are salted; other keys stay exact through
+#: the plain shuffle path.  Bounds the broadcast table of hot keys.
 MAX_HOT_KEYS = 10_000
+#: Most salt values a single key is split into.
+MAX_SALTS = 1024
 
 
-def hot_keys(facts: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS, limit: int = MAX_HOT_KEYS) -> DataFrame:
-    """Up to ``limit`` non-null values of ``key`` holding at least ``min_rows`` rows."""
-    counts = facts.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-    return (counts.where(F.col("_rows") >= min_rows)
-            .orderBy(F.desc("_rows"), F.asc(key)).limit(limit).select(key))
+def hot_keys(rows: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS, limit: int = MAX_HOT_KEYS) -> DataFrame:
+    """Up to ``limit`` hot values of ``key`` with ``_salts``, the pieces to split each into."""
+    counts = rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+    salts = F.least(F.lit(MAX_SALTS), F.ceil(F.col("_rows") / F.lit(min_rows))).cast("int")
+    return (counts.where(F.col("_rows") > min_rows)
+            .orderBy(F.desc("_rows"), F.asc(key)).limit(limit)
+            .select(key, salts.alias("_salts")))
 
 
 def lookup_join(facts: DataFrame, dim: DataFrame, key: str, how: str = "left",
+                counts_from: DataFrame | None = None,
                 min_rows: int = HOT_KEY_ROWS, limit: int = MAX_HOT_KEYS) -> DataFrame:
     """Join ``facts`` to ``dim`` on ``key``, ``dim`` holding at most one row per key.
 
-    ``how`` is ``left`` (keep unmatched facts) or ``inner``.  Rows of hot
-    keys are joined map-side against a broadcast of at most ``limit``
-    dimension rows; all other rows use an ordinary shuffle join, which
-    adaptive execution may still turn into a broadcast when ``dim`` proves
-    small at runtime.  The result equals a plain join.
+    ``how`` is ``left`` or ``inner``.  Hot keys are counted in
+    ``counts_from`` (default ``facts``); any DataFrame with the same key
+    distribution will do, such as a one-column scan of the raw table.  The
+    result equals a plain join on ``key``.
     """
-    hot = F.broadcast(hot_keys(facts, key, min_rows, limit))
-    hot_dim = F.broadcast(dim.join(hot, key, "left_semi"))
-    hot_part = facts.join(hot, key, "left_semi").join(hot_dim, key, how)
-    cold_part = facts.join(hot, key, "left_anti").join(dim, key, how)
-    return hot_part.unionByName(cold_part)
+    source = facts if counts_from is None else counts_from
+    hot = F.broadcast(hot_keys(source.select(key), key, min_rows, limit))
+    spread = F.xxhash64(*[F.col(c) for c in facts.columns])
+    salted_facts = (facts.join(hot, key, "left")
+                    .withColumn("_salt", F.coalesce(F.pmod(spread, F.col("_salts")), F.lit(0)).cast("int"))
+                    .drop("_salts"))
+    salted_dim = (dim.join(hot, key, "left")
+                  .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_salts"), F.lit(1)) - 1)))
+                  .drop("_salts"))
+    return salted_facts.join(salted_dim, [key, "_salt"], how).drop("_salt")

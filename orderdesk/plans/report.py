@@ -54,7 +54,7 @@ def _labelled(rows: DataFrame, zone: str, total: str, delivered: str, keep: tupl
 
 
 def _with_names(rows: DataFrame, tables: OrderTables) -> DataFrame:
-    named = lookup_customers(rows, tables.customers)
+    named = lookup_customers(rows, tables.customers, counts_from=tables.purchase_orders)
     return lookup_companies(named, tables.customer_companies)
 
 
