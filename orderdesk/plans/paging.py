@@ -132,3 +132,17 @@ def page_slice(tables: OrderTables, page: int = 200, per_page: int = 5) -> DataF
     first = (page - 1) * per_page + 1
     sliced = ranked_slice(orders, newest_first_order(), first, page * per_page, "position")
     return sliced.select(F.col("id").alias("order_id"), "created_at", F.col("position").cast("bigint"))
+
+
+def dashboard_request(tables: OrderTables, text: str | None = None, start: str | None = None,
+                      end: str | None = None, page: int = 1, per_page: int = 5,
+                      compat: bool = False) -> tuple[DataFrame, DataFrame]:
+    """The dashboard's one request: ``(page rows, pager numbers)``.
+
+    Default: search on order name or product, literal text, Melbourne days.
+    ``compat``: name pattern only, UTC days, pager numbers as coded.
+    """
+    finder = coded_orders if compat else searched_orders
+    orders = finder(tables, text, start, end)
+    rows = order_page(tables, page, per_page, compat=compat, orders=orders)
+    return rows, page_summary(orders, page, per_page, compat=compat)
