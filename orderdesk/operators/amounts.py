@@ -89,15 +89,14 @@ def order_amounts(orders: DataFrame, order_items: DataFrame, deliveries: DataFra
 
 
 def pruned_order_amounts(orders: DataFrame, order_items: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """As :func:`order_amounts` for a handful of orders (a page).
+    """As :func:`order_amounts` for a handful of orders held as a local relation (a page).
 
-    The order ids are broadcast into the item scan as a semi-join, so only
-    their items leave the scan; deliveries are then semi-joined to those
+    The order ids become a literal ``IN`` filter on the item scan, which
+    Parquet uses to skip row groups; deliveries are semi-joined to those
     items, a join adaptive execution broadcasts when the items are few.
-    ``orders`` must be small and bounded (a page of ``per_page`` rows).
     """
-    ids = F.broadcast(orders.select(F.col("id").alias("order_id")))
-    items = order_items.join(ids, "order_id", "left_semi")
+    ids = [r.id for r in orders.select("id").collect()]
+    items = order_items.where(F.col("order_id").isin(ids))
     item_ids = items.select(F.col("id").alias("order_item_id"))
     wanted = deliveries.join(item_ids, "order_item_id", "left_semi")
     values = item_values(item_delivery_totals(items, wanted))

@@ -68,6 +68,24 @@ def ranked_slice(df: DataFrame, order: list[Column], first: int, last: int, rank
     return ranked.where((F.col(rank_col) >= first) & (F.col(rank_col) <= last))
 
 
+#: Largest page that is held as a local relation once it is cut.
+LOCAL_PAGE_ROWS = 10_000
+
+
+def bounded_local(df: DataFrame, max_rows: int) -> DataFrame:
+    """``df`` computed once and held as a local relation of at most ``max_rows`` rows.
+
+    For results bounded by construction, such as one page: every later use
+    reads the held rows instead of recomputing the page, and their keys can
+    be pushed into scans as literal ``IN`` filters.  More rows than
+    ``max_rows`` is an error, never a silent cut.
+    """
+    rows = df.limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        raise ValueError(f"expected at most {max_rows} rows")
+    return df.sparkSession.createDataFrame(rows, df.schema)
+
+
 def newest_first_order(created_at: str = "created_at", key: str = "id") -> list[Column]:
     """Newest first, ties broken by ascending key: a total order on distinct keys."""
     return [F.col(created_at).desc(), F.col(key).asc()]

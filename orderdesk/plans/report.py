@@ -27,9 +27,9 @@ from pyspark.sql import functions as F
 from orderdesk.functions.money import delivered_label, money_label
 from orderdesk.functions.timefmt import COMPAT_DISPLAY_ZONE, DISPLAY_ZONE, date_label, local_time
 from orderdesk.operators.amounts import order_amounts, pruned_order_amounts
-from orderdesk.operators.lookups import lookup_companies, lookup_customers
+from orderdesk.operators.lookups import lookup_companies, lookup_customers, lookup_customers_of_few
 from orderdesk.operators.orders import valid_orders
-from orderdesk.operators.ranking import newest_first_order, top_n
+from orderdesk.operators.ranking import LOCAL_PAGE_ROWS, bounded_local, newest_first_order, top_n
 from orderdesk.sources.tables import OrderTables
 
 #: Columns of a report row, in order.
@@ -53,8 +53,11 @@ def _labelled(rows: DataFrame, zone: str, total: str, delivered: str, keep: tupl
     )
 
 
-def _with_names(rows: DataFrame, tables: OrderTables) -> DataFrame:
-    named = lookup_customers(rows, tables.customers, counts_from=tables.purchase_orders)
+def _with_names(rows: DataFrame, tables: OrderTables, small: bool = False) -> DataFrame:
+    if small:
+        named = lookup_customers_of_few(rows, tables.customers)
+    else:
+        named = lookup_customers(rows, tables.customers, counts_from=tables.purchase_orders)
     return lookup_companies(named, tables.customer_companies)
 
 
@@ -76,13 +79,14 @@ def report_rows(tables: OrderTables, orders: DataFrame, compat: bool = False,
     """Report rows for ``orders`` (valid orders with ``id``, ``created_at``,
     ``order_name``, ``customer_id`` and any ``keep`` columns).
 
-    ``small`` marks a bounded set of orders (a page): their items are then
-    selected with a broadcast semi-join instead of a full aggregation.
+    ``small`` marks a bounded set of orders held as a local relation (a
+    page): their ids are pushed into the item scan and only their customer
+    documents are read.
     """
     amounts = (pruned_order_amounts if small else order_amounts)(orders, tables.order_items, tables.deliveries)
     if compat:
         amounts = merge_same_orders(amounts)
-    named = _with_names(amounts, tables)
+    named = _with_names(amounts, tables, small)
     if compat:
         return _labelled(named, COMPAT_DISPLAY_ZONE, "total_amount_compat", "delivered_amount", keep)
     return _labelled(named, DISPLAY_ZONE, "total_amount", "delivered_amount", keep)
@@ -104,6 +108,20 @@ def page_orders(orders: DataFrame, page: int, per_page: int) -> DataFrame:
     return top_n(orders, newest_first_order(), per_page, (page - 1) * per_page, "position")
 
 
+def newest_page(purchase_orders: DataFrame, page: int, per_page: int) -> DataFrame:
+    """A page of valid orders cut from the raw table, held as a local relation.
+
+    Repeated rows are dropped on ``(id, created_at)`` alone, the narrowest
+    shuffle that can rank.  The page's ids are then pushed into a second
+    scan as an ``IN`` filter to read the other columns of those few orders.
+    """
+    kept = bounded_local(page_orders(valid_orders(purchase_orders, columns=()), page, per_page)
+                         .select("id", "position"), per_page)
+    ids = [r.id for r in kept.select("id").collect()]
+    chosen = purchase_orders.where(F.col("id").isin(ids))
+    return valid_orders(chosen).join(kept, "id")
+
+
 def _positioned(rows: DataFrame) -> DataFrame:
     """Renumbers ``position`` newest first, then by order id (a bounded page)."""
     from pyspark.sql import Window
@@ -120,9 +138,18 @@ def order_page(tables: OrderTables, page: int = 1, per_page: int = 5, compat: bo
     ``compat`` mode the kept orders are then merged as the original handler
     did, and positions number the merged rows.
     """
-    orders = valid_orders(tables.purchase_orders) if orders is None else orders
-    kept = page_orders(orders, page, per_page).drop("position")
-    rows = report_rows(tables, kept, compat=compat, small=True)
+    _check_paging(page, per_page)
+    if per_page > LOCAL_PAGE_ROWS:
+        source = valid_orders(tables.purchase_orders) if orders is None else orders
+        kept = page_orders(source, page, per_page).drop("position")
+        rows = report_rows(tables, kept, compat=compat)
+    else:
+        if orders is None:
+            kept = newest_page(tables.purchase_orders, page, per_page)
+        else:
+            kept = page_orders(orders, page, per_page)
+        kept = bounded_local(kept.drop("position"), per_page)
+        rows = report_rows(tables, kept, compat=compat, small=True)
     return _positioned(rows).select(*REPORT_COLUMNS, F.col("position").cast("int"))
 
 
