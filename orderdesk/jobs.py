@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from orderdesk import session
 from orderdesk.operators import amounts, audits, checks, filters, orders as order_ops
-from orderdesk.plans import customers, paging, report, sketches, summaries
+from orderdesk.plans import customers, exports, loads, paging, report, sketches, summaries
 from orderdesk.sources.tables import OrderTables
 
 
@@ -334,3 +334,67 @@ def approx_distinct_products_by_month(spark: SparkSession, folder: str) -> DataF
 def approx_top_products(spark: SparkSession, folder: str) -> DataFrame:
     """Most frequently ordered products by item count."""
     return sketches.approx_top_products(_tables(spark, folder))
+
+
+# Loads, sources and sinks ----------------------------------------------------------
+
+def ingest_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw order rows typed as the loader types them."""
+    return loads.ingest_orders(_tables(spark, folder).purchase_orders)
+
+
+def load_order_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Checks, then writes orders, items and deliveries in one commit or not at all."""
+    target = session.job_folder(spark, "relational", fresh=True)
+    return loads.load_order_tables(spark, _tables(spark, folder), target)
+
+
+def load_customer_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Appends the customer and company documents to their collections."""
+    target = session.job_folder(spark, "collections", fresh=True)
+    return loads.load_customer_documents(spark, _tables(spark, folder), target)
+
+
+def incremental_order_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Checks the incoming batch against the orders; appends it only when clean."""
+    tables = _tables(spark, folder)
+    target = session.job_folder(spark, "loaded_orders", fresh=True)
+    return loads.incremental_order_load(spark, tables.incoming_orders, tables.purchase_orders, target)
+
+
+def order_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Merges the incoming batch into the orders by id and writes the merged table."""
+    tables = _tables(spark, folder)
+    target = session.job_folder(spark, "order_upsert", "orders")
+    return loads.order_upsert(spark, tables.purchase_orders, tables.incoming_orders, target)
+
+
+def report_delta_after_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Report rows the incoming batch adds, removes or changes."""
+    return loads.report_delta_after_upsert(_tables(spark, folder))
+
+
+def csv_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Round-trips the five tables through seed-style CSV files."""
+    target = session.job_folder(spark, "csv", fresh=True)
+    return loads.csv_round_trip(spark, _tables(spark, folder), target)
+
+
+def document_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Reads customer documents stored as JSON lines into their fixed fields."""
+    target = session.job_folder(spark, "customer_documents", fresh=True)
+    return loads.document_scan(spark, _tables(spark, folder).customers, target)
+
+
+# Exports ------------------------------------------------------------------------------
+
+def all_pages_export(spark: SparkSession, folder: str, per_page: int = 5) -> DataFrame:
+    """Writes the whole report cut into pages; returns the written rows."""
+    target = session.job_folder(spark, "all_pages", fresh=True)
+    return exports.all_pages_export(spark, _tables(spark, folder), target, per_page)
+
+
+def report_export_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes the report partitioned by Melbourne month; returns per-month totals."""
+    target = session.job_folder(spark, "report_by_month")
+    return exports.report_export_by_month(spark, _tables(spark, folder), target)

@@ -82,8 +82,17 @@ def attach_amounts(orders: DataFrame, amounts: DataFrame) -> DataFrame:
     )
 
 
-def order_amounts(orders: DataFrame, order_items: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """``orders`` (one row per ``id``) with item count and exact amounts."""
+def order_amounts(orders: DataFrame, order_items: DataFrame, deliveries: DataFrame,
+                  restrict: bool = False) -> DataFrame:
+    """``orders`` (one row per ``id``) with item count and exact amounts.
+
+    With ``restrict`` only the items of ``orders`` (and their deliveries)
+    are aggregated; use it when ``orders`` is a small part of all orders.
+    """
+    if restrict:
+        order_items = order_items.join(orders.select(F.col("id").alias("order_id")), "order_id", "left_semi")
+        deliveries = deliveries.join(order_items.select(F.col("id").alias("order_item_id")), "order_item_id",
+                                     "left_semi")
     values = item_values(item_delivery_totals(order_items, deliveries))
     return attach_amounts(orders, per_order_amounts(values))
 

@@ -3,7 +3,8 @@
 ``row_number()`` over an unpartitioned window moves every row into one
 task.  :func:`global_rank` instead range-partitions on the sort key, numbers
 rows within each sorted range, and adds the row counts of all earlier
-ranges (a table of one row per partition, broadcast).  Shallow pages use
+ranges (a table of one row per partition, broadcast).  The sorted ranges
+are checkpointed once so both uses see the same partitions.  Shallow pages use
 Spark's top-k (``TakeOrderedAndProject``), which keeps ``offset + limit``
 rows per task; deep pages fall back to the global rank.
 """
@@ -13,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderdesk.session import shared_folder
+
 #: Pages ending deeper than this many rows are cut from the global rank
 #: instead of the per-task top-k.
 TOP_K_DEPTH = 100_000
@@ -24,13 +27,16 @@ def global_rank(df: DataFrame, order: list[Column], rank_col: str = "position",
                 partitions: int | None = None) -> DataFrame:
     """Adds ``rank_col`` = 1, 2, ... in ``order``, which must be a total order.
 
-    One range shuffle; the per-range counts are a second, tiny aggregate
-    over the same (reused) shuffle output.  Deterministic under task
-    retries because rows are sorted by a total order within each range.
+    The rows are range-partitioned on ``order``, sorted within each range
+    and checkpointed once to the shared checkpoint folder, so the row
+    numbers within ranges and the per-range counts (a table of one row per
+    range, broadcast) come from the same stored partitions.  Recomputing a
+    lost task re-reads those partitions and numbers them the same way.
     """
     spark = df.sparkSession
+    shared_folder(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order).checkpoint(eager=True)
     tagged = ranged.withColumn("_rowid", F.monotonically_increasing_id()).select(
         "*",
         F.shiftright("_rowid", _LOCAL_BITS).alias("_part"),
@@ -38,6 +44,7 @@ def global_rank(df: DataFrame, order: list[Column], rank_col: str = "position",
     )
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per range: this window is small.
     offsets = counts.select("_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_before"))
     ranked = tagged.join(F.broadcast(offsets), "_part")
     return ranked.select(*df.columns, (F.col("_before") + F.col("_local") + 1).alias(rank_col))

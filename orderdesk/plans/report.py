@@ -75,21 +75,27 @@ def merge_same_orders(orders: DataFrame) -> DataFrame:
 
 
 def report_rows(tables: OrderTables, orders: DataFrame, compat: bool = False,
-                small: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
+                small: bool = False, keep: tuple[str, ...] = (), restrict_items: bool = False) -> DataFrame:
     """Report rows for ``orders`` (valid orders with ``id``, ``created_at``,
     ``order_name``, ``customer_id`` and any ``keep`` columns).
 
     ``small`` marks a bounded set of orders held as a local relation (a
     page): their ids are pushed into the item scan and only their customer
-    documents are read.
+    documents are read.  ``restrict_items`` semi-joins the items to
+    ``orders`` first, for a subset of orders too large to hold locally.
     """
-    amounts = (pruned_order_amounts if small else order_amounts)(orders, tables.order_items, tables.deliveries)
+    if small:
+        amounts = pruned_order_amounts(orders, tables.order_items, tables.deliveries)
+    else:
+        amounts = order_amounts(orders, tables.order_items, tables.deliveries, restrict=restrict_items)
     if compat:
         amounts = merge_same_orders(amounts)
     named = _with_names(amounts, tables, small)
-    if compat:
-        return _labelled(named, COMPAT_DISPLAY_ZONE, "total_amount_compat", "delivered_amount", keep)
-    return _labelled(named, DISPLAY_ZONE, "total_amount", "delivered_amount", keep)
+    total = "total_amount_compat" if compat else "total_amount"
+    named = named.withColumn("total_amount_exact", F.col(total)).withColumn(
+        "delivered_amount_exact", F.col("delivered_amount"))
+    zone = COMPAT_DISPLAY_ZONE if compat else DISPLAY_ZONE
+    return _labelled(named, zone, total, "delivered_amount", keep)
 
 
 def order_report(tables: OrderTables, compat: bool = False) -> DataFrame:

@@ -122,3 +122,10 @@ SELECT min(id) AS order_id, CAST(sum(total_amount_compat) AS DECIMAL(38,4)) AS t
        CAST(sum(delivered_amount) AS DECIMAL(38,4)) AS delivered_amount
 FROM totals GROUP BY order_name, created_at, customer_id
 """
+
+#: Report rows per Melbourne month with exact sums, as doubles.
+REPORT_EXPORT_BY_MONTH_SQL = BASE + """
+SELECT strftime(timezone('Australia/Melbourne', timezone('UTC', created_at)), '%Y-%m') AS month, count(*) AS orders,
+       CAST(sum(total_amount) AS DOUBLE) AS total_amount_float, CAST(sum(delivered_amount) AS DOUBLE) AS delivered_amount_float
+FROM totals GROUP BY 1
+"""

@@ -14,7 +14,8 @@ import pytest
 from orderdesk import jobs
 
 TABLES = ["purchase_orders", "order_items", "deliveries", "customers", "customer_companies", "incoming_orders"]
-SQL_MODULES = ["orderdesk.plans.report_sql", "orderdesk.plans.summaries_sql", "orderdesk.operators.checks_sql"]
+SQL_MODULES = ["orderdesk.plans.report_sql", "orderdesk.plans.summaries_sql", "orderdesk.operators.checks_sql",
+               "orderdesk.plans.loads_sql"]
 
 NAMES = [
     "order_report", "order_report_compat", "order_page", "order_page_compat", "order_totals", "order_totals_compat",
@@ -26,7 +27,9 @@ NAMES = [
     "local_day_shift_by_month", "undelivered_orders", "revenue_rollup", "over_delivery_audit", "orphan_audit",
     "late_arrival_audit", "duplicate_order_names", "product_name_variants", "merged_order_groups",
     "customer_master", "company_master", "customer_public_view", "customer_order_history",
-    "first_last_order_per_customer", "constraint_check", "card_list_audit",
+    "first_last_order_per_customer", "constraint_check", "card_list_audit", "ingest_orders", "load_order_tables",
+    "load_customer_documents", "incremental_order_load", "order_upsert", "csv_scan", "document_scan",
+    "all_pages_export", "report_export_by_month",
 ]
 
 
