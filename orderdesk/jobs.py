@@ -15,6 +15,7 @@ from orderdesk import session
 from orderdesk.operators import amounts, audits, checks, filters, orders as order_ops
 from orderdesk.plans import customers, exports, loads, paging, report, sketches, summaries
 from orderdesk.sources.tables import OrderTables
+from orderdesk.streaming import jobs as streams
 
 
 def _tables(spark: SparkSession, folder: str) -> OrderTables:
@@ -398,3 +399,41 @@ def report_export_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Writes the report partitioned by Melbourne month; returns per-month totals."""
     target = session.job_folder(spark, "report_by_month")
     return exports.report_export_by_month(spark, _tables(spark, folder), target)
+
+
+# Streams ----------------------------------------------------------------------------------
+
+def streaming_customer_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Running count of orders per customer from the order stream."""
+    session.tune(spark)
+    return streams.customer_totals(spark, folder)
+
+
+def streaming_daily_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders per UTC day from the order stream, late rows dropped."""
+    session.tune(spark)
+    return streams.daily_orders(spark, folder)
+
+
+def streaming_delivery_progress(spark: SparkSession, folder: str) -> DataFrame:
+    """Each order's delivered value kept current from the delivery stream."""
+    session.tune(spark)
+    return streams.delivery_progress(spark, folder)
+
+
+def streaming_report_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """The full report kept current while orders, items and deliveries stream in."""
+    session.tune(spark)
+    return streams.report_refresh(spark, folder)
+
+
+def streaming_delivery_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """The delivery stream written once per delivery id."""
+    session.tune(spark)
+    return streams.delivery_dedup(spark, folder)
+
+
+def document_reload_after_stop(spark: SparkSession, folder: str) -> DataFrame:
+    """A resumable copy of the customer documents, each written exactly once."""
+    session.tune(spark)
+    return streams.document_reload(spark, folder)
