@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from orderdesk import session
 from orderdesk.operators import amounts, audits, checks, filters, orders as order_ops
-from orderdesk.plans import customers, exports, loads, paging, report, sketches, summaries
+from orderdesk.plans import customers, exports, loads, models, paging, report, sketches, summaries
 from orderdesk.sources.tables import OrderTables
 from orderdesk.streaming import jobs as streams
 
@@ -437,3 +437,20 @@ def document_reload_after_stop(spark: SparkSession, folder: str) -> DataFrame:
     """A resumable copy of the customer documents, each written exactly once."""
     session.tune(spark)
     return streams.document_reload(spark, folder)
+
+
+# Models ------------------------------------------------------------------------------------
+
+def customer_segmentation(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers grouped into segments by order count, value and delivery completeness."""
+    return models.customer_segmentation(_tables(spark, folder))
+
+
+def order_value_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Forecast of daily ordered value for the four weeks after the history."""
+    return models.order_value_forecast(_tables(spark, folder))
+
+
+def delivery_shortfall_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Each item's estimated probability of being delivered short."""
+    return models.delivery_shortfall_model(_tables(spark, folder))

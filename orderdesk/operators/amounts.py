@@ -24,18 +24,19 @@ def delivery_totals(deliveries: DataFrame) -> DataFrame:
                  F.sum("delivered_quantity").alias("delivered_quantity")))
 
 
-def item_delivery_totals(order_items: DataFrame, deliveries: DataFrame) -> DataFrame:
+def item_delivery_totals(order_items: DataFrame, deliveries: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """One row per distinct item with its delivery count and delivered quantity.
 
-    Columns: ``item_id``, ``order_id``, ``price_per_unit``, ``quantity``,
-    ``delivery_count`` (0 when none) and ``delivered_quantity`` (0 when none,
-    uncapped, negatives kept).  Deliveries of unknown items drop out.
+    Columns: ``item_id``, ``order_id``, ``price_per_unit``, ``quantity``, any
+    ``extra`` item columns, ``delivery_count`` (0 when none) and
+    ``delivered_quantity`` (0 when none, uncapped, negatives kept).
+    Deliveries of unknown items drop out.
     """
-    items = distinct_items(order_items)
+    items = distinct_items(order_items, ("order_id", "price_per_unit", "quantity", *extra))
     per_item = delivery_totals(deliveries)
     joined = items.join(per_item, items["id"] == per_item["order_item_id"], "left")
     return joined.select(
-        items["id"].alias("item_id"), "order_id", "price_per_unit", "quantity",
+        items["id"].alias("item_id"), "order_id", "price_per_unit", "quantity", *extra,
         F.coalesce("delivery_count", F.lit(0)).cast("bigint").alias("delivery_count"),
         F.coalesce(per_item["delivered_quantity"], F.lit(0)).cast("bigint").alias("delivered_quantity"),
     )
