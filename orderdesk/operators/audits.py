@@ -73,7 +73,7 @@ def duplicate_order_names(purchase_orders: DataFrame) -> DataFrame:
 
 def product_name_variants(order_items: DataFrame) -> DataFrame:
     """Products spelled several ways that differ only in case or spacing."""
-    items = order_items.select("id", "product").where(F.col("product").isNotNull()).repartition("id").distinct()
+    items = order_items.select("id", "product").where(F.col("product").isNotNull()).dropDuplicates(["id"])
     return (items.withColumn("name_key", spacing_key("product"))
             .groupBy("name_key")
             .agg(F.array_sort(F.collect_set("product")).alias("spellings"), F.count(F.lit(1)).alias("items"))
