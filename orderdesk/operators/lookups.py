@@ -61,13 +61,14 @@ def lookup_customers(rows: DataFrame, customers: DataFrame, counts_from: DataFra
     return lookup_join(rows, dim, "customer_id", "left", counts_from=counts_from)
 
 
-def lookup_customers_of_few(rows: DataFrame, customers: DataFrame) -> DataFrame:
-    """:func:`lookup_customers` for a few rows held as a local relation (a page).
+def lookup_customers_of_few(rows: DataFrame, customers: DataFrame, few: DataFrame) -> DataFrame:
+    """:func:`lookup_customers` for the rows of a few orders (a page).
 
-    The rows' customer ids become a literal ``IN`` filter on the document
-    scan, so only their documents are reduced to one per key.
+    ``few`` is a small local relation holding those orders' ``customer_id``
+    values; they become a literal ``IN`` filter on the document scan, so
+    only their documents are reduced to one per key.
     """
-    wanted = [r.customer_id for r in rows.select("customer_id").distinct().collect() if r.customer_id is not None]
+    wanted = sorted({r.customer_id for r in few.select("customer_id").collect() if r.customer_id is not None})
     dim = customer_dim(customers.where(F.col("user_id").isin(wanted)))
     dim = dim.select(F.col("user_id").alias("customer_id"), "customer_name", "company_id")
     return rows.join(F.broadcast(dim), "customer_id", "left")

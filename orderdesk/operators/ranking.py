@@ -93,6 +93,30 @@ def bounded_local(df: DataFrame, max_rows: int) -> DataFrame:
     return df.sparkSession.createDataFrame(rows, df.schema)
 
 
+def first_distinct(rows: DataFrame, key: str, order: list[Column], depth: int,
+                   deduplicated: DataFrame | None = None) -> list:
+    """The first ``depth`` rows of distinct ``key`` in ``order``, as a list of rows.
+
+    ``rows`` may repeat a key (repeats are copies and sort next to each
+    other).  The top ``2 × depth`` raw rows are fetched with the per-task
+    top-k, so the table is never shuffled; when they hold at least
+    ``depth`` distinct keys, or are all the rows there are, the answer is
+    among them.  Otherwise ``deduplicated`` (default: ``rows`` without
+    repeats) is ranked instead.  Exact either way; at most ``2 × depth``
+    rows reach the driver.
+    """
+    candidates = rows.orderBy(*order).limit(2 * depth).collect()
+    unique, seen = [], set()
+    for row in candidates:
+        if row[key] not in seen:
+            seen.add(row[key])
+            unique.append(row)
+    if len(unique) >= depth or len(candidates) < 2 * depth:
+        return unique[:depth]
+    source = rows.dropDuplicates([key]) if deduplicated is None else deduplicated
+    return source.orderBy(*order).limit(depth).collect()
+
+
 def newest_first_order(created_at: str = "created_at", key: str = "id") -> list[Column]:
     """Newest first, ties broken by ascending key: a total order on distinct keys."""
     return [F.col(created_at).desc(), F.col(key).asc()]

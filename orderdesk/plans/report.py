@@ -29,7 +29,8 @@ from orderdesk.functions.timefmt import COMPAT_DISPLAY_ZONE, DISPLAY_ZONE, date_
 from orderdesk.operators.amounts import order_amounts, pruned_order_amounts
 from orderdesk.operators.lookups import lookup_companies, lookup_customers, lookup_customers_of_few
 from orderdesk.operators.orders import valid_orders
-from orderdesk.operators.ranking import LOCAL_PAGE_ROWS, bounded_local, newest_first_order, top_n
+from orderdesk.functions.timefmt import parse_utc_time
+from orderdesk.operators.ranking import LOCAL_PAGE_ROWS, bounded_local, first_distinct, newest_first_order, top_n
 from orderdesk.sources.tables import OrderTables
 
 #: Columns of a report row, in order.
@@ -53,9 +54,9 @@ def _labelled(rows: DataFrame, zone: str, total: str, delivered: str, keep: tupl
     )
 
 
-def _with_names(rows: DataFrame, tables: OrderTables, small: bool = False) -> DataFrame:
-    if small:
-        named = lookup_customers_of_few(rows, tables.customers)
+def _with_names(rows: DataFrame, tables: OrderTables, few: DataFrame | None = None) -> DataFrame:
+    if few is not None:
+        named = lookup_customers_of_few(rows, tables.customers, few)
     else:
         named = lookup_customers(rows, tables.customers, counts_from=tables.purchase_orders)
     return lookup_companies(named, tables.customer_companies)
@@ -90,7 +91,7 @@ def report_rows(tables: OrderTables, orders: DataFrame, compat: bool = False,
         amounts = order_amounts(orders, tables.order_items, tables.deliveries, restrict=restrict_items)
     if compat:
         amounts = merge_same_orders(amounts)
-    named = _with_names(amounts, tables, small)
+    named = _with_names(amounts, tables, orders if small else None)
     total = "total_amount_compat" if compat else "total_amount"
     named = named.withColumn("total_amount_exact", F.col(total)).withColumn(
         "delivered_amount_exact", F.col("delivered_amount"))
@@ -115,17 +116,23 @@ def page_orders(orders: DataFrame, page: int, per_page: int) -> DataFrame:
 
 
 def newest_page(purchase_orders: DataFrame, page: int, per_page: int) -> DataFrame:
-    """A page of valid orders cut from the raw table, held as a local relation.
+    """A page of valid orders cut from the raw table, with ``position``.
 
-    Repeated rows are dropped on ``(id, created_at)`` alone, the narrowest
-    shuffle that can rank.  The page's ids are then pushed into a second
-    scan as an ``IN`` filter to read the other columns of those few orders.
+    The newest ``page × per_page`` distinct orders are found from the raw
+    rows' top-k (:func:`first_distinct`), without shuffling the table; the
+    page's ids are then pushed into a second scan as an ``IN`` filter to
+    read the other columns of those few orders.
     """
-    kept = bounded_local(page_orders(valid_orders(purchase_orders, columns=()), page, per_page)
-                         .select("id", "position"), per_page)
-    ids = [r.id for r in kept.select("id").collect()]
-    chosen = purchase_orders.where(F.col("id").isin(ids))
-    return valid_orders(chosen).join(kept, "id")
+    depth = page * per_page
+    parsed = (purchase_orders.select("id", parse_utc_time("created_at").alias("created_at"))
+              .where(F.col("created_at").isNotNull()))
+    top = first_distinct(parsed, "id", newest_first_order(), depth,
+                         deduplicated=valid_orders(purchase_orders, columns=()))
+    start = (page - 1) * per_page
+    kept = [(r.id, start_pos + 1) for start_pos, r in enumerate(top[start:depth], start=0)]
+    positions = purchase_orders.sparkSession.createDataFrame(kept, "id bigint, position int")
+    chosen = purchase_orders.where(F.col("id").isin([i for i, _ in kept]))
+    return valid_orders(chosen).join(positions, "id")
 
 
 def _positioned(rows: DataFrame) -> DataFrame:
@@ -145,7 +152,7 @@ def order_page(tables: OrderTables, page: int = 1, per_page: int = 5, compat: bo
     did, and positions number the merged rows.
     """
     _check_paging(page, per_page)
-    if per_page > LOCAL_PAGE_ROWS:
+    if page * per_page > LOCAL_PAGE_ROWS:
         source = valid_orders(tables.purchase_orders) if orders is None else orders
         kept = page_orders(source, page, per_page).drop("position")
         rows = report_rows(tables, kept, compat=compat)
