@@ -5,11 +5,10 @@ import tempfile
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from orderdesk import schemas
-from orderdesk.operators.ranking import first_distinct, newest_first_order
 from orderdesk.operators import checks
+from orderdesk.operators.ranking import first_distinct, newest_first_order
 from orderdesk.plans import loads, paging, report
 from orderdesk.plans.summaries import order_totals
 from orderdesk.sources.sinks import read_written_table
@@ -135,11 +134,11 @@ def test_clean_tables_load_in_one_commit_and_dirty_ones_not_at_all(spark):
     result = by_id(loads.load_order_tables(spark, dirty, target2), "table_name")
     assert all(r.rows_written == 0 for r in result.values())
     assert not os.path.exists(target2)
-    checks = {(r.id, r.column_name, r.rule) for r in
-              checks.constraint_check({"purchase_orders": dirty.purchase_orders,
-                                      "order_items": dirty.order_items}).collect()}
+    found = {(r.id, r.column_name, r.rule) for r in
+             checks.constraint_check({"purchase_orders": dirty.purchase_orders,
+                                     "order_items": dirty.order_items}).collect()}
     assert {(1, "id", "duplicate"), (1, "order_name", "too_long"), (2, "created_at", "bad_time"),
-            (10, "price_per_unit", "null")} <= checks
+            (10, "price_per_unit", "null")} <= found
 
 
 def test_incremental_load_appends_only_a_clean_batch(spark):
