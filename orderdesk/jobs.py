@@ -433,6 +433,12 @@ def streaming_delivery_dedup(spark: SparkSession, folder: str) -> DataFrame:
     return streams.delivery_dedup(spark, folder)
 
 
+def streaming_incoming_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Incoming orders merged into the orders by id as their batches stream in."""
+    session.tune(spark)
+    return streams.incoming_upsert(spark, folder)
+
+
 def document_reload_after_stop(spark: SparkSession, folder: str) -> DataFrame:
     """A resumable copy of the customer documents, each written exactly once."""
     session.tune(spark)

@@ -21,3 +21,10 @@ STREAMING_REPORT_REFRESH_SQL = ORDER_REPORT_SQL
 
 #: The customer documents as a multiset.
 DOCUMENT_RELOAD_AFTER_STOP_SQL = "SELECT user_id, login, password, name, company_id, credit_cards FROM customers"
+
+#: The orders with the incoming batch merged in by id.
+STREAMING_INCOMING_UPSERT_SQL = """
+SELECT DISTINCT * FROM purchase_orders WHERE id NOT IN (SELECT id FROM incoming_orders WHERE id IS NOT NULL)
+UNION
+SELECT DISTINCT * FROM incoming_orders
+"""
