@@ -366,7 +366,7 @@ def incremental_order_load(spark: SparkSession, folder: str) -> DataFrame:
 def order_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Merges the incoming batch into the orders by id and writes the merged table."""
     tables = _tables(spark, folder)
-    target = session.job_folder(spark, "order_upsert", "orders")
+    target = session.job_folder(spark, "order_upsert", fresh=True)
     return loads.order_upsert(spark, tables.purchase_orders, tables.incoming_orders, target)
 
 

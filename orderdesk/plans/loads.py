@@ -106,12 +106,13 @@ def upsert_orders(existing: DataFrame, incoming: DataFrame) -> DataFrame:
 
 
 def order_upsert(spark: SparkSession, existing: DataFrame, incoming: DataFrame, target: str) -> DataFrame:
-    """Writes the merged orders to ``target`` (replacing it) and returns them.
+    """Writes the merged orders to a new folder ``target`` and returns them.
 
-    ``target`` must not be one of the inputs.  A rerun, or a rerun after a
-    failure, rewrites the same table.
+    The merged table replaces the orders for readers of ``target``; the
+    inputs are never touched.  Merging is idempotent, so a rerun (or a
+    rerun after a failure) writes the same table again.
     """
-    upsert_orders(existing, incoming).write.mode("overwrite").parquet(target)
+    upsert_orders(existing, incoming).write.mode("errorifexists").parquet(target)
     return spark.read.schema(SCHEMAS["purchase_orders"]).parquet(target)
 
 

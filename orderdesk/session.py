@@ -70,6 +70,13 @@ def job_folder(spark: SparkSession, *parts: str, fresh: bool = False) -> str:
     return "/".join([shared_folder(spark), "orderdesk", *names])
 
 
+def run_id() -> str:
+    """A new identifier that sorts after every earlier one: UTC time, then a random suffix."""
+    import datetime
+    stamp = datetime.datetime.now(datetime.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
+    return f"{stamp}-{uuid.uuid4().hex[:8]}"
+
+
 def table_path(folder: str, name: str) -> str:
     """Location of table ``name`` in a folder of ``<name>.parquet`` tables."""
     return os.path.join(folder, f"{name}.parquet")

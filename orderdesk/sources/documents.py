@@ -19,8 +19,8 @@ def read_documents(spark: SparkSession, path: str, schema: T.StructType) -> Data
     return spark.read.schema(schema).option("recursiveFileLookup", "true").json(path)
 
 
-def write_documents(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Writes one JSON object per row; null fields are left out of each object."""
+def write_documents(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Writes one JSON object per row to a new ``path``; null fields are left out of each object."""
     df.write.mode(mode).option("ignoreNullFields", "true").json(path)
 
 

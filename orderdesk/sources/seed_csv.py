@@ -25,8 +25,8 @@ _OPTIONS = {
 
 
 def write_seed_csv(df: DataFrame, path: str) -> None:
-    """Writes ``df`` as seed-style CSV files under ``path`` (replacing it)."""
-    df.write.mode("overwrite").options(**_OPTIONS).option("lineSep", "\r\n").csv(path)
+    """Writes ``df`` as seed-style CSV files under ``path``, which must not exist yet."""
+    df.write.mode("errorifexists").options(**_OPTIONS).option("lineSep", "\r\n").csv(path)
 
 
 def read_seed_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -24,8 +24,8 @@ def _superset(frames: dict[str, DataFrame]) -> list[T.StructField]:
     return list(fields.values())
 
 
-def write_tables_together(frames: dict[str, DataFrame], path: str, mode: str = "overwrite") -> None:
-    """Writes several tables in one job commit under ``path/table_name=<name>``."""
+def write_tables_together(frames: dict[str, DataFrame], path: str, mode: str = "errorifexists") -> None:
+    """Writes several tables in one job commit under a new ``path/table_name=<name>``."""
     fields = _superset(frames)
     aligned = [
         df.select(F.lit(name).alias("table_name"),
