@@ -83,6 +83,17 @@ def attach_amounts(orders: DataFrame, amounts: DataFrame) -> DataFrame:
     )
 
 
+def line_deliveries(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Each order line repeated once per distinct delivery of its item; undelivered lines once.
+
+    The row shape the original grouped join summed over.  Reports never
+    build it (they sum deliveries per item first); it states the coded
+    totals literally, for checking them.
+    """
+    per = distinct_deliveries(deliveries).select(F.col("order_item_id").alias("item_id"), "delivered_quantity")
+    return lines.join(per, "item_id", "left")
+
+
 def order_amounts(orders: DataFrame, order_items: DataFrame, deliveries: DataFrame,
                   restrict: bool = False) -> DataFrame:
     """``orders`` (one row per ``id``) with item count and exact amounts.

@@ -10,6 +10,7 @@ whole by one task: write many files to keep a large table parallel.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _OPTIONS = {
@@ -29,8 +30,38 @@ def write_seed_csv(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").options(**_OPTIONS).option("lineSep", "\r\n").csv(path)
 
 
-def read_seed_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Reads seed-style CSV files, binding columns by position to ``schema``."""
-    return (spark.read.schema(schema).options(**_OPTIONS)
+def read_seed_text(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Reads seed-style CSV files as text, one string column per field of ``schema``, by position."""
+    text = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
+    return (spark.read.schema(text).options(**_OPTIONS)
             .option("multiLine", "true").option("enforceSchema", "true").option("mode", "PERMISSIVE")
             .csv(path))
+
+
+def typed(text: DataFrame, schema: T.StructType) -> DataFrame:
+    """Text columns cast to ``schema``'s types; text that is not a value of its type becomes null.
+
+    Pair with :func:`cast_failures` so that a failed cast is reported, not
+    silently lost.
+    """
+    return text.select(*[(F.col(f.name) if isinstance(f.dataType, T.StringType)
+                          else F.col(f.name).try_cast(f.dataType)).alias(f.name) for f in schema.fields])
+
+
+def cast_failures(text: DataFrame, schema: T.StructType, key: str | None = "id") -> DataFrame:
+    """One row per non-empty text value that is not a value of its column's type.
+
+    Columns: ``id`` (the row's id when it casts, else null), ``column_name``
+    and ``rule`` = ``bad_value``.
+    """
+    checks = [F.when(F.col(f.name).isNotNull() & (F.col(f.name) != "") & F.col(f.name).try_cast(f.dataType).isNull(),
+                     F.lit(f.name))
+              for f in schema.fields if not isinstance(f.dataType, T.StringType)]
+    ident = F.col(key).try_cast("bigint") if key else F.lit(None).cast("bigint")
+    return (text.select(ident.alias("id"), F.explode(F.filter(F.array(*checks), lambda c: c.isNotNull())).alias("column_name"))
+            .select("id", "column_name", F.lit("bad_value").alias("rule")))
+
+
+def read_seed_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Reads seed-style CSV files by position and types them with ``schema``."""
+    return typed(read_seed_text(spark, path, schema), schema)

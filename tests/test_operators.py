@@ -125,3 +125,37 @@ def test_late_arrival_buckets_match_brute_force(spark):
     df = spark.createDataFrame(rows, "id long, created_at string, order_name string, customer_id string")
     got = {r.order_id: r.lateness_seconds for r in late_arrival_audit(df, bucket=2).collect()}
     assert got == {4: 7 * 86400, 7: 86402}
+
+
+def test_coded_totals_match_the_literal_line_expansion(spark, small_folder):
+    from orderdesk.operators.amounts import line_deliveries
+    from orderdesk.plans.lines import order_lines
+    from orderdesk.plans.summaries import order_totals
+    from orderdesk.sources.tables import OrderTables
+    tables = OrderTables.read(spark, small_folder)
+    expanded = line_deliveries(order_lines(tables), tables.deliveries)
+    brute = (expanded.groupBy("order_id")
+             .agg(F.sum(F.coalesce(F.col("price_per_unit") * F.col("quantity"), F.lit(0))).alias("coded"),
+                  F.sum(F.coalesce(F.col("price_per_unit") * F.col("delivered_quantity"), F.lit(0))).alias("delivered")))
+    fast = order_totals(tables).select(F.col("id").alias("order_id"), "total_amount_compat", "delivered_amount")
+    joined = fast.join(brute, "order_id", "full")
+    bad = joined.where(~(F.coalesce("coded", F.lit(0)) == F.col("total_amount_compat"))
+                       | ~(F.coalesce("delivered", F.lit(0)) == F.col("delivered_amount")))
+    assert bad.count() == 0
+
+
+def test_seed_text_typing_reports_bad_values(spark, tmp_path):
+    from orderdesk import schemas
+    from orderdesk.sources.seed_csv import cast_failures, read_seed_text, typed, write_seed_csv
+    # Invented rows: one price and one quantity are not numbers.
+    text = spark.createDataFrame([("1", "7", "1.2500", "3", "Box, large"), ("2", "7", "abc", "4", "Tape"),
+                                  ("3", "7", "2", "x", 'Say "hi"')], "id string, order_id string, "
+                                 "price_per_unit string, quantity string, product string")
+    path = str(tmp_path / "items")
+    write_seed_csv(text, path)
+    back = read_seed_text(spark, path, schemas.ORDER_ITEMS)
+    rows = {r.id: r for r in typed(back, schemas.ORDER_ITEMS).collect()}
+    assert rows[1].price_per_unit == Decimal("1.2500") and rows[1].product == "Box, large"
+    assert rows[2].price_per_unit is None and rows[3].quantity is None and rows[3].product == 'Say "hi"'
+    failures = {(r.id, r.column_name) for r in cast_failures(back, schemas.ORDER_ITEMS).collect()}
+    assert failures == {(2, "price_per_unit"), (3, "quantity")}
