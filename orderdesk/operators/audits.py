@@ -41,22 +41,36 @@ def orphan_audit(purchase_orders: DataFrame, order_items: DataFrame, deliveries:
     return item_orphans.unionByName(delivery_orphans).distinct()
 
 
+def _running_max_before(df: DataFrame, group: str, order: str, value: str, out: str) -> DataFrame:
+    """Adds ``out`` = max of ``value`` over earlier rows (by ``order``) of the same ``group``."""
+    earlier = Window.partitionBy(group).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    return df.withColumn(out, F.max(value).over(earlier))
+
+
 def late_arrival_audit(purchase_orders: DataFrame, bucket: int = ID_BUCKET) -> DataFrame:
     """Valid orders created more than a day before some order with a smaller id.
 
     ``lateness_seconds`` = latest creation time among smaller ids minus this
-    order's.  The running maximum over ids is computed per id bucket with a
-    window, plus the maximum of all earlier buckets from a table of one row
-    per bucket, so no task sorts more than ``bucket`` orders.
+    order's.  The running maximum over ids is built in three levels, each a
+    window over bounded groups: orders within an id bucket (``bucket`` ids),
+    buckets within a super-bucket (``bucket`` buckets), and super-buckets
+    overall (one row per ``bucket²`` ids).  No task sorts more than
+    ``bucket`` rows at the first two levels.
     """
-    orders = valid_orders(purchase_orders, columns=()).withColumn("_bucket", F.floor(F.col("id") / bucket))
-    earlier_in_bucket = Window.partitionBy("_bucket").orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
-    with_prior = orders.withColumn("_prior", F.max("created_at").over(earlier_in_bucket))
-    bucket_max = orders.groupBy("_bucket").agg(F.max("created_at").alias("_bucket_max"))
-    earlier_buckets = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    before = bucket_max.select("_bucket", F.max("_bucket_max").over(earlier_buckets).alias("_before"))
-    joined = with_prior.join(before, "_bucket", "left")
-    latest = F.greatest("_prior", "_before")
+    orders = (valid_orders(purchase_orders, columns=())
+              .withColumn("_b", F.floor(F.col("id") / bucket))
+              .withColumn("_s", F.floor(F.col("id") / (bucket * bucket))))
+    in_bucket = _running_max_before(orders, "_b", "id", "created_at", "_in_bucket")
+    buckets = orders.groupBy("_s", "_b").agg(F.max("created_at").alias("_b_max"))
+    in_super = _running_max_before(buckets, "_s", "_b", "_b_max", "_in_super")
+    supers = buckets.groupBy("_s").agg(F.max("_b_max").alias("_s_max"))
+    # One row per super-bucket (bucket² ids): this window is small.
+    overall = supers.withColumn("_before_super", F.max("_s_max").over(
+        Window.orderBy("_s").rowsBetween(Window.unboundedPreceding, -1)))
+    prior = (in_super.join(overall.select("_s", "_before_super"), "_s", "left")
+             .select("_b", F.greatest("_in_super", "_before_super").alias("_before_bucket")))
+    joined = in_bucket.join(prior, "_b", "left")
+    latest = F.greatest("_in_bucket", "_before_bucket")
     lateness = F.timestamp_diff("SECOND", F.col("created_at"), latest)
     return (joined.select(F.col("id").alias("order_id"), "created_at", lateness.alias("lateness_seconds"))
             .where(F.col("lateness_seconds") > 24 * 3600))
