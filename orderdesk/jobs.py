@@ -61,6 +61,13 @@ def order_report_search(spark: SparkSession, folder: str, text: str = "kraft mai
     return paging.order_report_search(_tables(spark, folder), text, start, end)
 
 
+def order_search_page(spark: SparkSession, folder: str, text: str = "kraft mailer", start: str = "2020-01-01",
+                      end: str = "2020-06-30", page: int = 1, per_page: int = 5) -> DataFrame:
+    """One page of the report search, newest first: the dashboard's request with a search."""
+    rows, _ = paging.dashboard_request(_tables(spark, folder), text, start, end, page, per_page)
+    return rows
+
+
 def match_count(spark: SparkSession, folder: str, text: str = "kraft mailer",
                 start: str = "2020-01-01", end: str = "2020-06-30") -> DataFrame:
     """Number of orders a search matches, before paging."""
@@ -217,6 +224,11 @@ def fulfilment_by_customer(spark: SparkSession, folder: str) -> DataFrame:
     return summaries.fulfilment_by_customer(_tables(spark, folder))
 
 
+def item_fulfilment_by_product(spark: SparkSession, folder: str) -> DataFrame:
+    """Ordered, delivered and short quantity per product."""
+    return summaries.item_fulfilment_by_product(_tables(spark, folder))
+
+
 def delivery_split_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Items per number of deliveries."""
     return summaries.delivery_split_profile(_tables(spark, folder))

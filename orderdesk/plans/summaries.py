@@ -153,3 +153,24 @@ def revenue_rollup(tables: OrderTables) -> DataFrame:
                    F.sum("total_amount").cast(AMOUNT).alias("total_amount")))
     level = F.when(F.col("_level") == 0, "customer").when(F.col("_level") == 1, "company").otherwise("all")
     return rolled.select(level.alias("level"), "customer_company", "customer_name", "orders", "total_amount")
+
+
+def item_fulfilment_by_product(tables: OrderTables) -> DataFrame:
+    """Per product: items, ordered, delivered and short quantity over distinct items of valid orders.
+
+    ``short_quantity`` sums, per item, how far deliveries fall below the
+    ordered quantity (0 when delivered in full or beyond).  Items are
+    reduced per (order, product) before meeting the orders, so an order
+    holding many items crosses the join as a few rows.
+    """
+    items = item_delivery_totals(tables.order_items, tables.deliveries, extra=("product",))
+    short = F.greatest(F.col("quantity") - F.col("delivered_quantity"), F.lit(0))
+    per_order = (items.where(F.col("product").isNotNull()).groupBy("order_id", "product")
+                 .agg(F.count(F.lit(1)).alias("items"), F.sum("quantity").alias("ordered"),
+                      F.sum("delivered_quantity").alias("delivered"), F.sum(short).alias("short")))
+    orders = valid_orders(tables.purchase_orders, columns=()).select(F.col("id").alias("order_id"))
+    return (per_order.join(orders, "order_id").groupBy("product")
+            .agg(F.sum("items").cast("bigint").alias("items"),
+                 F.sum("ordered").cast("bigint").alias("ordered_quantity"),
+                 F.sum("delivered").cast("bigint").alias("delivered_quantity"),
+                 F.sum("short").cast("bigint").alias("short_quantity")))

@@ -304,3 +304,21 @@ DISTINCT_PRODUCTS_BY_MONTH_SQL = BASE + f"""
 SELECT strftime({_local('o.created_at')}, '%Y-%m') AS month, count(DISTINCT i.product) AS products
 FROM items i JOIN orders_v o ON o.id = i.order_id WHERE i.product IS NOT NULL GROUP BY 1
 """
+
+#: Ordered, delivered and short quantity per product over distinct items of valid orders.
+ITEM_FULFILMENT_BY_PRODUCT_SQL = BASE + """
+SELECT i.product, count(*) AS items, CAST(sum(t.quantity) AS BIGINT) AS ordered_quantity,
+       CAST(sum(t.delivered_quantity) AS BIGINT) AS delivered_quantity,
+       CAST(sum(greatest(t.quantity - t.delivered_quantity, 0)) AS BIGINT) AS short_quantity
+FROM item_tot t JOIN items i ON i.id = t.item_id
+WHERE i.product IS NOT NULL AND t.order_id IN (SELECT id FROM orders_v)
+GROUP BY i.product
+"""
+
+#: Page 1 of five rows of the report search, newest first.
+ORDER_SEARCH_PAGE_SQL = f"""
+SELECT *, CAST(row_number() OVER (ORDER BY created_at DESC, order_id ASC) AS INTEGER) AS position
+FROM ({ORDER_REPORT_SEARCH_SQL}) r
+ORDER BY created_at DESC, order_id ASC
+LIMIT 5
+"""
