@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderdesk.operators.filters import (in_local_days, in_utc_days, local_day_bounds, name_search,
-                                         name_search_compat, product_search, utc_day_bounds)
+from orderdesk.operators.filters import (in_local_days, in_utc_days, local_day_bounds, name_search_compat,
+                                         product_search, utc_day_bounds)
 from orderdesk.operators.orders import valid_orders
 from orderdesk.operators.ranking import newest_first_order, ranked_slice
 from orderdesk.plans.report import order_page, report_rows

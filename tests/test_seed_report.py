@@ -8,7 +8,6 @@ delivered values price × delivered quantity, dates shown in Melbourne
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from orderdesk import schemas
 from orderdesk.plans import paging, report
