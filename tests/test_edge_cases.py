@@ -178,3 +178,17 @@ def test_paging_arguments_below_one_are_rejected(spark):
         report.order_page(t, 0, 5)
     with pytest.raises(ValueError):
         paging.page_summary(order_totals(t), 1, 0)
+
+
+def test_monthly_export_rerun_replaces_for_readers(spark):
+    from orderdesk.plans import exports
+    target = os.path.join(tempfile.mkdtemp(), "by_month")
+    first = make(spark, [(1, "2021-05-01T00:00:00Z", "PO", "c")], [(10, 1, Decimal("2"), 3, "A")])
+    totals = exports.report_export_by_month(spark, first, target).collect()
+    assert [(r.month, r.orders, r.total_amount_float) for r in totals] == [("2021-05", 1, 6.0)]
+    second = make(spark, [(1, "2021-05-01T00:00:00Z", "PO", "c"), (2, "2021-06-30T15:00:00Z", "PO", "c")],
+                  [(10, 1, Decimal("2"), 3, "A")])
+    exports.report_export_by_month(spark, second, target)
+    current = exports.current_export(spark, target)
+    assert sorted((r.order_id, r.month) for r in current.collect()) == [(1, "2021-05"), (2, "2021-07")]
+    assert len([d for d in os.listdir(target) if d.startswith("run=")]) == 2
