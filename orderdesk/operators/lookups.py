@@ -4,8 +4,8 @@ The collections enforce no key, so each is first reduced to one row per
 key: the first document by name then company id (ascending, nulls last)
 for customers and the first company name for companies.  Secrets
 (login, password, card lists) are never selected, so they never leave the
-scan.  The company collection is bounded (a fixed catalogue of at most a
-few thousand documents), which is what makes its broadcast safe.
+scan.  The company collection is a small catalogue; its size is checked
+before it is broadcast.
 """
 
 from __future__ import annotations
@@ -15,6 +15,10 @@ from pyspark.sql import functions as F
 
 from orderdesk.operators.skew import lookup_join
 
+#: Most catalogue rows broadcast to every task; a larger catalogue is
+#: joined by shuffle (and adaptive execution may still broadcast it).
+MAX_BROADCAST_ROWS = 1_000_000
+
 
 def _first_nulls_last(*cols: str) -> Column:
     """Struct whose minimum is the first row by ``cols`` ascending, nulls last."""
@@ -74,7 +78,19 @@ def lookup_customers_of_few(rows: DataFrame, customers: DataFrame, few: DataFram
     return rows.join(F.broadcast(dim), "customer_id", "left")
 
 
+def fits_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows (counted, stopping past the bound)."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
 def lookup_companies(rows: DataFrame, customer_companies: DataFrame) -> DataFrame:
-    """Adds ``customer_company`` by ``company_id``; the company catalogue is broadcast."""
+    """Adds ``customer_company`` by ``company_id``.
+
+    The company catalogue is small by nature; its raw row count (an upper
+    bound of the one-per-key table) is checked before it is broadcast, and
+    a larger catalogue is joined by shuffle instead.
+    """
     dim = company_dim(customer_companies).select("company_id", F.col("company_name").alias("customer_company"))
-    return rows.join(F.broadcast(dim), "company_id", "left")
+    if fits_broadcast(customer_companies):
+        dim = F.broadcast(dim)
+    return rows.join(dim, "company_id", "left")
