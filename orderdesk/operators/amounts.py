@@ -14,6 +14,10 @@ from pyspark.sql import functions as F
 
 from orderdesk.functions.money import AMOUNT, line_value
 from orderdesk.operators.orders import distinct_deliveries, distinct_items
+from orderdesk.operators.ranking import local_if_within
+
+#: Most item rows of a page held on the driver to filter the delivery scan.
+LOCAL_ITEM_ROWS = 10_000
 
 
 def delivery_totals(deliveries: DataFrame) -> DataFrame:
@@ -113,12 +117,20 @@ def pruned_order_amounts(orders: DataFrame, order_items: DataFrame, deliveries:
     """As :func:`order_amounts` for a handful of orders held as a local relation (a page).
 
     The order ids become a literal ``IN`` filter on the item scan, which
-    Parquet uses to skip row groups; deliveries are semi-joined to those
-    items, a join adaptive execution broadcasts when the items are few.
+    Parquet uses to skip row groups.  When those orders hold few items
+    (:data:`LOCAL_ITEM_ROWS`) the items are held locally too and their ids
+    filter the delivery scan the same way; otherwise deliveries are
+    semi-joined to the items (adaptive execution broadcasts them if small).
+    An order holding very many items therefore never reaches the driver.
     """
     ids = [r.id for r in orders.select("id").collect()]
     items = order_items.where(F.col("order_id").isin(ids))
-    item_ids = items.select(F.col("id").alias("order_item_id"))
-    wanted = deliveries.join(item_ids, "order_item_id", "left_semi")
+    held = local_if_within(items, LOCAL_ITEM_ROWS)
+    if held is not None:
+        item_ids = sorted({r.id for r in held.select("id").collect()})
+        wanted = deliveries.where(F.col("order_item_id").isin(item_ids))
+        items = held
+    else:
+        wanted = deliveries.join(items.select(F.col("id").alias("order_item_id")), "order_item_id", "left_semi")
     values = item_values(item_delivery_totals(items, wanted))
     return attach_amounts(orders, per_order_amounts(values))

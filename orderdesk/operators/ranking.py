@@ -93,6 +93,14 @@ def bounded_local(df: DataFrame, max_rows: int) -> DataFrame:
     return df.sparkSession.createDataFrame(rows, df.schema)
 
 
+def local_if_within(df: DataFrame, max_rows: int) -> DataFrame | None:
+    """``df`` held as a local relation when it has at most ``max_rows`` rows, else None."""
+    rows = df.limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        return None
+    return df.sparkSession.createDataFrame(rows, df.schema)
+
+
 def first_distinct(rows: DataFrame, key: str, order: list[Column], depth: int,
                    deduplicated: DataFrame | None = None) -> list:
     """The first ``depth`` rows of distinct ``key`` in ``order``, as a list of rows.
