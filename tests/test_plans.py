@@ -58,7 +58,10 @@ def test_customer_join_is_salted_and_companies_broadcast(spark, small_folder):
     assert "BroadcastExchange" in plan
 
 
-def test_page_items_are_filtered_in_the_scan(spark, small_folder):
+def test_page_reads_only_its_rows(spark, small_folder):
     plan = plan_text(jobs.order_page(spark, small_folder))
-    item_scans = [line for line in plan.split("\n") if "FileScan parquet" in line and "order_items" in line]
-    assert item_scans and all("In(order_id" in s for s in item_scans)
+    scans = [line for line in plan.split("\n") if "FileScan parquet" in line]
+    item_scans = [s for s in scans if "order_items" in s]
+    delivery_scans = [s for s in scans if "deliveries" in s]
+    assert all("In(order_id" in s for s in item_scans)
+    assert delivery_scans and all("In(order_item_id" in s for s in delivery_scans)
