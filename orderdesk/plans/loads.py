@@ -148,6 +148,18 @@ def _normalised(df: DataFrame) -> DataFrame:
                        else F.col(f.name) for f in df.schema.fields])
 
 
+def multiset_difference(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Distinct rows whose count differs between ``left`` and ``right``, with ``_surplus``.
+
+    One aggregate over both sides, signed +1 and -1 (partial aggregation
+    first, so a row repeated very many times is one row per task).
+    """
+    cols = left.columns
+    signed = (left.select(*cols, F.lit(1).alias("_sign"))
+              .unionByName(right.select(*cols, F.lit(-1).alias("_sign"))))
+    return signed.groupBy(*cols).agg(F.sum("_sign").alias("_surplus")).where(F.col("_surplus") != 0)
+
+
 def csv_round_trip(spark: SparkSession, tables: OrderTables, target: str) -> DataFrame:
     """Writes every table as seed-style CSV, reads it back by position, compares as multisets."""
     parts = []
@@ -156,8 +168,7 @@ def csv_round_trip(spark: SparkSession, tables: OrderTables, target: str) -> Dat
         path = f"{target.rstrip('/')}/{name}"
         write_seed_csv(source, path)
         back = read_seed_csv(spark, path, SCHEMAS[name])
-        s, b = _normalised(source), _normalised(back)
-        diff = s.exceptAll(b).unionByName(b.exceptAll(s)).agg(F.count(F.lit(1)).alias("_diff"))
+        diff = multiset_difference(_normalised(source), _normalised(back)).agg(F.count(F.lit(1)).alias("_diff"))
         rows = back.agg(F.count(F.lit(1)).alias("rows"))
         parts.append(_beside(rows, diff).select(F.lit(name).alias("table_name"), "rows",
                                                         (F.col("_diff") == 0).alias("matching")))

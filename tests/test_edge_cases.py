@@ -192,3 +192,10 @@ def test_monthly_export_rerun_replaces_for_readers(spark):
     current = exports.current_export(spark, target)
     assert sorted((r.order_id, r.month) for r in current.collect()) == [(1, "2021-05"), (2, "2021-07")]
     assert len([d for d in os.listdir(target) if d.startswith("run=")]) == 2
+
+
+def test_multiset_difference_counts_repeats(spark):
+    left = spark.createDataFrame([(1, "a"), (1, "a"), (2, None)], "k long, v string")
+    right = spark.createDataFrame([(1, "a"), (2, None)], "k long, v string")
+    assert [(r.k, r._surplus) for r in loads.multiset_difference(left, right).collect()] == [(1, 1)]
+    assert loads.multiset_difference(left, left).count() == 0
