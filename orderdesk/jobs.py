@@ -387,18 +387,6 @@ def report_delta_after_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return loads.report_delta_after_upsert(_tables(spark, folder))
 
 
-def csv_scan(spark: SparkSession, folder: str) -> DataFrame:
-    """Round-trips the five tables through seed-style CSV files."""
-    target = session.job_folder(spark, "csv", fresh=True)
-    return loads.csv_round_trip(spark, _tables(spark, folder), target)
-
-
-def document_scan(spark: SparkSession, folder: str) -> DataFrame:
-    """Reads customer documents stored as JSON lines into their fixed fields."""
-    target = session.job_folder(spark, "customer_documents", fresh=True)
-    return loads.document_scan(spark, _tables(spark, folder).customers, target)
-
-
 # Exports ------------------------------------------------------------------------------
 
 def all_pages_export(spark: SparkSession, folder: str, per_page: int = 5) -> DataFrame:

@@ -21,8 +21,8 @@ from orderdesk.operators.checks import batch_violations, constraint_check
 from orderdesk.operators.orders import valid_orders
 from orderdesk.plans.report import report_rows
 from orderdesk.schemas import CUSTOMERS, LOADED_ORDERS, SCHEMAS
-from orderdesk.sources.documents import append_documents, read_documents, write_documents
-from orderdesk.sources.seed_csv import read_seed_csv, write_seed_csv
+from orderdesk.sources.documents import append_documents, read_documents
+from orderdesk.sources.seed_csv import read_seed_csv
 from orderdesk.sources.sinks import read_written_table, write_tables_together
 from orderdesk.sources.tables import OrderTables
 
@@ -160,23 +160,27 @@ def multiset_difference(left: DataFrame, right: DataFrame) -> DataFrame:
     return signed.groupBy(*cols).agg(F.sum("_sign").alias("_surplus")).where(F.col("_surplus") != 0)
 
 
-def csv_round_trip(spark: SparkSession, tables: OrderTables, target: str) -> DataFrame:
-    """Writes every table as seed-style CSV, reads it back by position, compares as multisets."""
+def compare_csv_tables(spark: SparkSession, tables: OrderTables, csv_folder: str) -> DataFrame:
+    """Reads each table's seed-style CSV from ``csv_folder/<table>`` and compares it with the table.
+
+    Files are read by column position and typed with the table's schema.
+    One row per table: ``rows`` read and ``matching`` = the read rows equal
+    the table's rows as a multiset, null and empty text counting as equal.
+    """
     parts = []
     for name in RELATIONAL + DOCUMENTS:
-        source = getattr(tables, name)
-        path = f"{target.rstrip('/')}/{name}"
-        write_seed_csv(source, path)
-        back = read_seed_csv(spark, path, SCHEMAS[name])
-        diff = multiset_difference(_normalised(source), _normalised(back)).agg(F.count(F.lit(1)).alias("_diff"))
+        back = read_seed_csv(spark, f"{csv_folder.rstrip('/')}/{name}", SCHEMAS[name])
+        diff = multiset_difference(_normalised(getattr(tables, name)), _normalised(back)).agg(
+            F.count(F.lit(1)).alias("_diff"))
         rows = back.agg(F.count(F.lit(1)).alias("rows"))
         parts.append(_beside(rows, diff).select(F.lit(name).alias("table_name"), "rows",
-                                                        (F.col("_diff") == 0).alias("matching")))
+                                                (F.col("_diff") == 0).alias("matching")))
     return reduce(DataFrame.unionByName, parts)
 
 
-def document_scan(spark: SparkSession, customers: DataFrame, target: str) -> DataFrame:
-    """Stores customers as JSON lines (null fields left out, an extra ``_source`` field) and reads them back."""
-    write_documents(customers.withColumn("_source", F.lit("seed")), target)
-    return read_documents(spark, target, CUSTOMERS)
+def scan_customer_documents(spark: SparkSession, path: str) -> DataFrame:
+    """Customer documents stored as JSON lines, in the fixed six-field shape.
 
+    Unknown fields are ignored and absent fields are null.
+    """
+    return read_documents(spark, path, CUSTOMERS)

@@ -41,18 +41,6 @@ SELECT 'customers' AS collection, count(*) AS documents_written FROM customers
 UNION ALL SELECT 'customer_companies', count(*) FROM customer_companies
 """
 
-#: Customer documents read back from JSON lines: the source rows.
-DOCUMENT_SCAN_SQL = "SELECT user_id, login, password, name, company_id, credit_cards FROM customers"
-
-#: Rows per table after a CSV round trip, all matching.
-CSV_SCAN_SQL = """
-SELECT 'purchase_orders' AS table_name, count(*) AS rows, true AS matching FROM purchase_orders
-UNION ALL SELECT 'order_items', count(*), true FROM order_items
-UNION ALL SELECT 'deliveries', count(*), true FROM deliveries
-UNION ALL SELECT 'customers', count(*), true FROM customers
-UNION ALL SELECT 'customer_companies', count(*), true FROM customer_companies
-"""
-
 #: The report cut into pages of five, newest first.
 ALL_PAGES_EXPORT_SQL = f"""
 SELECT r.*, CAST(ceil(rk / 5) AS INTEGER) AS page, CAST(rk - 5 * (ceil(rk / 5) - 1) AS INTEGER) AS position

@@ -1,10 +1,11 @@
-"""Seed-style CSV files: header row, comma separator, CRLF line ends.
+"""Reading seed-style CSV files: header row, comma separator, CRLF line ends.
 
 Fields holding a comma, quote or line break are quoted with inner quotes
-doubled; a null is an empty field.  Files are read back by column position
-with the table's fixed schema.  White space is kept as it is on both write
-and read, and quoted line breaks need ``multiLine``, so each file is read
-whole by one task: write many files to keep a large table parallel.
+doubled; an empty field is null.  Files are read by column position as
+text, then typed with the table's fixed schema; values that do not cast are
+listed by :func:`cast_failures`.  White space is kept as it is, and quoted
+line breaks need ``multiLine``, so each file is read whole by one task:
+many files keep a large table parallel.
 """
 
 from __future__ import annotations
@@ -25,11 +26,6 @@ _OPTIONS = {
 }
 
 
-def write_seed_csv(df: DataFrame, path: str) -> None:
-    """Writes ``df`` as seed-style CSV files under ``path``, which must not exist yet."""
-    df.write.mode("errorifexists").options(**_OPTIONS).option("lineSep", "\r\n").csv(path)
-
-
 def read_seed_text(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Reads seed-style CSV files as text, one string column per field of ``schema``, by position."""
     text = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])

@@ -28,7 +28,7 @@ NAMES = [
     "late_arrival_audit", "duplicate_order_names", "product_name_variants", "merged_order_groups",
     "customer_master", "company_master", "customer_public_view", "customer_order_history",
     "first_last_order_per_customer", "constraint_check", "card_list_audit", "ingest_orders", "load_order_tables",
-    "load_customer_documents", "incremental_order_load", "order_upsert", "csv_scan", "document_scan",
+    "load_customer_documents", "incremental_order_load", "order_upsert",
     "all_pages_export", "report_export_by_month", "order_search_page", "item_fulfilment_by_product",
 ]
 

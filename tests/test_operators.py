@@ -146,14 +146,17 @@ def test_coded_totals_match_the_literal_line_expansion(spark, small_folder):
 
 def test_seed_text_typing_reports_bad_values(spark, tmp_path):
     from orderdesk import schemas
-    from orderdesk.sources.seed_csv import cast_failures, read_seed_text, typed, write_seed_csv
-    # Invented rows: one price and one quantity are not numbers.
-    text = spark.createDataFrame([("1", "7", "1.2500", "3", "Box, large"), ("2", "7", "abc", "4", "Tape"),
-                                  ("3", "7", "2", "x", 'Say "hi"')], "id string, order_id string, "
-                                 "price_per_unit string, quantity string, product string")
-    path = str(tmp_path / "items")
-    write_seed_csv(text, path)
-    back = read_seed_text(spark, path, schemas.ORDER_ITEMS)
+    from orderdesk.sources.seed_csv import cast_failures, read_seed_text, typed
+    # Invented seed file: CRLF line ends, no final newline, quoted fields; one price and one
+    # quantity are not numbers.
+    text = ('id,order_id,price_per_unit,quantity,product\r\n'
+            '1,7,1.2500,3,"Box, large"\r\n'
+            '2,7,abc,4,Tape\r\n'
+            '3,7,2,x,"Say ""hi"""')
+    folder = tmp_path / "items"
+    folder.mkdir()
+    (folder / "part-0.csv").write_bytes(text.encode())
+    back = read_seed_text(spark, str(folder), schemas.ORDER_ITEMS)
     rows = {r.id: r for r in typed(back, schemas.ORDER_ITEMS).collect()}
     assert rows[1].price_per_unit == Decimal("1.2500") and rows[1].product == "Box, large"
     assert rows[2].price_per_unit is None and rows[3].quantity is None and rows[3].product == 'Say "hi"'
