@@ -91,3 +91,46 @@ def test_small_tables(spark, small_folder, small_duck, name):
                                   "product_name_variants", "order_lines_join"])
 def test_odd_tables(spark, odd_folder, odd_duck, name):
     compare(spark, odd_folder, name, odd_duck)
+
+
+def _page_rows(con, sql):
+    cur = con.sql(sql)
+    return [dict(zip(cur.columns, r)) for r in cur.fetchall()]
+
+
+def _close(a, b):
+    if isinstance(a, float) or isinstance(b, float):
+        return abs(float(a) - float(b)) <= 1e-9 * max(1.0, abs(float(b)))
+    return a == b
+
+
+@pytest.mark.parametrize("folder_fixture", ["small_folder", "odd_folder"])
+def test_json_pages_match_the_page_sql(spark, request, folder_fixture):
+    import json
+    from orderdesk.plans import report_sql, summaries_sql
+    folder = request.getfixturevalue(folder_fixture)
+    con = duck(folder)
+    total = con.sql(summaries_sql.PAGE_SUMMARY_COMPAT_SQL).fetchall()[0][1]
+
+    doc = json.loads(jobs.order_page_json(spark, folder).first().page)
+    assert (doc["current_page"], doc["total"], doc["from"], doc["to"], doc["per_page"], doc["last_page"]) == (
+        1, total, 1, min(5, total), 5, -(-total // 5))
+    want = _page_rows(con, report_sql.ORDER_PAGE_SQL)
+    keys = ["order_id", "customer_id", "order_name", "customer_company", "customer_name", "order_date",
+            "delivered_amount_float", "delivered_amount", "total_amount_float", "total_amount"]
+    assert len(doc["data"]) == len(want)
+    for got, row in zip(doc["data"], want):
+        assert all(_close(got.get(k), row[k]) for k in keys)
+
+    coded = json.loads(jobs.order_page_json_compat(spark, folder).first().page)
+    assert coded["to"] == 5 and coded["last_page"] == total // 5 and coded["total"] == total
+    want = _page_rows(con, report_sql.ORDER_PAGE_COMPAT_SQL)
+    for got, row in zip(coded["data"], want):
+        assert got["ID"] == "" and got.get("CustomerID") == (row["customer_id"] or None)
+        assert "order_id" not in got and "customer_id" not in got
+        for k in keys[2:]:
+            value = row[k]
+            if value in (None, "", 0, 0.0):
+                assert k not in got
+            else:
+                assert _close(got[k], value)
