@@ -46,9 +46,19 @@ def parse_utc_time(text: Column | str) -> Column:
     return F.when(shaped, made)
 
 
+def _two(c: Column) -> Column:
+    return F.lpad(c.cast("string"), 2, "0")
+
+
 def utc_text(ts: Column | str) -> Column:
-    """Inverse of :func:`parse_utc_time`: the ``yyyy-MM-ddTHH:mm:ssZ`` text."""
-    return F.date_format(_col(ts), "yyyy-MM-dd'T'HH:mm:ss'Z'")
+    """Inverse of :func:`parse_utc_time`: the ``yyyy-MM-ddTHH:mm:ssZ`` text.
+
+    Assembled from calendar fields, so no session zone can shift it.
+    """
+    t = _col(ts)
+    return F.concat(F.lpad(F.year(t).cast("string"), 4, "0"), F.lit("-"), _two(F.month(t)), F.lit("-"),
+                    _two(F.dayofmonth(t)), F.lit("T"), _two(F.hour(t)), F.lit(":"), _two(F.minute(t)), F.lit(":"),
+                    _two(F.second(t)), F.lit("Z"))
 
 
 def local_time(ts: Column | str, zone: str = DISPLAY_ZONE) -> Column:

@@ -24,9 +24,9 @@ def utc_day_bounds(purchase_orders: DataFrame, start: str | None, end: str | Non
     """
     df = purchase_orders
     if start:
-        df = df.where(F.col("created_at") >= F.date_format(F.lit(start).cast("date"), "yyyy-MM-dd"))
+        df = df.where(F.col("created_at") >= F.lit(start).cast("date").cast("string"))
     if end:
-        after = F.date_format(F.date_add(F.lit(end).cast("date"), 1), "yyyy-MM-dd")
+        after = F.date_add(F.lit(end).cast("date"), 1).cast("string")
         df = df.where(F.col("created_at") < after)
     return df
 

@@ -162,3 +162,21 @@ def test_seed_text_typing_reports_bad_values(spark, tmp_path):
     assert rows[2].price_per_unit is None and rows[3].quantity is None and rows[3].product == 'Say "hi"'
     failures = {(r.id, r.column_name) for r in cast_failures(back, schemas.ORDER_ITEMS).collect()}
     assert failures == {(2, "price_per_unit"), (3, "quantity")}
+
+
+@pytest.mark.parametrize("zone", ["America/Los_Angeles", "Australia/Melbourne", "UTC"])
+def test_date_range_bounds_do_not_depend_on_session_zone(spark, zone):
+    from orderdesk.operators.filters import in_local_days, local_day_bounds
+    from orderdesk.operators.orders import valid_orders
+    # Melbourne midnight starting 2020-03-08 is 2020-03-07T13:00:00Z; and a UTC wall time that falls in a
+    # Los Angeles daylight-saving gap (02:30 on 2020-03-08) must not move either.
+    rows = [(1, "2020-03-07T12:59:59Z", "a", "c"), (2, "2020-03-07T13:00:00Z", "b", "c"),
+            (3, "2020-03-08T02:30:00Z", "c", "c"), (4, "2020-03-08T12:59:59Z", "d", "c"),
+            (5, "2020-03-08T13:00:00Z", "e", "c")]
+    df = spark.createDataFrame(rows, "id long, created_at string, order_name string, customer_id string")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        found = in_local_days(valid_orders(local_day_bounds(df, "2020-03-08", "2020-03-08")), "2020-03-08", "2020-03-08")
+        assert sorted(r.id for r in found.collect()) == [2, 3, 4]
+    finally:
+        spark.conf.unset("spark.sql.session.timeZone")
