@@ -177,3 +177,16 @@ def test_json_page_compat_drops_empty_fields(seed):
     assert doc["last_page"] == 2
     assert all(d["ID"] == "" and "order_id" not in d and "CustomerID" in d for d in doc["data"])
     assert all("secret" not in json.dumps(d) for d in doc["data"])
+
+
+@pytest.mark.parametrize("zone", ["America/Los_Angeles", "Asia/Kolkata"])
+def test_session_zone_changes_nothing(spark, seed, zone):
+    before = sorted(map(repr, report.order_report(seed).collect()))
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        after = sorted(map(repr, report.order_report(seed).collect()))
+        rows, _ = paging.dashboard_request(seed, start="2020-01-03", end="2020-01-03")
+        assert sorted(r.order_id for r in rows.collect()) == [1, 5, 6, 10]
+    finally:
+        spark.conf.unset("spark.sql.session.timeZone")
+    assert before == after
