@@ -6,8 +6,11 @@ below salts only the hot keys: a small aggregate (partial aggregation makes
 it one count per key per map task) finds keys holding more rows than one
 task should take, each hot key's fact rows are spread over several salt
 values by a hash of the row, and only the hot keys' dimension rows are
-repeated once per salt.  Cold keys keep salt 0, so the dimension grows by
-at most ``MAX_HOT_KEYS × MAX_SALTS`` rows and the join stays one shuffle.
+repeated once per salt.  Cold keys keep salt 0.  A hot key gets one salt
+per ``HOT_KEY_ROWS`` of its rows, so the dimension grows by at most
+(fact rows / ``HOT_KEY_ROWS``) + ``MAX_HOT_KEYS`` rows, and the join stays
+one shuffle with no task holding much more than ``HOT_KEY_ROWS`` rows of
+one key.
 """
 
 from __future__ import annotations
@@ -22,8 +25,9 @@ HOT_KEY_ROWS = 1_000_000
 #: At most this many hot keys are salted; other keys stay exact through
 #: the plain shuffle path.  Bounds the broadcast table of hot keys.
 MAX_HOT_KEYS = 10_000
-#: Most salt values a single key is split into.
-MAX_SALTS = 1024
+#: Most salt values a single key is split into (a key of 65 billion rows
+#: still gets about a million rows per task).
+MAX_SALTS = 65_536
 
 
 def hot_keys(rows: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS, limit: int = MAX_HOT_KEYS) -> DataFrame:
