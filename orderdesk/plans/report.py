@@ -13,10 +13,10 @@ offered:
 Plan shape for the full report: deliveries, items and orders are each
 shuffled once on their own id to drop repeated rows; delivery totals join
 items and order totals join orders on the partitioning they already have;
-the customer lookup splits hot customers off to a broadcast path and the
-bounded company catalogue is broadcast.  A page is cut from the valid
-orders before anything is joined, and only its items are read past the
-scan.
+the customer lookup salts hot customers, and the company catalogue is
+broadcast once its size is checked.  A page is cut from the raw orders'
+top-k before anything is joined, held as a small local relation, and its
+ids filter the item, delivery and customer scans.
 """
 
 from __future__ import annotations
