@@ -35,8 +35,6 @@ SEED = 7
 SEGMENTS = 4
 #: Days forecast after the last day of history.
 HORIZON_DAYS = 28
-#: Share of items held out from training the shortfall model.
-HOLDOUT = 0.2
 
 
 def customer_features(tables: OrderTables) -> DataFrame:
@@ -128,15 +126,17 @@ def shortfall_examples(tables: OrderTables) -> DataFrame:
                     (F.col("delivered_quantity") < F.col("quantity")).cast("double").alias("shortfall")))
 
 
-def _is_holdout(item_id: str = "item_id") -> F.Column:
-    return (F.pmod(F.xxhash64(item_id), F.lit(1000)) < int(HOLDOUT * 1000))
+def _is_holdout(share: float, item_id: str = "item_id") -> F.Column:
+    return F.pmod(F.xxhash64(item_id), F.lit(1000)) < int(share * 1000)
 
 
-def delivery_shortfall_model(tables: OrderTables) -> DataFrame:
+def delivery_shortfall_model(tables: OrderTables, holdout: float = 0.0) -> DataFrame:
     """Every item's estimated probability of ending up delivered short.
 
-    Trained on items outside a fixed hash-selected hold-out; ``held_out``
-    marks the items the model never saw, for checking it.
+    Trained on every item by default.  With ``holdout`` > 0 a fixed,
+    hash-selected share of items is kept out of training and marked
+    ``held_out``, so the model can be checked on items it never saw; all
+    items are scored either way.
     """
     examples = shortfall_examples(tables).select(
         "*",
@@ -144,7 +144,7 @@ def delivery_shortfall_model(tables: OrderTables) -> DataFrame:
         F.coalesce("customer_id", F.lit("")).alias("_customer"),
         F.log1p(F.greatest(F.coalesce(F.col("price_per_unit").cast("double"), F.lit(0.0)), F.lit(0.0))).alias("_price"),
         F.log1p(F.greatest(F.col("quantity").cast("double"), F.lit(0.0))).alias("_quantity"),
-        _is_holdout().alias("held_out"))
+        _is_holdout(holdout).alias("held_out"))
     hasher = FeatureHasher(inputCols=["_product", "_customer", "_price", "_quantity"], outputCol="_features",
                            categoricalCols=["_product", "_customer"], numFeatures=1 << 16)
     logistic = LogisticRegression(featuresCol="_features", labelCol="shortfall", regParam=0.01, maxIter=50,

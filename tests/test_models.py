@@ -38,10 +38,16 @@ def test_forecast_beats_the_history_mean_on_held_out_weeks(spark, small_folder):
 
 
 def test_shortfall_model_is_calibrated_on_held_out_items(spark, small_folder):
-    scored = models.delivery_shortfall_model(_tables(spark, small_folder))
+    scored = models.delivery_shortfall_model(_tables(spark, small_folder), holdout=0.2)
     held = scored.where("held_out")
     stats = held.agg(F.avg(F.col("shortfall").cast("double")).alias("rate"),
                      F.avg("shortfall_probability").alias("mean_p"), F.count(F.lit(1)).alias("n")).first()
     assert stats.n > 100
     assert abs(stats.rate - stats.mean_p) < 0.05
     assert scored.where((F.col("shortfall_probability") < 0) | (F.col("shortfall_probability") > 1)).count() == 0
+
+
+def test_shortfall_model_trains_on_every_item_by_default(spark, small_folder):
+    scored = models.delivery_shortfall_model(_tables(spark, small_folder))
+    assert scored.where("held_out").count() == 0
+    assert scored.count() == models.shortfall_examples(_tables(spark, small_folder)).count()
