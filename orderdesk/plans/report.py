@@ -23,6 +23,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from orderdesk.functions.money import delivered_label, money_label
 from orderdesk.functions.timefmt import COMPAT_DISPLAY_ZONE, DISPLAY_ZONE, date_label, local_time
@@ -116,23 +117,23 @@ def page_orders(orders: DataFrame, page: int, per_page: int) -> DataFrame:
 
 
 def newest_page(purchase_orders: DataFrame, page: int, per_page: int) -> DataFrame:
-    """A page of valid orders cut from the raw table, with ``position``.
+    """A page of valid orders cut from the raw table, as a local relation with ``position``.
 
     The newest ``page × per_page`` distinct orders are found from the raw
     rows' top-k (:func:`first_distinct`), without shuffling the table; the
-    page's ids are then pushed into a second scan as an ``IN`` filter to
-    read the other columns of those few orders.
+    top-k carries the order's other columns, so the table is read once.
     """
     depth = page * per_page
-    parsed = (purchase_orders.select("id", parse_utc_time("created_at").alias("created_at"))
+    columns = ("order_name", "customer_id")
+    parsed = (purchase_orders.select("id", parse_utc_time("created_at").alias("created_at"), *columns)
               .where(F.col("created_at").isNotNull()))
     top = first_distinct(parsed, "id", newest_first_order(), depth,
-                         deduplicated=valid_orders(purchase_orders, columns=()))
+                         deduplicated=valid_orders(purchase_orders, columns=columns))
     start = (page - 1) * per_page
-    kept = [(r.id, start_pos + 1) for start_pos, r in enumerate(top[start:depth], start=0)]
-    positions = purchase_orders.sparkSession.createDataFrame(kept, "id bigint, position int")
-    chosen = purchase_orders.where(F.col("id").isin([i for i, _ in kept]))
-    return valid_orders(chosen).join(positions, "id")
+    kept = [(*[r[c] for c in parsed.columns], position)
+            for position, r in enumerate(top[start:depth], start=1)]
+    schema = T.StructType(parsed.schema.fields + [T.StructField("position", T.IntegerType())])
+    return purchase_orders.sparkSession.createDataFrame(kept, schema)
 
 
 def _positioned(rows: DataFrame) -> DataFrame:
