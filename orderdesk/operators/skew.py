@@ -30,8 +30,13 @@ MAX_HOT_KEYS = 10_000
 MAX_SALTS = 65_536
 
 
-def hot_keys(rows: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS, limit: int = MAX_HOT_KEYS) -> DataFrame:
-    """Up to ``limit`` hot values of ``key`` with ``_salts``, the pieces to split each into."""
+def hot_keys(rows: DataFrame, key: str, min_rows: int | None = None, limit: int | None = None) -> DataFrame:
+    """Up to ``limit`` hot values of ``key`` with ``_salts``, the pieces to split each into.
+
+    ``min_rows`` and ``limit`` default to :data:`HOT_KEY_ROWS` and :data:`MAX_HOT_KEYS`.
+    """
+    min_rows = HOT_KEY_ROWS if min_rows is None else min_rows
+    limit = MAX_HOT_KEYS if limit is None else limit
     counts = rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
     salts = F.least(F.lit(MAX_SALTS), F.ceil(F.col("_rows") / F.lit(min_rows))).cast("int")
     return (counts.where(F.col("_rows") > min_rows)
@@ -41,7 +46,7 @@ def hot_keys(rows: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS, limit: int
 
 def lookup_join(facts: DataFrame, dim: DataFrame, key: str, how: str = "left",
                 counts_from: DataFrame | None = None,
-                min_rows: int = HOT_KEY_ROWS, limit: int = MAX_HOT_KEYS) -> DataFrame:
+                min_rows: int | None = None, limit: int | None = None) -> DataFrame:
     """Join ``facts`` to ``dim`` on ``key``, ``dim`` holding at most one row per key.
 
     ``how`` is ``left`` or ``inner``.  Hot keys are counted in

@@ -132,3 +132,10 @@ def test_json_pages_match_the_page_sql(spark, request, folder_fixture):
                 assert k not in got
             else:
                 assert _close(got[k], value)
+
+
+@pytest.mark.parametrize("name", ["order_report", "order_report_compat", "order_lines_join", "customer_lookup"])
+def test_salted_paths_with_many_hot_keys(spark, small_folder, small_duck, monkeypatch, name):
+    from orderdesk.operators import skew
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 3)
+    compare(spark, small_folder, name, small_duck)
