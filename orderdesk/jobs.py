@@ -327,6 +327,11 @@ def customer_order_history(spark: SparkSession, folder: str) -> DataFrame:
     return customers.customer_order_history(_tables(spark, folder))
 
 
+def customer_order_positions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each customer's orders numbered by time, one row per order."""
+    return customers.customer_order_positions(_tables(spark, folder))
+
+
 def first_last_order_per_customer(spark: SparkSession, folder: str) -> DataFrame:
     """Each customer's first and most recent order."""
     return customers.first_last_order_per_customer(_tables(spark, folder))

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from orderdesk.functions.text import json_string_array_size
 from orderdesk.operators.lookups import company_dim, customer_dim, lookup_companies, lookup_customers
 from orderdesk.operators.orders import valid_orders
+from orderdesk.operators.ranking import global_rank
+from orderdesk.operators.skew import lookup_join
 from orderdesk.sources.tables import OrderTables
 
 
@@ -83,3 +85,21 @@ def first_last_order_per_customer(tables: OrderTables) -> DataFrame:
     return (orders.groupBy("customer_id").agg(firsts, lasts)
             .select("customer_id", F.col("_first.id").alias("first_order_id"), F.col("_first.created_at").alias("first_at"),
                     (-F.col("_last.neg_id")).alias("last_order_id"), F.col("_last.created_at").alias("last_at")))
+
+
+def customer_order_positions(tables: OrderTables) -> DataFrame:
+    """Each customer's valid orders numbered 1, 2, ... by time, then id: one row per order.
+
+    A window per customer would sort a customer owning a third of all orders
+    in one task.  Instead every order gets its rank in the global order
+    (customer, time, id), each customer's first rank is a partial-aggregate
+    minimum, and the position is the difference, with the per-customer
+    minimum joined back through the salted lookup.
+    """
+    orders = (valid_orders(tables.purchase_orders, columns=("customer_id",))
+              .where(F.col("customer_id").isNotNull()))
+    ranked = global_rank(orders, [F.col("customer_id").asc(), F.col("created_at").asc(), F.col("id").asc()], "_rank")
+    first = ranked.groupBy("customer_id").agg(F.min("_rank").alias("_first"))
+    joined = lookup_join(ranked, first, "customer_id", "inner", counts_from=orders.select("customer_id"))
+    return joined.select("customer_id", (F.col("_rank") - F.col("_first") + 1).alias("position"),
+                         F.col("id").alias("order_id"), "created_at")

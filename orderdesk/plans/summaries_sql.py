@@ -322,3 +322,10 @@ FROM ({ORDER_REPORT_SEARCH_SQL}) r
 ORDER BY created_at DESC, order_id ASC
 LIMIT 5
 """
+
+#: Each customer's valid orders numbered by time, then id.
+CUSTOMER_ORDER_POSITIONS_SQL = BASE + """
+SELECT customer_id, row_number() OVER (PARTITION BY customer_id ORDER BY created_at, id) AS position,
+       id AS order_id, created_at
+FROM orders_v WHERE customer_id IS NOT NULL
+"""

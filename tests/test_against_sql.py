@@ -29,7 +29,7 @@ NAMES = [
     "customer_master", "company_master", "customer_public_view", "customer_order_history",
     "first_last_order_per_customer", "constraint_check", "card_list_audit", "ingest_orders", "load_order_tables",
     "load_customer_documents", "incremental_order_load", "order_upsert",
-    "all_pages_export", "report_export_by_month", "order_search_page", "item_fulfilment_by_product",
+    "all_pages_export", "report_export_by_month", "order_search_page", "item_fulfilment_by_product", "customer_order_positions",
 ]
 
 
@@ -134,7 +134,8 @@ def test_json_pages_match_the_page_sql(spark, request, folder_fixture):
                 assert _close(got[k], value)
 
 
-@pytest.mark.parametrize("name", ["order_report", "order_report_compat", "order_lines_join", "customer_lookup"])
+@pytest.mark.parametrize("name", ["order_report", "order_report_compat", "order_lines_join", "customer_lookup",
+                                  "customer_order_positions"])
 def test_salted_paths_with_many_hot_keys(spark, small_folder, small_duck, monkeypatch, name):
     from orderdesk.operators import skew
     monkeypatch.setattr(skew, "HOT_KEY_ROWS", 3)
