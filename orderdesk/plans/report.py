@@ -156,7 +156,7 @@ def order_page(tables: OrderTables, page: int = 1, per_page: int = 5, compat: bo
     if page * per_page > LOCAL_PAGE_ROWS:
         source = valid_orders(tables.purchase_orders) if orders is None else orders
         kept = page_orders(source, page, per_page).drop("position")
-        rows = report_rows(tables, kept, compat=compat)
+        rows = report_rows(tables, kept, compat=compat, restrict_items=True)
     else:
         if orders is None:
             kept = newest_page(tables.purchase_orders, page, per_page)

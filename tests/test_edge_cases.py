@@ -199,3 +199,14 @@ def test_multiset_difference_counts_repeats(spark):
     right = spark.createDataFrame([(1, "a"), (2, None)], "k long, v string")
     assert [(r.k, r._surplus) for r in loads.multiset_difference(left, right).collect()] == [(1, 1)]
     assert loads.multiset_difference(left, left).count() == 0
+
+
+def test_pages_too_large_to_hold_locally_stay_distributed(spark, monkeypatch):
+    from orderdesk.plans import report as report_module
+    orders = [(i, f"2021-05-{1 + i % 9:02d}T00:00:0{i % 10}Z", f"PO {i}", "c") for i in range(1, 30)]
+    items = [(100 + i, i, Decimal("1.5"), i, "A") for i in range(1, 30, 2)]
+    t = make(spark, orders, items)
+    local = sorted(map(repr, report.order_page(t, 2, 7).collect()))
+    monkeypatch.setattr(report_module, "LOCAL_PAGE_ROWS", 3)
+    distributed = sorted(map(repr, report.order_page(t, 2, 7).collect()))
+    assert local == distributed and len(local) == 7
