@@ -95,6 +95,7 @@ def test_labels_for_empty_and_half_cent_orders(spark):
 
 
 def test_lookups_with_unknown_and_repeated_keys(spark):
+    # Invented customer documents; logins and passwords are placeholders.
     customers = [("known", "l", "p", "Zed", 99, None), ("known", "l", "p", "Amy", 5, None),
                  ("known", "l", "p", None, 1, None), ("nocomp", "l", "p", "Bo", 77, "[]")]
     companies = [(0, "Placeholder"), (5, "Zeta"), (5, "Alpha"), (5, None)]
@@ -210,3 +211,15 @@ def test_pages_too_large_to_hold_locally_stay_distributed(spark, monkeypatch):
     monkeypatch.setattr(report_module, "LOCAL_PAGE_ROWS", 3)
     distributed = sorted(map(repr, report.order_page(t, 2, 7).collect()))
     assert local == distributed and len(local) == 7
+
+
+def test_document_load_appends_again_on_rerun(spark):
+    from orderdesk.sources.documents import read_documents
+    # Invented customer documents with placeholder secrets.
+    t = make(spark, [], customers=[("u1", "l", "p", "Ann", 1, "[]"), ("u1", "l", "p", "Ann", 1, "[]")],
+             companies=[(1, "Acme")])
+    target = os.path.join(tempfile.mkdtemp(), "collections")
+    first = {r.collection: r.documents_written for r in loads.load_customer_documents(spark, t, target).collect()}
+    second = {r.collection: r.documents_written for r in loads.load_customer_documents(spark, t, target).collect()}
+    assert first == second == {"customers": 2, "customer_companies": 1}
+    assert read_documents(spark, os.path.join(target, "customers"), schemas.CUSTOMERS).count() == 4
