@@ -38,6 +38,7 @@ def tables_of(spark, orders, items, deliveries, partitions=None):
                   deliveries=df(deliveries, schemas.DELIVERIES))
     if partitions:
         frames = {k: v.repartition(partitions) for k, v in frames.items()}
+    # Invented customer document; login and password are placeholders.
     return OrderTables(**frames,
                        customers=df([("a", "l", "p", "Ann", 1, "[]")], schemas.CUSTOMERS),
                        customer_companies=df([(1, "Acme")], schemas.CUSTOMER_COMPANIES),
