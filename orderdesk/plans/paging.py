@@ -85,16 +85,17 @@ def _blank_to_null(c: str) -> Column:
     return F.when(col != "", col)
 
 
-def page_json(tables: OrderTables, page: int = 1, per_page: int = 5, compat: bool = False) -> DataFrame:
-    """One row whose ``page`` column is the handler's JSON response.
-
-    Default: pager numbers as in :func:`page_summary`, ``data`` the page's
-    rows in position order with ``order_id`` and ``customer_id`` keys.
-    ``compat``: keys with zero, empty or null values are left out, rows
-    carry ``ID`` (always empty) and ``CustomerID`` as the original handler
-    wrote them.
+def page_json(tables: OrderTables, page: int = 1, per_page: int = 5, compat: bool = False,
+              text: str | None = None, start: str | None = None, end: str | None = None) -> DataFrame:
+    """One row whose ``page`` column is the handler's JSON response to a request.
+
+    The request is :func:`dashboard_request`'s.  Default: pager numbers as
+    in :func:`page_summary`, ``data`` the page's rows in position order
+    with ``order_id`` and ``customer_id`` keys.  ``compat``: keys with zero,
+    empty or null values are left out, rows carry ``ID`` (always empty) and
+    ``CustomerID`` as the original handler wrote them.
     """
-    rows = order_page(tables, page, per_page, compat=compat)
+    rows, summary = dashboard_request(tables, text, start, end, page, per_page, compat)
     if compat:
         entry = F.struct(F.lit("").alias("ID"), F.col("customer_id").alias("CustomerID"),
                          *[_blank_to_null(c).alias(c) for c in _DATA_FIELDS if c not in ("order_id", "customer_id")])
@@ -104,7 +105,6 @@ def page_json(tables: OrderTables, page: int = 1, per_page: int = 5, compat: boo
     data = rows.agg(F.array_sort(F.collect_list(F.struct(F.col("position").alias("_pos"), entry.alias("_row"))))
                     .alias("_data"))
     data = data.select(F.transform("_data", lambda e: e["_row"]).alias("data")).withColumn("_k", F.lit(1))
-    summary = page_summary(valid_orders(tables.purchase_orders, columns=()), page, per_page, compat=compat)
     fields = [F.col(c) for c in ("current_page", "total", "from", "to", "per_page", "last_page")]
     if compat:
         fields = [F.when(f != 0, f).alias(n) for f, n in zip(fields, ("current_page", "total", "from", "to",
@@ -140,8 +140,13 @@ def dashboard_request(tables: OrderTables, text: str | None = None, start: str |
     """The dashboard's one request: ``(page rows, pager numbers)``.
 
     Default: search on order name or product, literal text, Melbourne days.
-    ``compat``: name pattern only, UTC days, pager numbers as coded.
+    ``compat``: name pattern only, UTC days, pager numbers as coded.  With
+    no search and no dates the page is cut straight from the raw orders'
+    top-k and the pager counts valid orders.
     """
+    if not (text or start or end):
+        rows = order_page(tables, page, per_page, compat=compat)
+        return rows, page_summary(valid_orders(tables.purchase_orders, columns=()), page, per_page, compat=compat)
     finder = coded_orders if compat else searched_orders
     orders = finder(tables, text, start, end)
     rows = order_page(tables, page, per_page, compat=compat, orders=orders)

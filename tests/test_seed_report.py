@@ -190,3 +190,11 @@ def test_session_zone_changes_nothing(spark, seed, zone):
     finally:
         spark.conf.unset("spark.sql.session.timeZone")
     assert before == after
+
+
+def test_json_answers_a_search(seed):
+    import json
+    doc = json.loads(paging.page_json(seed, 1, 5, text="001").collect()[0].page)
+    assert doc["total"] == 2 and doc["to"] == 2 and [d["order_id"] for d in doc["data"]] == [1, 6]
+    coded = json.loads(paging.page_json(seed, 1, 5, compat=True, text="001").collect()[0].page)
+    assert coded["to"] == 5 and "last_page" not in coded and len(coded["data"]) == 2
