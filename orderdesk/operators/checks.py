@@ -6,9 +6,9 @@ points) and ``bad_time`` (a creation time that is not exact
 ``yyyy-MM-ddTHH:mm:ssZ`` naming a real UTC time); for a batch appended to
 existing orders also ``exists`` (the id is already loaded).
 
-Per-row rules are evaluated in one scan by generating one row per broken
-rule; only the duplicate rule needs a shuffle (a count per id with
-map-side partial counts).
+All rules of a table are evaluated in one scan and one aggregate per id
+(map-side partial aggregation first), then one row is generated per broken
+rule.
 """
 
 from __future__ import annotations
@@ -19,32 +19,35 @@ from pyspark.sql import functions as F
 from orderdesk.functions.timefmt import parse_utc_time
 from orderdesk.schemas import BOUNDED_TEXT, MAX_TEXT
 
-_VIOLATION = "struct<column_name:string,rule:string>"
 
-
-def _row_rules(df: DataFrame, table: str) -> DataFrame:
-    checks = []
-    for c in df.columns:
-        checks.append(F.when(F.col(c).isNull(), F.struct(F.lit(c).alias("column_name"), F.lit("null").alias("rule"))))
-    for c in BOUNDED_TEXT.get(table, []):
-        checks.append(F.when(F.length(c) > MAX_TEXT,
-                             F.struct(F.lit(c).alias("column_name"), F.lit("too_long").alias("rule"))))
+def _rule_flags(df: DataFrame, table: str) -> list[tuple[str, str, F.Column]]:
+    """(column_name, rule, per-row flag) for every per-row rule of ``table``."""
+    flags = [(c, "null", F.col(c).isNull()) for c in df.columns]
+    flags += [(c, "too_long", F.coalesce(F.length(c) > MAX_TEXT, F.lit(False))) for c in BOUNDED_TEXT.get(table, [])]
     if "created_at" in df.columns:
-        checks.append(F.when(F.col("created_at").isNotNull() & parse_utc_time("created_at").isNull(),
-                             F.struct(F.lit("created_at").alias("column_name"), F.lit("bad_time").alias("rule"))))
-    broken = F.filter(F.array(*checks), lambda v: v.isNotNull())
-    return (df.select("id", F.explode(broken).alias("_v"))
-            .select("id", F.col("_v.column_name").alias("column_name"), F.col("_v.rule").alias("rule")))
-
-
-def _duplicate_ids(df: DataFrame) -> DataFrame:
-    return (df.where(F.col("id").isNotNull()).groupBy("id").count().where(F.col("count") > 1)
-            .select("id", F.lit("id").alias("column_name"), F.lit("duplicate").alias("rule")))
+        flags.append(("created_at", "bad_time", F.col("created_at").isNotNull() & parse_utc_time("created_at").isNull()))
+    return flags
 
 
 def table_violations(df: DataFrame, table: str) -> DataFrame:
-    """Distinct ``(id, column_name, rule)`` breaches of one table."""
-    return _row_rules(df, table).unionByName(_duplicate_ids(df)).distinct()
+    """Distinct ``(id, column_name, rule)`` breaches of one table.
+
+    One aggregate per id holds every rule: the row count (for ``duplicate``)
+    and, per rule, whether any of the id's rows breaks it.  Partial
+    aggregation runs before the shuffle, so an id copied across a large
+    share of the rows is one row per task.  The breaches are then
+    generated from the per-id flags, one row each, with no further shuffle.
+    """
+    flags = _rule_flags(df, table)
+    per_id = df.groupBy("id").agg(
+        F.count(F.lit(1)).alias("_rows"),
+        *[F.max(flag.cast("int")).alias(f"_f{i}") for i, (_, _, flag) in enumerate(flags)])
+    broken = [F.when(F.col("id").isNotNull() & (F.col("_rows") > 1),
+                     F.struct(F.lit("id").alias("column_name"), F.lit("duplicate").alias("rule")))]
+    broken += [F.when(F.col(f"_f{i}") == 1, F.struct(F.lit(c).alias("column_name"), F.lit(rule).alias("rule")))
+               for i, (c, rule, _) in enumerate(flags)]
+    return (per_id.select("id", F.explode(F.filter(F.array(*broken), lambda v: v.isNotNull())).alias("_v"))
+            .select("id", F.col("_v.column_name").alias("column_name"), F.col("_v.rule").alias("rule")))
 
 
 def constraint_check(tables: dict[str, DataFrame]) -> DataFrame:
@@ -59,7 +62,7 @@ def constraint_check(tables: dict[str, DataFrame]) -> DataFrame:
 
 def batch_violations(batch: DataFrame, existing: DataFrame, table: str = "incoming_orders") -> DataFrame:
     """Breaches of a batch checked as one table, plus ids already in ``existing``."""
-    exists = (batch.select("id").where(F.col("id").isNotNull())
+    exists = (batch.select("id").where(F.col("id").isNotNull()).distinct()
               .join(existing.select("id"), "id", "left_semi")
               .select("id", F.lit("id").alias("column_name"), F.lit("exists").alias("rule")))
-    return table_violations(batch, table).unionByName(exists).distinct()
+    return table_violations(batch, table).unionByName(exists)
