@@ -78,14 +78,14 @@ def _fit(sample: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"cell": kept, "weight": weights[kept]})
 
 
-def train(labelled: DataFrame, most: int = TRAINING_ROWS) -> tuple[np.ndarray, np.ndarray]:
-    """Fit the model on ``labelled`` (doc_id, text, label 0/1) and return its non-zero cells and weights.
+def train(docs: DataFrame, labels: DataFrame, most: int = TRAINING_ROWS) -> tuple[np.ndarray, np.ndarray]:
+    """Fit the model on ``labels`` (doc_id, label 0/1) of ``docs`` and return its non-zero cells and weights.
 
-    Reads about ``most`` rows, chosen by a hash of doc_id. Without any row
-    the model is empty and scores every text 0.5.
+    Reads about ``most`` labelled rows, chosen by a hash of doc_id. Without
+    any row the model is empty and scores every text 0.5.
     """
-    sample = bounded_sample(labelled.select("doc_id", "text", F.col("label").cast("int").alias("label"))
-                            .where("label is not null"), "doc_id", most)
+    known = labels.select("doc_id", F.col("label").cast("int").alias("label")).where("label is not null")
+    sample = docs.select("doc_id", "text").join(F.broadcast(bounded_sample(known, "doc_id", most)), "doc_id")
     lists = map_texts(sample, _feature_lists, "doc_id long, label int, cells array<int>")
     turns = lists.withColumn("turn", F.xxhash64(F.lit("turn"), "doc_id"))
     # One sequential learner: the group is the bounded sample, never the corpus.
