@@ -70,7 +70,7 @@ def _summaries(rows: DataFrame) -> DataFrame:
     """doc_id, n_shingles and a hash of the whole set."""
     def summed(batch: pa.RecordBatch) -> pa.RecordBatch:
         shingles, first = shingle_sets(batch.column("text"))
-        total = np.concatenate([[0], np.cumsum(mix(shingles.view(np.uint64)))]).astype(np.uint64)
+        total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(shingles.view(np.uint64)))])
         return pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(np.diff(first)),
                                            pa.array((total[first[1:]] - total[first[:-1]]).view(np.int64))],
                                           ["doc_id", "n_shingles", "set_hash"])

@@ -59,7 +59,7 @@ class PieceModel:
                 lengths[piece[-3:]].add(len(piece))
         self._lengths = lengths
         self.lengths_after = lru_cache(1 << 17)(self._lengths_after)
-        self.follows = lru_cache(1 << 18)(self._follows)
+        self.follows = lru_cache(1 << 19)(self._follows)
 
     def _lengths_after(self, tail: str) -> list[int]:
         """Lengths of the pieces that may end a word that ends in ``tail``, longest first."""
