@@ -61,13 +61,21 @@ def spacing_key(c: Column | str) -> Column:
     return F.lower(F.regexp_replace(collapsed, r"^ | $", ""))
 
 
+_JSON_STRING = r'"[^"\\\x00-\x1F]*+(?:\\(?:["\\/bfnrt]|u[0-9A-Fa-f]{4})[^"\\\x00-\x1F]*+)*+"'
+_JSON_SPACE = r"[ \t\r\n]*+"
+#: A whole text that is a JSON array of strings; possessive, so long text cannot backtrack.
+JSON_STRING_ARRAY = (rf"\A{_JSON_SPACE}\[{_JSON_SPACE}(?:{_JSON_STRING}{_JSON_SPACE}"
+                     rf"(?:,{_JSON_SPACE}{_JSON_STRING}{_JSON_SPACE})*+)?+\]{_JSON_SPACE}\z")
+
+
 def json_string_array_size(c: Column | str) -> Column:
     """Length of a JSON array whose elements are all strings, else null.
 
-    Null, empty and malformed text, other JSON values, and arrays with a
+    Null, empty and malformed text, text after the array, other JSON values, and arrays with a
     non-string element (numbers, nulls, nested values) all give null.
     """
     parsed = F.try_parse_json(_col(c))
     elements = F.try_variant_get(parsed, "$", "array<variant>")
     all_strings = F.forall(elements, lambda e: F.coalesce(F.schema_of_variant(e) == F.lit("STRING"), F.lit(False)))
-    return F.when(elements.isNotNull() & all_strings, F.size(elements))
+    whole = _col(c).rlike(JSON_STRING_ARRAY)
+    return F.when(whole & elements.isNotNull() & all_strings, F.size(elements))

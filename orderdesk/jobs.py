@@ -81,6 +81,11 @@ def page_summary(spark: SparkSession, folder: str, text: str = "kraft mailer", s
     return paging.page_summary(orders, page, per_page)
 
 
+def order_search_page_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Pager numbers that go with :func:`order_search_page`."""
+    return page_summary(spark, folder, page=1)
+
+
 def page_summary_compat(spark: SparkSession, folder: str, page: int = 3, per_page: int = 5) -> DataFrame:
     """Pager numbers as coded, over all valid orders."""
     orders = order_ops.valid_orders(_tables(spark, folder).purchase_orders, columns=())
@@ -374,10 +379,11 @@ def load_customer_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def incremental_order_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Checks the incoming batch against the orders; appends it only when clean."""
+    """Loads the orders, then checks the incoming batch against them and appends it only when clean."""
     tables = _tables(spark, folder)
     target = session.job_folder(spark, "loaded_orders", fresh=True)
-    return loads.incremental_order_load(spark, tables.incoming_orders, tables.purchase_orders, target)
+    loads.ingest_orders(tables.purchase_orders).write.parquet(target)
+    return loads.incremental_order_load(spark, tables.incoming_orders, spark.read.parquet(target), target)
 
 
 def order_upsert(spark: SparkSession, folder: str) -> DataFrame:
@@ -392,6 +398,22 @@ def report_delta_after_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return loads.report_delta_after_upsert(_tables(spark, folder))
 
 
+def coded_report_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """What each order shows differently in the original dashboard's report."""
+    return report.coded_report_differences(_tables(spark, folder))
+
+
+def customer_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """How many customers order again in each month after their first."""
+    return customers.customer_retention(_tables(spark, folder).purchase_orders)
+
+
+def unknown_customer_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders of unknown customers, with the customer probably meant."""
+    tables = _tables(spark, folder)
+    return customers.unknown_customer_repair(tables.purchase_orders, tables.customers)
+
+
 # Exports ------------------------------------------------------------------------------
 
 def all_pages_export(spark: SparkSession, folder: str, per_page: int = 5) -> DataFrame:

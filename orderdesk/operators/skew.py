@@ -8,7 +8,7 @@ task should take, each hot key's fact rows are spread over several salt
 values by a hash of the row, and only the hot keys' dimension rows are
 repeated once per salt.  Cold keys keep salt 0.  A hot key gets one salt
 per ``HOT_KEY_ROWS`` of its rows, so the dimension grows by at most
-(fact rows / ``HOT_KEY_ROWS``) + ``MAX_HOT_KEYS`` rows, and the join stays
+twice (fact rows / ``HOT_KEY_ROWS``) rows, and the join stays
 one shuffle with no task holding much more than ``HOT_KEY_ROWS`` rows of
 one key.
 """
@@ -22,31 +22,24 @@ from pyspark.sql import functions as F
 #: one join task should handle; a hot key is split into one salt per this
 #: many rows.
 HOT_KEY_ROWS = 1_000_000
-#: At most this many hot keys are salted; other keys stay exact through
-#: the plain shuffle path.  Bounds the broadcast table of hot keys.
-MAX_HOT_KEYS = 10_000
-#: Most salt values a single key is split into (a key of 65 billion rows
-#: still gets about a million rows per task).
-MAX_SALTS = 65_536
 
 
-def hot_keys(rows: DataFrame, key: str, min_rows: int | None = None, limit: int | None = None) -> DataFrame:
-    """Up to ``limit`` hot values of ``key`` with ``_salts``, the pieces to split each into.
+def hot_keys(rows: DataFrame, key: str, min_rows: int | None = None) -> DataFrame:
+    """Every hot value of ``key`` with ``_salts``, the pieces to split it into.
 
-    ``min_rows`` and ``limit`` default to :data:`HOT_KEY_ROWS` and :data:`MAX_HOT_KEYS`.
+    ``min_rows`` defaults to :data:`HOT_KEY_ROWS`. There are fewer hot keys
+    than rows / ``min_rows``; whether they are broadcast is left to adaptive
+    execution, which measures them first.
     """
     min_rows = HOT_KEY_ROWS if min_rows is None else min_rows
-    limit = MAX_HOT_KEYS if limit is None else limit
     counts = rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-    salts = F.least(F.lit(MAX_SALTS), F.ceil(F.col("_rows") / F.lit(min_rows))).cast("int")
     return (counts.where(F.col("_rows") > min_rows)
-            .orderBy(F.desc("_rows"), F.asc(key)).limit(limit)
-            .select(key, salts.alias("_salts")))
+            .select(key, F.ceil(F.col("_rows") / F.lit(min_rows)).cast("int").alias("_salts")))
 
 
 def lookup_join(facts: DataFrame, dim: DataFrame, key: str, how: str = "left",
                 counts_from: DataFrame | None = None,
-                min_rows: int | None = None, limit: int | None = None) -> DataFrame:
+                min_rows: int | None = None) -> DataFrame:
     """Join ``facts`` to ``dim`` on ``key``, ``dim`` holding at most one row per key.
 
     ``how`` is ``left`` or ``inner``.  Hot keys are counted in
@@ -55,7 +48,7 @@ def lookup_join(facts: DataFrame, dim: DataFrame, key: str, how: str = "left",
     result equals a plain join on ``key``.
     """
     source = facts if counts_from is None else counts_from
-    hot = F.broadcast(hot_keys(source.select(key), key, min_rows, limit))
+    hot = hot_keys(source.select(key), key, min_rows)
     spread = F.xxhash64(*[F.col(c) for c in facts.columns])
     salted_facts = (facts.join(hot, key, "left")
                     .withColumn("_salt", F.coalesce(F.pmod(spread, F.col("_salts")), F.lit(0)).cast("int"))

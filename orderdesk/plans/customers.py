@@ -7,10 +7,11 @@ validate it and outputs a flag and a count.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderdesk.functions.text import json_string_array_size
+from orderdesk.functions.text import json_string_array_size, trimmed_lower
+from orderdesk.functions.timefmt import local_time, month_label
 from orderdesk.operators.lookups import company_dim, customer_dim, lookup_companies, lookup_customers
 from orderdesk.operators.orders import valid_orders
 from orderdesk.operators.ranking import global_rank
@@ -103,3 +104,34 @@ def customer_order_positions(tables: OrderTables) -> DataFrame:
     joined = lookup_join(ranked, first, "customer_id", "inner", counts_from=orders.select("customer_id"))
     return joined.select("customer_id", (F.col("_rank") - F.col("_first") + 1).alias("position"),
                          F.col("id").alias("order_id"), "created_at")
+
+
+def customer_retention(purchase_orders: DataFrame) -> DataFrame:
+    """Customers per month of their first order (``cohort``) who order in each month after it.
+
+    Months are Melbourne calendar months. Each customer is reduced to its
+    distinct months first, so a customer of very many orders is a few rows.
+    """
+    local = local_time("created_at")
+    months = (valid_orders(purchase_orders, ("customer_id",)).where("customer_id is not null")
+              .select("customer_id", month_label(local).alias("label"), (F.year(local) * 12 + F.month(local)).alias("month"))
+              .distinct())
+    first = Window.partitionBy("customer_id")
+    since = months.select(F.min("label").over(first).alias("cohort"),
+                          (F.col("month") - F.min("month").over(first)).alias("months_later"))
+    counts = since.groupBy("cohort", "months_later").agg(F.count(F.lit(1)).alias("customers"))
+    start = F.when(F.col("months_later") == 0, F.col("customers"))
+    return counts.withColumn("cohort_customers", F.max(start).over(Window.partitionBy("cohort")))
+
+
+def unknown_customer_repair(purchase_orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Valid orders whose customer is unknown, and the one customer whose id differs only in case or outer spaces."""
+    unknown = valid_orders(purchase_orders, ("customer_id",)).join(
+        customers.select(F.col("user_id").alias("customer_id")).distinct(), "customer_id", "left_anti")
+    one = F.count_distinct("user_id") == 1
+    meant = (customers.select("user_id", trimmed_lower("user_id").alias("_key")).groupBy("_key")
+             .agg(F.when(one, F.min("user_id")).alias("suggested_user_id")).where("suggested_user_id is not null"))
+    named = meant.join(customer_dim(customers).select(F.col("user_id").alias("suggested_user_id"),
+                                                      F.col("customer_name").alias("suggested_name")), "suggested_user_id")
+    return (lookup_join(unknown.withColumn("_key", trimmed_lower("customer_id")), named, "_key")
+            .select(F.col("id").alias("order_id"), "customer_id", "suggested_user_id", "suggested_name"))

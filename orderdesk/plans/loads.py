@@ -22,6 +22,8 @@ from orderdesk.operators.orders import valid_orders
 from orderdesk.plans.report import report_rows
 from orderdesk.schemas import CUSTOMERS, LOADED_ORDERS, SCHEMAS
 from orderdesk.sources.documents import append_documents, read_documents
+from orderdesk.plans.exports import current_export
+from orderdesk.session import run_id
 from orderdesk.sources.seed_csv import read_seed_csv
 from orderdesk.sources.sinks import read_written_table, write_tables_together
 from orderdesk.sources.tables import OrderTables
@@ -44,15 +46,28 @@ def _beside(left: DataFrame, right: DataFrame) -> DataFrame:
     return left.withColumn("_k", F.lit(1)).join(right.withColumn("_k", F.lit(1)), "_k").drop("_k")
 
 
+def _keep_violations(violations: DataFrame, target: str) -> DataFrame:
+    """Writes the violations of one load run beside ``target`` and reads them back."""
+    run = f"{target.rstrip('/')}-violations/run={run_id()}"
+    violations.write.parquet(run)
+    return violations.sparkSession.read.schema(violations.schema).parquet(run)
+
+
+def kept_violations(spark: SparkSession, target: str) -> DataFrame:
+    """The violations that all loads into ``target`` found, with the ``run`` of each."""
+    return spark.read.parquet(f"{target.rstrip('/')}-violations")
+
+
 def load_order_tables(spark: SparkSession, tables: OrderTables, target: str) -> DataFrame:
     """Checks the three relational tables, then writes all of them in one commit or none.
 
     Returns one row per table: ``rows_read`` (repeats included),
-    ``violations`` (its broken rules) and ``rows_written``.
+    ``violations`` (its broken rules) and ``rows_written``. The violations
+    themselves stay readable beside the target (:func:`kept_violations`).
     """
     frames = {name: getattr(tables, name) for name in RELATIONAL}
-    violations = constraint_check(frames).groupBy("table_name").agg(F.count(F.lit(1)).alias("violations"))
-    counts = {r.table_name: r.violations for r in violations.collect()}
+    violations = _keep_violations(constraint_check(frames), target)
+    counts = {r["table_name"]: r["count"] for r in violations.groupBy("table_name").count().collect()}
     clean = sum(counts.values()) == 0
     if clean:
         write_tables_together({name: _typed(name, df) for name, df in frames.items()}, target)
@@ -88,8 +103,8 @@ def incremental_order_load(spark: SparkSession, incoming: DataFrame, existing: D
     table, plus ``exists`` for ids already among ``existing``.  Returns the
     breaches; the batch is appended in one job commit when there are none.
     """
-    violations = batch_violations(incoming, existing)
-    if violations.limit(1).count() == 0:
+    violations = _keep_violations(batch_violations(incoming, existing), target)
+    if violations.isEmpty():
         ingest_orders(incoming).write.mode("append").parquet(target)
     return violations
 
@@ -106,14 +121,21 @@ def upsert_orders(existing: DataFrame, incoming: DataFrame) -> DataFrame:
 
 
 def order_upsert(spark: SparkSession, existing: DataFrame, incoming: DataFrame, target: str) -> DataFrame:
-    """Writes the merged orders to a new folder ``target`` and returns them.
+    """Replaces the orders table at ``target`` with the merged orders and returns them.
 
-    The merged table replaces the orders for readers of ``target``; the
-    inputs are never touched.  Merging is idempotent, so a rerun (or a
-    rerun after a failure) writes the same table again.
+    Each run writes a new ``run=<sortable id>`` folder, which becomes the
+    table once it is complete; readers take the newest
+    (:func:`current_orders`). Merging is idempotent, so a rerun, or a rerun
+    after a failure, gives the same table again.
     """
-    upsert_orders(existing, incoming).write.mode("errorifexists").parquet(target)
-    return spark.read.schema(SCHEMAS["purchase_orders"]).parquet(target)
+    run = f"{target.rstrip('/')}/run={run_id()}"
+    upsert_orders(existing, incoming).write.parquet(run)
+    return spark.read.schema(SCHEMAS["purchase_orders"]).parquet(run)
+
+
+def current_orders(spark: SparkSession, target: str) -> DataFrame:
+    """The orders table that :func:`order_upsert` last wrote to ``target``."""
+    return current_export(spark, target)
 
 
 def report_delta(before: DataFrame, after: DataFrame) -> DataFrame:

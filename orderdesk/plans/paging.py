@@ -37,7 +37,7 @@ def coded_orders(tables: OrderTables, text: str | None = None, start: str | None
 def order_report_search(tables: OrderTables, text: str | None = None, start: str | None = None,
                         end: str | None = None) -> DataFrame:
     """The report for orders found by name or product within Melbourne days."""
-    return report_rows(tables, searched_orders(tables, text, start, end))
+    return report_rows(tables, searched_orders(tables, text, start, end), restrict_items=True)
 
 
 def match_count(orders: DataFrame) -> DataFrame:

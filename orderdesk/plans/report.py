@@ -170,3 +170,24 @@ def order_page(tables: OrderTables, page: int = 1, per_page: int = 5, compat: bo
 def report_order() -> list[Column]:
     """Report ordering: newest first, then ascending order id."""
     return [F.col("created_at").desc(), F.col("order_id").asc()]
+
+
+def coded_report_differences(tables: OrderTables) -> DataFrame:
+    """Fields that an order shows differently in the compat report: order_id, field, documented, coded.
+
+    An order's compat row is the one of its name, time and customer. A
+    difference in ``order_id`` means that the order was merged into another.
+    """
+    shared, shown = ["order_name", "created_at", "customer_id"], ["order_id", "order_date", "delivered_amount", "total_amount"]
+
+    def texts(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select(*(F.col(c).alias(f"{name}_{c}") for c in shared),
+                           F.struct(*(F.col(c).cast("string").alias(c) for c in shown)).alias(name))
+
+    documented = texts(order_report(tables), "documented")
+    coded = texts(order_report(tables, compat=True), "coded")
+    same = [F.col(f"documented_{c}").eqNullSafe(F.col(f"coded_{c}")) for c in shared]
+    fields = F.explode(F.array(*(F.struct(F.lit(c).alias("field"), F.col("documented")[c].alias("documented"),
+                                          F.col("coded")[c].alias("coded")) for c in shown))).alias("of")
+    return (documented.join(coded, same).select(F.col("documented.order_id").cast("long").alias("order_id"), fields)
+            .select("order_id", "of.*").where(~F.col("documented").eqNullSafe(F.col("coded"))))

@@ -4,7 +4,7 @@ Each statement runs over views named after the landed tables and states
 the same result as the Spark job of the same name.
 """
 
-from orderdesk.plans.report_sql import BASE, ORDER_REPORT_SQL
+from orderdesk.plans.report_sql import BASE, ORDER_REPORT_COMPAT_SQL, ORDER_REPORT_SQL
 
 _MEL = "timezone('Australia/Melbourne', timezone('UTC', {c}))"
 
@@ -329,3 +329,45 @@ SELECT customer_id, row_number() OVER (PARTITION BY customer_id ORDER BY created
        id AS order_id, created_at
 FROM orders_v WHERE customer_id IS NOT NULL
 """
+
+
+#: Pager numbers for page 1 of 5 over the report search.
+ORDER_SEARCH_PAGE_SUMMARY_SQL = f"""
+SELECT CAST(1 AS INTEGER) AS current_page, total, CASE WHEN 1 <= total THEN CAST(1 AS BIGINT) END AS "from",
+       CASE WHEN 1 <= total THEN CAST(least(5, total) AS BIGINT) END AS "to",
+       CAST(5 AS INTEGER) AS per_page, CAST(ceil(total / 5) AS BIGINT) AS last_page
+FROM ({MATCH_COUNT_SQL})
+"""
+
+#: Customers of each first-order month who order again, by months since.
+CUSTOMER_RETENTION_SQL = BASE + f""",
+months AS (SELECT DISTINCT customer_id, date_trunc('month', {_local()}) AS month FROM orders_v WHERE customer_id IS NOT NULL),
+firsts AS (SELECT customer_id, min(month) AS cohort FROM months GROUP BY 1)
+SELECT strftime(cohort, '%Y-%m') AS cohort, CAST(datediff('month', cohort, month) AS INTEGER) AS months_later,
+       count(*) AS customers, any_value(size) AS cohort_customers
+FROM months JOIN firsts USING (customer_id)
+JOIN (SELECT cohort, count(*) AS size FROM firsts GROUP BY 1) USING (cohort)
+GROUP BY firsts.cohort, month
+"""
+
+#: Orders of unknown customers and the one customer equal but for case and outer spaces.
+UNKNOWN_CUSTOMER_REPAIR_SQL = BASE + """,
+meant AS (
+  SELECT lower(regexp_replace(user_id, '^\\s+|\\s+$', '', 'g')) AS key, min(user_id) AS user_id
+  FROM customers GROUP BY 1 HAVING count(DISTINCT user_id) = 1
+)
+SELECT o.id AS order_id, o.customer_id, m.user_id AS suggested_user_id, cust.name AS suggested_name
+FROM orders_v o LEFT JOIN meant m ON m.key = lower(regexp_replace(o.customer_id, '^\\s+|\\s+$', '', 'g'))
+LEFT JOIN cust ON cust.user_id = m.user_id
+WHERE o.customer_id IS NULL OR o.customer_id NOT IN (SELECT user_id FROM customers)
+"""
+
+#: Texts that differ between an order's documented and coded report rows.
+CODED_REPORT_DIFFERENCES_SQL = f"""
+WITH d AS ({ORDER_REPORT_SQL}), c AS ({ORDER_REPORT_COMPAT_SQL}),
+both_reports AS (SELECT d, c FROM d JOIN c ON d.order_name IS NOT DISTINCT FROM c.order_name
+  AND d.created_at = c.created_at AND d.customer_id IS NOT DISTINCT FROM c.customer_id)
+""" + " UNION ALL ".join(
+    f"SELECT d.order_id AS order_id, '{f}' AS field, CAST(d.{f} AS VARCHAR) AS documented, CAST(c.{f} AS VARCHAR) AS coded "
+    f"FROM both_reports WHERE CAST(d.{f} AS VARCHAR) IS DISTINCT FROM CAST(c.{f} AS VARCHAR)"
+    for f in ("order_id", "order_date", "delivered_amount", "total_amount"))

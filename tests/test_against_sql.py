@@ -30,6 +30,7 @@ NAMES = [
     "first_last_order_per_customer", "constraint_check", "card_list_audit", "ingest_orders", "load_order_tables",
     "load_customer_documents", "incremental_order_load", "order_upsert",
     "all_pages_export", "report_export_by_month", "order_search_page", "item_fulfilment_by_product", "customer_order_positions",
+    "order_search_page_summary", "customer_retention", "unknown_customer_repair", "coded_report_differences",
 ]
 
 

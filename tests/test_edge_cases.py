@@ -140,6 +140,9 @@ def test_clean_tables_load_in_one_commit_and_dirty_ones_not_at_all(spark):
                                      "order_items": dirty.order_items}).collect()}
     assert {(1, "id", "duplicate"), (1, "order_name", "too_long"), (2, "created_at", "bad_time"),
             (10, "price_per_unit", "null")} <= found
+    kept = loads.kept_violations(spark, target2).collect()
+    assert {(r.table_name, r.id, r.column_name, r.rule) for r in kept} >= {
+        ("purchase_orders", 1, "id", "duplicate"), ("order_items", 10, "price_per_unit", "null")}
 
 
 def test_incremental_load_appends_only_a_clean_batch(spark):
@@ -223,3 +226,23 @@ def test_document_load_appends_again_on_rerun(spark):
     second = {r.collection: r.documents_written for r in loads.load_customer_documents(spark, t, target).collect()}
     assert first == second == {"customers": 2, "customer_companies": 1}
     assert read_documents(spark, os.path.join(target, "customers"), schemas.CUSTOMERS).count() == 4
+
+
+def test_a_loaded_batch_is_among_the_orders_and_is_refused_the_second_time(spark):
+    target = os.path.join(tempfile.mkdtemp(), "orders")
+    loads.ingest_orders(make(spark, [(1, "2021-05-01T00:00:00Z", "PO", "c")]).purchase_orders).write.parquet(target)
+    batch = spark.createDataFrame([(2, "2021-05-02T00:00:00Z", "PO 2", "c")], schemas.PURCHASE_ORDERS)
+    load = lambda: loads.incremental_order_load(spark, batch, spark.read.parquet(target), target).collect()
+    assert load() == []
+    assert {r.id for r in spark.read.parquet(target).collect()} == {1, 2}
+    assert [(r.id, r.rule) for r in load()] == [(2, "exists")]
+    assert spark.read.parquet(target).count() == 2
+
+
+def test_readers_get_the_merged_orders_also_after_a_rerun(spark):
+    target = os.path.join(tempfile.mkdtemp(), "orders")
+    old = make(spark, [(1, "2021-05-01T00:00:00Z", "old", "c"), (2, "2021-05-01T00:00:00Z", "kept", "c")]).purchase_orders
+    batch = spark.createDataFrame([(1, "2021-05-02T00:00:00Z", "new", "c")], schemas.PURCHASE_ORDERS)
+    for _ in range(2):
+        loads.order_upsert(spark, old, batch, target)
+        assert sorted((r.id, r.order_name) for r in loads.current_orders(spark, target).collect()) == [(1, "new"), (2, "kept")]

@@ -75,10 +75,12 @@ def test_literal_search_treats_wildcards_as_text(spark):
 def test_card_lists(spark):
     # Invented masked card lists for the test.
     texts = ['["*****-1", "*****-2"]', "[]", "[null]", '["a", 1]', "*****-4411", "", None, '[ "x" ]',
-             '{"a": 1}', '["a",]', '[["a"]]', '["a", null]']
+             '{"a": 1}', '["a",]', '[["a"]]', '["a", null]', '["a"] x', '["a"]["b"]', '["a"],', '[]]',
+             '["\\u00e9\\n", "b"]\n']
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r.n for r in df.select(json_string_array_size("t").alias("n")).collect()]
-    assert got == [2, 0, None, None, None, None, None, 1, None, None, None, None]
+    assert got == [2, 0, None, None, None, None, None, 1, None, None, None, None,
+                   None, None, None, None, 2]
 
 
 def test_spacing_key(spark):

@@ -13,46 +13,73 @@ from orderdesk import schemas
 from orderdesk.plans import paging, report
 from orderdesk.sources.tables import OrderTables
 
-TIMES = {1: "2020-01-02T15:34:12Z", 2: "2020-01-15T17:34:12Z", 3: "2020-01-05T05:34:12Z",
-         4: "2020-02-02T15:34:12Z", 5: "2020-01-03T10:34:12Z"}
-NAMES = {1: "PO #001", 2: "PO #002", 3: "PO #003", 4: "PO #004", 5: "PO #005"}
-# (box price, box quantity, box deliveries, sanitizer price, sanitizer quantity, sanitizer deliveries)
-LINES = {
-    1: ("1.3454", 10, [5], "45.2334", 20, []),
-    2: ("23.14", 11, [11], "45.2334", 21, []),
-    3: ("123.0345", 12, [12], "273.1234", 22, []),
-    4: ("123.0345", 13, [3, 5], "11.45", 23, []),
-    5: ("100", 14, [], "12.467", 24, []),
-    6: ("1.5454", 15, [15], "11", 25, [25]),
-    7: ("25.14", 16, [8], "123", 26, [26]),
-    8: ("133.0345", 17, [3, 8, 6], "173.1234", 27, [27]),
-    9: ("13.456", 18, [], "23.876", 28, [28]),
-    10: ("110", 19, [], "120", 29, [29]),
-}
+# The ten seed orders with their items and deliveries, as the expected totals below assume them.
+ORDERS = [
+    (1, "2020-01-02T15:34:12Z", "PO #001-I", "ivan"),
+    (2, "2020-01-15T17:34:12Z", "PO #002-I", "ivan"),
+    (3, "2020-01-05T05:34:12Z", "PO #003-I", "ivan"),
+    (4, "2020-02-02T15:34:12Z", "PO #004-I", "ivan"),
+    (5, "2020-01-03T10:34:12Z", "PO #005-I", "ivan"),
+    (6, "2020-01-02T15:34:12Z", "PO #001-P", "petr"),
+    (7, "2020-01-15T17:34:12Z", "PO #002-P", "petr"),
+    (8, "2020-01-05T05:34:12Z", "PO #003-P", "petr"),
+    (9, "2020-02-02T15:34:12Z", "PO #004-P", "petr"),
+    (10, "2020-01-03T10:34:12Z", "PO #005-P", "petr"),
+]
+#: id, order, price, quantity, product
+ITEMS = [
+    (1, 1, "1.3454", 10, "Corrugated Box"),
+    (2, 2, "23.14", 11, "Corrugated Box"),
+    (3, 3, "123.0345", 12, "Corrugated Box"),
+    (4, 4, "123.0345", 13, "Corrugated Box"),
+    (5, 5, "100", 14, "Corrugated Box"),
+    (6, 6, "1.5454", 15, "Corrugated Box"),
+    (7, 7, "25.14", 16, "Corrugated Box"),
+    (8, 8, "133.0345", 17, "Corrugated Box"),
+    (9, 9, "13.456", 18, "Corrugated Box"),
+    (10, 10, "110", 19, "Corrugated Box"),
+    (11, 1, "45.2334", 20, "Hand sanitizer"),
+    (12, 2, "45.2334", 21, "Hand sanitizer"),
+    (13, 3, "273.1234", 22, "Hand sanitiZER"),
+    (14, 4, "11.45", 23, "Hand sanitizer"),
+    (15, 5, "12.467", 24, "Hand sanitizer"),
+    (16, 6, "11", 25, "Hand sanitizer"),
+    (17, 7, "123", 26, "Hand sanitizer"),
+    (18, 8, "173.1234", 27, "Hand sanitizer"),
+    (19, 9, "23.876", 28, "Hand sanitizer"),
+    (20, 10, "120", 29, "Hand sanitizer"),
+]
+#: id, item, quantity
+DELIVERIES = [
+    (1, 1, 5),
+    (2, 2, 11),
+    (3, 3, 12),
+    (4, 4, 3),
+    (5, 4, 5),
+    (6, 6, 15),
+    (7, 16, 25),
+    (8, 7, 8),
+    (9, 17, 26),
+    (10, 8, 3),
+    (11, 8, 8),
+    (12, 8, 6),
+    (13, 18, 27),
+    (14, 19, 28),
+    (15, 20, 29),
+]
 
 
 def seed_tables(spark):
-    orders, items, deliveries = [], [], []
-    for n in range(1, 11):
-        base = n if n <= 5 else n - 5
-        suffix = "-I" if n <= 5 else "-P"
-        orders.append((n, TIMES[base], NAMES[base] + suffix, "ivan" if n <= 5 else "petr"))
-        box_p, box_q, box_d, san_p, san_q, san_d = LINES[n]
-        sanitizer = "Hand sanitiZER" if n == 3 else "Hand sanitizer"
-        items.append((n, n, Decimal(box_p), box_q, "Corrugated Box"))
-        items.append((n + 10, n, Decimal(san_p), san_q, sanitizer))
-        for item_id, parts in ((n, box_d), (n + 10, san_d)):
-            for q in parts:
-                deliveries.append((len(deliveries) + 1, item_id, q))
+    items = [(i, order, Decimal(price), quantity, product) for i, order, price, quantity, product in ITEMS]
     # Placeholder logins, passwords and cards.
     customers = [("ivan", "login-a", "secret-a", "Ivan Ivanovich", 1, '["*****-0001"]'),
                  ("petr", "login-b", "secret-b", "Petr Petrovich", 2, '["*****-0002"]')]
     companies = [(1, "Roga & Kopyta"), (2, "Pupkin & Co")]
     df = spark.createDataFrame
     return OrderTables(
-        purchase_orders=df(orders, schemas.PURCHASE_ORDERS),
+        purchase_orders=df(ORDERS, schemas.PURCHASE_ORDERS),
         order_items=df(items, schemas.ORDER_ITEMS),
-        deliveries=df(deliveries, schemas.DELIVERIES),
+        deliveries=df(DELIVERIES, schemas.DELIVERIES),
         customers=df(customers, schemas.CUSTOMERS),
         customer_companies=df(companies, schemas.CUSTOMER_COMPANIES),
         incoming_orders=df([], schemas.PURCHASE_ORDERS),
