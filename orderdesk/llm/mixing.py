@@ -136,7 +136,8 @@ def mix_blocks(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, block_wor
     slots = (drawn.repartition("number", "shard")
              .select("shard", "number", "blocks", F.explode(F.expr("sequence(begin, begin + count - 1)")).alias("slot"))
              .mapInArrow(blocks_of, "shard long, slot long, number int, block long"))
-    return sources.select("source", "number", "source_size", "target"), slots.join(pieces, ["number", "block"])
+    # Both sides grow with the corpus, though the slots come of a few rows and look small to the optimiser.
+    return sources.select("source", "number", "source_size", "target"), slots.join(pieces.hint("merge"), ["number", "block"])
 
 
 def words_taken(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS) -> DataFrame:
