@@ -42,11 +42,24 @@ def bounded_sample(rows: DataFrame, key: str, most: int) -> DataFrame:
     return rows.where(F.pmod(F.xxhash64(F.lit("sample"), F.col(key)), F.lit(1_000_000)) < int(1_000_000 * most / total))
 
 
+#: Makes Spark delete a query's shuffle files when the query ends.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def stored(rows: DataFrame, name: str) -> DataFrame:
-    """Write ``rows`` once to the cluster's shared folder and read them back, so lost executors cost no rerun."""
+    """Write ``rows`` once to the cluster's shared folder and read them back, so lost executors cost no rerun.
+
+    Nothing reads the shuffles behind written rows again, so their files go
+    at once instead of filling the executors' disks until the job ends.
+    """
     spark = rows.sparkSession
     path = job_folder(spark, "llm", f"{name}-{uuid.uuid4().hex}")
-    rows.write.parquet(path)
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        rows.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
     return spark.read.parquet(path)
 
 
