@@ -27,6 +27,7 @@ from orderdesk.operators.amounts import item_delivery_totals
 from orderdesk.operators.orders import valid_orders
 from orderdesk.operators.skew import lookup_join
 from orderdesk.plans.summaries import order_totals
+from orderdesk.session import shared_folder
 from orderdesk.sources.tables import OrderTables
 
 #: Fixed seed for every randomised step.
@@ -56,11 +57,15 @@ def customer_segmentation(tables: OrderTables, k: int = SEGMENTS) -> DataFrame:
 
     Segments are numbered by their centre's mean value, 0 the smallest, so
     the numbering is stable from run to run.
+
+    The features are checkpointed, so scaling, clustering and numbering do
+    not total the orders again.
     """
+    shared_folder(tables.purchase_orders.sparkSession)
     features = customer_features(tables).select(
         "*",
         F.log1p("orders").alias("_log_orders"),
-        F.log1p(F.greatest(F.col("total_amount").cast("double"), F.lit(0.0))).alias("_log_value"))
+        F.log1p(F.greatest(F.col("total_amount").cast("double"), F.lit(0.0))).alias("_log_value")).checkpoint()
     assembler = VectorAssembler(inputCols=["_log_orders", "_log_value", "delivered_share", "complete_share"],
                                 outputCol="_raw")
     scaler = StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True)
