@@ -16,9 +16,11 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import FeatureHasher, OneHotEncoder, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
+from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -141,7 +143,8 @@ def delivery_shortfall_model(tables: OrderTables, holdout: float = 0.0) -> DataF
     Trained on every item by default.  With ``holdout`` > 0 a fixed,
     hash-selected share of items is kept out of training and marked
     ``held_out``, so the model can be checked on items it never saw; all
-    items are scored either way.
+    items are scored either way.  How strongly rare products and customers
+    are drawn to the overall rate is chosen on a part of the training items.
     """
     examples = shortfall_examples(tables).select(
         "*",
@@ -152,9 +155,14 @@ def delivery_shortfall_model(tables: OrderTables, holdout: float = 0.0) -> DataF
         _is_holdout(holdout).alias("held_out"))
     hasher = FeatureHasher(inputCols=["_product", "_customer", "_price", "_quantity"], outputCol="_features",
                            categoricalCols=["_product", "_customer"], numFeatures=1 << 16)
-    logistic = LogisticRegression(featuresCol="_features", labelCol="shortfall", regParam=0.01, maxIter=50,
-                                  probabilityCol="_probability")
-    model = Pipeline(stages=[hasher, logistic]).fit(examples.where(~F.col("held_out")))
-    scored = model.transform(examples)
+    logistic = LogisticRegression(featuresCol="_features", labelCol="shortfall", maxIter=50,
+                                  standardization=False, probabilityCol="_probability")
+    search = TrainValidationSplit(
+        estimator=logistic, seed=SEED, trainRatio=0.8,
+        estimatorParamMaps=ParamGridBuilder().addGrid(logistic.regParam, [0.001, 0.01, 0.1]).build(),
+        evaluator=MulticlassClassificationEvaluator(labelCol="shortfall", probabilityCol="_probability",
+                                                    metricName="logLoss"))
+    hashed = hasher.transform(examples)
+    scored = search.fit(hashed.where(~F.col("held_out"))).transform(hashed)
     return scored.select("item_id", "order_id", F.col("shortfall").cast("boolean").alias("shortfall"),
                          vector_to_array("_probability")[1].alias("shortfall_probability"), "held_out")

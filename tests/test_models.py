@@ -1,5 +1,7 @@
 """Models checked on held-out data and for stable, well-formed output."""
 
+from dataclasses import replace
+
 from pyspark.sql import functions as F
 
 from orderdesk.plans import models
@@ -47,6 +49,27 @@ def test_shortfall_model_is_calibrated_on_held_out_items(spark, small_folder):
     assert scored.where((F.col("shortfall_probability") < 0) | (F.col("shortfall_probability") > 1)).count() == 0
 
 
+def test_shortfall_model_beats_the_base_rate_on_held_out_items(spark, small_folder):
+    # Invented items: two products are mostly delivered short, two mostly in full.
+    items = spark.range(2000).select(
+        "id", (F.col("id") % 300).alias("order_id"), F.lit("2.5").cast("decimal(18,4)").alias("price_per_unit"),
+        F.lit(3).alias("quantity"), F.concat(F.lit("product "), F.col("id") % 4).alias("product"))
+    short = (F.col("id") % 4 < 2) != (F.pmod(F.xxhash64("id"), F.lit(10)) == 0)
+    deliveries = items.select("id", F.col("id").alias("order_item_id"), F.when(short, 1).otherwise(3).alias("delivered_quantity"))
+    orders = spark.range(300).select("id", F.lit("2021-03-01T10:00:00Z").alias("created_at"), F.lit("PO").alias("order_name"),
+                                     F.concat(F.lit("c"), F.col("id") % 50).alias("customer_id"))
+    tables = replace(_tables(spark, small_folder), purchase_orders=orders, order_items=items, deliveries=deliveries)
+    scored = models.delivery_shortfall_model(tables, holdout=0.2)
+    rate = scored.where("not held_out").agg(F.avg(F.col("shortfall").cast("double"))).first()[0]
+
+    def log_loss(p):
+        return F.avg(-F.log(F.when(F.col("shortfall"), p).otherwise(1 - p)))
+
+    loss = scored.where("held_out").agg(log_loss(F.col("shortfall_probability")).alias("model"),
+                                        log_loss(F.lit(rate)).alias("base")).first()
+    assert loss.model < 0.8 * loss.base
+
+
 def test_shortfall_model_trains_on_every_item_by_default(spark, small_folder):
     scored = models.delivery_shortfall_model(_tables(spark, small_folder))
     assert scored.where("held_out").count() == 0
