@@ -81,12 +81,12 @@ def _shared_beginnings(docs: DataFrame) -> DataFrame:
     """doc_id of every document that shares enough of a hash-ordered beginning to have a partner.
 
     This cheap first pass leaves out most documents before shingles are
-    counted and sorted by frequency. Shingles that occur twice in one task
-    are settled there; of each, one row goes on, so no shingle brings more
-    rows to a partition than there are tasks.
+    counted and sorted by frequency. Shingles that occur twice in one slice
+    of texts are settled there; of each, one row goes on, so no shingle
+    brings more rows to a partition than there are slices.
     """
     def begun(batches):
-        for batch in text_slices(batches, max_bytes=8 << 20):
+        for batch in text_slices(batches):
             shingles, first = shingle_sets(batch.column("text"))
             n = np.diff(first)
             ids = batch.column("doc_id").to_numpy()
