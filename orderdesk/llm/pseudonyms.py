@@ -19,16 +19,33 @@ ROUNDS = 8
 _OCTET = "(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63})+"
 PASSWORD = r"(?<=(?:password|passwd|secret)[=:])[^\s\"',;]{4,128}"
+_END = "(?![0-9A-Za-z])"
+_ADDRESS = rf"(?:{_OCTET}\.){{3}}{_OCTET}(?!\.?[0-9])"
+_DATE = r"(?:1[89]|2[01])[0-9]{2}-[01][0-9]-[0-3][0-9](?![0-9-])"
+
+#: Country calling codes; no code begins with another.
+_CALLING_CODE = "1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{1,3}"
+#: Digits after the calling code, where a country's numbers have one length.
+_PHONE_DIGITS = {8: "4[57]|65|85[23]", 9: "27|3[134]|4[18]|61|351|380|420|971", 10: "1|7|44|52|57|9[01]", 11: "86"}
+#: Other numbers have up to 15 digits and end before an address or a date.
+_PHONE = "|".join([*(rf"\+(?:{codes})(?: ?\(0\))?(?:[ .-]?\(?[0-9]\)?){{{n}}}{_END}" for n, codes in _PHONE_DIGITS.items()),
+                   rf"\+[1-9](?:(?:[ .-](?!{_ADDRESS}|{_DATE}))?\(?[0-9]\)?){{4,14}}{_END}",
+                   rf"\([2-9][0-9]{{2}}\) ?[0-9]{{3}}[ .-][0-9]{{4}}{_END}",
+                   rf"[2-9][0-9]{{2}}[.-][0-9]{{3}}[.-][0-9]{{4}}{_END}"])
 #: Numbers, dates and keys, in the order tried.
 NUMBERS = {
-    "address": rf"(?:{_OCTET}\.){{3}}{_OCTET}(?!\.?[0-9])",
-    "date": r"(?:1[89]|2[01])[0-9]{2}-[01][0-9]-[0-3][0-9](?![0-9-])",
-    "card": r"[0-9](?:[ -]?[0-9]){12,18}(?![0-9A-Za-z])",
-    "phone": r"(?:\+[1-9][0-9]{0,2}(?:[ .-]?\(?[0-9]{2,4}\)?){2,5}"
-             r"|\([2-9][0-9]{2}\) ?[0-9]{3}[ .-][0-9]{4}|[2-9][0-9]{2}[.-][0-9]{3}[.-][0-9]{4})(?![0-9A-Za-z])",
-    "access_key": r"AKIA[0-9A-Z]{12,20}(?![0-9A-Za-z])",
-    "hex_secret": r"[0-9a-f]{32,128}(?![0-9A-Za-z])",
+    "address": _ADDRESS,
+    "date": _DATE,
+    "phone": _PHONE,
+    "access_key": rf"AKIA[0-9A-Z]{{12,20}}{_END}",
+    "hex_secret": rf"[0-9a-f]{{32,128}}{_END}",
 }
+#: Groups of digits with 13 or more in all, up to a value of another kind; cards are looked for among them.
+_GROUP = f"[0-9]++{_END}"
+NUMBERS["cards"] = rf"(?=(?:[ -]?[0-9]){{13}}){_GROUP}(?:[ -](?!{'|'.join(NUMBERS.values())}){_GROUP})*+"
+#: How cards are mostly written: undivided, in fours, or as 4-6-5 and 4-6-4.
+_USUAL_CARD = ("^[ -]?(?:[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}(?:[ -][0-9]{3})?"
+               "|[0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5})$")
 #: Only tried where a number or word begins, and only at characters that can begin one of them.
 _NUMBER = f"(?<![0-9A-Za-z])(?=[0-9+(Aa-f])(?:{'|'.join(NUMBERS.values())})"
 
@@ -115,6 +132,10 @@ def _classes(value: Column, lower: str = "a") -> Column:
     return F.regexp_replace(letters, "[0-9]", "d")
 
 
+def _digits(value: Column) -> Column:
+    return F.regexp_replace(value, "[^0-9]", "")
+
+
 def _valid_card(digits: Column) -> Column:
     return F.call_function("luhn_check", digits)
 
@@ -125,6 +146,55 @@ def email_pseudonym(value: Column, key: str) -> Column:
     return F.concat(permuted_symbols(local, _classes(local), f"{key}|email"), F.lit("@"), F.substring_index(value, "@", -1))
 
 
+def card_pseudonym(value: Column, key: str) -> Column:
+    """Another card number that passes the Luhn check, with the separators of ``value``."""
+    digits = _digits(value)
+    body = F.substr(digits, F.lit(1), F.length(digits) - 1)
+    new_body = permuted_symbols(body, F.regexp_replace(body, "[0-9]", "d"), f"{key}|card")
+    return _refilled(value, _with(new_body, lambda new: F.filter(F.transform(
+        F.sequence(F.lit(0), F.lit(9)), lambda d: F.concat(new, d.cast("string"))), _valid_card)[0]))
+
+
+def with_new_cards(run: Column, key: str) -> Column:
+    """A run of digit groups with a pseudonym for every card number in it.
+
+    A card is a stretch of whole groups with 13 to 19 digits that passes the
+    Luhn check. Stretches in a usual layout come first, then the longest of
+    the others; the search goes on after each card. A stretch of plain
+    numbers that passes by chance is replaced too.
+    """
+    def stretch(groups: Column, at: Column, n: Column) -> Column:
+        return F.array_join(F.slice(groups, at + 1, n), "")
+
+    def letter(groups: Column, at: Column) -> Column:
+        """How many groups the card that begins here has: A, B, ... in a usual layout, a, b, ... in others."""
+        def valid(n: Column) -> Column:
+            return _with(_digits(stretch(groups, at, n)), lambda d: F.length(d).between(13, 19) & _valid_card(d))
+
+        cards = F.filter(F.sequence(F.lit(1), F.least(F.lit(19), F.size(groups) - at)), valid)
+        return _with(cards, lambda sizes: _with(
+            F.filter(sizes, lambda n: stretch(groups, at, n).rlike(_USUAL_CARD)),
+            lambda usual: F.when(F.size(usual) > 0, F.char(usual[0] + 64))
+            .when(F.size(sizes) > 0, F.char(F.array_max(sizes) + 96)).otherwise(".")))
+
+    def chosen(letters: Column) -> Column:
+        """One mark per group: the letter where a card begins, - where it goes on, and . outside cards."""
+        cards = "|".join([f"{chr(64 + n)}.{{{n - 1}}}|{chr(96 + n)}[^A-Z]{{{n - 1}}}" for n in range(1, 20)])
+        taken = F.regexp_extract_all(letters, F.lit(f"{cards}|."), F.lit(0))
+        return F.flatten(F.transform(taken, lambda t: F.when(F.length(t) == 1, F.array(F.when(
+            t.rlike("[Aa]"), t).otherwise("."))).otherwise(
+                F.concat(F.array(F.substr(t, F.lit(1), F.lit(1))), F.array_repeat(F.lit("-"), F.length(t) - 1)))))
+
+    def renewed(groups: Column, marks: Column) -> Column:
+        return F.array_join(F.transform(groups, lambda group, at: F.when(marks[at] == ".", group)
+                                        .when(marks[at] == "-", "")
+                                        .otherwise(card_pseudonym(stretch(groups, at, F.ascii(F.upper(marks[at])) - 64), key))), "")
+
+    return _with(F.regexp_extract_all(run, F.lit("[ -]?[0-9]+"), F.lit(0)), lambda groups: _with(
+        chosen(F.array_join(F.transform(groups, lambda _, at: letter(groups, at)), "")),
+        lambda marks: renewed(groups, marks)))
+
+
 def number_pseudonym(value: Column, key: str) -> Column:
     """Another value of the same format; a value that is not valid in its format stays.
 
@@ -132,12 +202,8 @@ def number_pseudonym(value: Column, key: str) -> Column:
     separators of a number do not change its pseudonym. Phone numbers keep
     their country code, access keys their prefix.
     """
-    digits = F.regexp_replace(value, "[^0-9]", "")
-    body = F.substr(digits, F.lit(1), F.length(digits) - 1)
-    new_body = permuted_symbols(body, F.regexp_replace(body, "[0-9]", "d"), f"{key}|card")
-    card = _with(new_body, lambda new: F.filter(F.transform(
-        F.sequence(F.lit(0), F.lit(9)), lambda d: F.concat(new, d.cast("string"))), _valid_card)[0])
-    country = F.length(F.regexp_extract(value, r"^\+([0-9]+)", 1))
+    digits = _digits(value)
+    country = F.length(F.regexp_extract(value, rf"^\+({_CALLING_CODE})", 1))
     national = F.substr(digits, country + 1)
     octets = F.split(value, r"\.")
     address = permuted_number(sum((octets[i].cast("long") * 256 ** (3 - i) for i in range(1, 4)),
@@ -154,12 +220,12 @@ def number_pseudonym(value: Column, key: str) -> Column:
                 F.pmod(F.shiftright(new, 8 * i), F.lit(256)).cast("string") for i in (3, 2, 1, 0)))))
             .when(whole("date"), F.coalesce(F.date_format(F.date_add(first_day, permuted_number(
                 F.datediff(day, first_day), 189, 773, f"{key}|date").cast("int")), "yyyy-MM-dd"), value))
-            .when(whole("card"), F.when(_valid_card(digits), _refilled(value, card)).otherwise(value))
             .when(whole("phone"), _refilled(value, permuted_symbols(
                 national, F.regexp_replace(national, "[0-9]", "d"), f"{key}|phone"), country))
             .when(whole("access_key"), F.concat(F.lit("AKIA"), permuted_symbols(
                 after_prefix, _classes(after_prefix), f"{key}|access key")))
-            .otherwise(permuted_symbols(value, _classes(value, "h"), f"{key}|hex")))
+            .when(whole("hex_secret"), permuted_symbols(value, _classes(value, "h"), f"{key}|hex"))
+            .otherwise(with_new_cards(value, key)))
 
 
 def _replaced(text: Column, pattern: str, new: Callable[[Column], Column]) -> Column:

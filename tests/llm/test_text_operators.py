@@ -169,6 +169,30 @@ def test_pseudonyms_keep_formats_and_links(spark):
     assert (got[2], got[3], got[4]) == (None, "", rows[4][1])
 
 
+def pseudonyms_of(spark, texts):
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return [r.text for r in pseudonyms.pseudonymise(rows, "key").orderBy("doc_id").collect()]
+
+
+def test_neighbouring_numbers_do_not_change_a_pseudonym(spark):
+    """Cards, phones and addresses are made up."""
+    values = ["4111 1111 1111 1111", "4111111111111111", "3782 822463 10005", "41 11 1111 1111 1111",
+              "+1 (826) 555-4081", "+12125550100", "+44 7911 123456", "+33 1 23 45 67 89", "212-555-0100",
+              "190.137.223.20", "2024-02-29"]
+    around = ["{} 123", "12 {}", "{} 12/25", "7 {} 12th", "{} 190.137.223.21", "{} 2023-01-31", "{} 5500 0000 0000 0004"]
+    alone = pseudonyms_of(spark, values + ["190.137.223.21", "2023-01-31", "5500 0000 0000 0004"])
+    assert all(a != b for a, b in zip(values, alone))
+    new = dict(zip(around[-3:], alone[-3:]))
+    texts = [a.format(v) for a in around for v in values]
+    expected = [(a[:3] + new[a] if a in new else a).format(v) for a in around for v in alone[:len(values)]]
+    assert pseudonyms_of(spark, texts) == expected
+
+
+def test_long_runs_of_numbers_are_searched(spark):
+    numbers = "1 " * 20_000
+    assert pseudonyms_of(spark, [numbers + "4111111111111111"])[0].endswith(pseudonyms_of(spark, ["4111111111111111"])[0])
+
+
 def test_numbers_are_permuted_one_to_one(spark):
     new = spark.range(189 * 773).select(pseudonyms.permuted_number(F.col("id"), 189, 773, "key").alias("n"))
     assert tuple(new.agg(F.count_distinct("n"), F.min("n"), F.max("n")).first()) == (146097, 0, 146096)
