@@ -21,7 +21,19 @@ EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}@[A-Za-z0-9-]{1,63}(?:\.[A-
 PASSWORD = r"(?<=(?:password|passwd|secret)[=:])[^\s\"',;]{4,128}"
 _END = "(?![0-9A-Za-z])"
 _ADDRESS = rf"(?:{_OCTET}\.){{3}}{_OCTET}(?!\.?[0-9])"
-_DATE = r"(?:1[89]|2[01])[0-9]{2}-[01][0-9]-[0-3][0-9](?![0-9-])"
+_YEAR = "(?:1[89]|2[01])[0-9]{2}"
+#: Year, month and day, or day and month in either order and the year.
+_DATE = "|".join(f"(?:{_YEAR}{by}[01]?[0-9]{by}[0-3]?[0-9]|[0-3]?[0-9]{by}[0-3]?[0-9]{by}{_YEAR})(?![0-9]|{after})"
+                 for by, after in (("-", "-"), ("/", "/[0-9]"), (r"\.", r"\.[0-9]")))
+#: United States social security numbers, as far as they can be given out.
+_SOCIAL = f"(?!000|666|9)[0-9]{{3}}(?:-(?!00)[0-9]{{2}}-| (?!00)[0-9]{{2}} )(?!0000)[0-9]{{4}}{_END}"
+#: Countries by the length of their IBANs.
+_IBAN_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK|FI|FK|FO|GL|NL|SD", 19: "MK|SI", 20: "AT|BA|EE|KZ|LT|LU|MN|XK", 21: "CH|HR|LI|LV",
+    22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA", 23: "AE|GI|IL|IQ|OM|SO|TL", 24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    25: "LY|PT|ST", 26: "IS|TR", 27: "BI|DJ|FR|GR|IT|MC|MR|SM", 28: "AL|AZ|BY|CY|DO|GT|HN|HU|LB|NI|PL|SV",
+    29: "BR|EG|PS|QA|UA", 30: "JO|KW|MU|YE", 31: "MT|SC", 32: "LC", 33: "RU"}
+_IBAN = "|".join(f"(?:{countries})[0-9]{{2}}(?: ?[0-9A-Z]){{{n - 4}}}{_END}" for n, countries in _IBAN_COUNTRIES.items())
 
 #: Country calling codes; no code begins with another.
 _CALLING_CODE = "1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{1,3}"
@@ -36,7 +48,9 @@ _PHONE = "|".join([*(rf"\+(?:{codes})(?: ?\(0\))?(?:[ .-]?\(?[0-9]\)?){{{n}}}{_E
 NUMBERS = {
     "address": _ADDRESS,
     "date": _DATE,
+    "social": _SOCIAL,
     "phone": _PHONE,
+    "iban": _IBAN,
     "access_key": rf"AKIA[0-9A-Z]{{12,20}}{_END}",
     "hex_secret": rf"[0-9a-f]{{32,128}}{_END}",
 }
@@ -47,7 +61,7 @@ NUMBERS["cards"] = rf"(?=(?:[ -]?[0-9]){{13}}){_GROUP}(?:[ -](?!{'|'.join(NUMBER
 _USUAL_CARD = ("^[ -]?(?:[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}(?:[ -][0-9]{3})?"
                "|[0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5})$")
 #: Only tried where a number or word begins, and only at characters that can begin one of them.
-_NUMBER = f"(?<![0-9A-Za-z])(?=[0-9+(Aa-f])(?:{'|'.join(NUMBERS.values())})"
+_NUMBER = f"(?<![0-9A-Za-z])(?=[0-9+(A-Za-f])(?:{'|'.join(NUMBERS.values())})"
 
 #: Symbol classes: first character and size of the alphabet that a character is moved in.
 _ALPHABETS = {"d": ("0", 10), "a": ("a", 26), "A": ("A", 26), "h": ("a", 6)}
@@ -116,12 +130,12 @@ def permuted_number(value: Column, high: int, low: int, key: str) -> Column:
     return _with(end, lambda both: both["own"] * low + both["other"])
 
 
-def _refilled(shape: Column, symbols: Column, skip: int | Column = 0) -> Column:
-    """Put ``symbols`` in the place of the digits of ``shape``, after the first ``skip`` of them."""
+def _refilled(shape: Column, symbols: Column, skip: int | Column = 0, places: str = "0-9") -> Column:
+    """Put ``symbols`` in the place of the digits (or other ``places``) of ``shape``, after the first ``skip`` of them."""
     def at(i: Column, new: Column) -> Column:
         character = F.substr(shape, i, F.lit(1))
-        number = F.length(F.regexp_replace(F.substr(shape, F.lit(1), i), F.lit("[^0-9]"), F.lit(""))) - skip
-        return F.when(character.rlike("[0-9]") & (number > 0), F.substr(new, number, F.lit(1))).otherwise(character)
+        number = F.length(F.regexp_replace(F.substr(shape, F.lit(1), i), F.lit(f"[^{places}]"), F.lit(""))) - skip
+        return F.when(character.rlike(f"[{places}]") & (number > 0), F.substr(new, number, F.lit(1))).otherwise(character)
     return _with(symbols, lambda new: F.array_join(
         F.transform(F.sequence(F.lit(1), F.length(shape)), lambda i: at(i, new)), ""))
 
@@ -195,12 +209,77 @@ def with_new_cards(run: Column, key: str) -> Column:
         lambda marks: renewed(groups, marks)))
 
 
+def date_pseudonym(value: Column, key: str) -> Column:
+    """Another date in the same order of day, month and year; a date that does not exist stays.
+
+    Years have four digits. Where day and month can be read either way, the
+    day comes first.
+    """
+    def read(parts: Column, year: int, month: int, day: int) -> Column:
+        return F.try_to_date(F.concat_ws("-", parts[year], F.lpad(parts[month], 2, "0"), F.lpad(parts[day], 2, "0")), "yyyy-MM-dd")
+
+    # The Gregorian calendar repeats after 400 years: 146,097 = 189 * 773 days, here from 1800 on.
+    first_day = F.lit("1800-01-01").cast("date")
+
+    def written(parts: Column) -> Column:
+        year_first = F.length(parts[0]) == 4
+        # A part of one digit shows that parts are written without a leading zero.
+        short = F.exists(parts, lambda part: F.length(part) == 1)
+        by = F.substr(F.regexp_replace(value, "[0-9]", ""), F.lit(1), F.lit(1))
+
+        def shown(day: Column, *fields: str) -> Column:
+            return F.concat_ws("", *(c for i, field in enumerate(fields) for c in ([by] if i else []) + [
+                F.when(short, F.regexp_replace(F.date_format(day, field), "^0", "")).otherwise(F.date_format(day, field))]))
+
+        def moved(day: Column, *fields: str) -> Column:
+            new = F.date_add(first_day, permuted_number(F.datediff(day, first_day), 189, 773, f"{key}|date").cast("int"))
+            return F.when(day.isNotNull(), _with(new, lambda d: shown(d, *fields)))
+
+        return F.when(year_first, moved(read(parts, 0, 1, 2), "yyyy", "MM", "dd")).otherwise(F.coalesce(
+            moved(read(parts, 2, 1, 0), "dd", "MM", "yyyy"), moved(read(parts, 2, 0, 1), "MM", "dd", "yyyy")))
+
+    return F.coalesce(_with(F.split(value, "[-/.]"), written), value)
+
+
+def social_pseudonym(value: Column, key: str) -> Column:
+    """Another social security number that can be given out: areas 001 to 899 without 666, no part all zeros."""
+    digits = _digits(value).cast("long")
+    area, rest = F.floor(digits / 1_000_000), F.pmod(digits, F.lit(1_000_000))
+    number = ((area - F.when(area > 666, 2).otherwise(1)) * 99 + F.floor(rest / 10_000) - 1) * 9999 + F.pmod(rest, F.lit(10_000)) - 1
+
+    def written(new: Column) -> Column:
+        area = F.floor(new / (99 * 9999)) + 1
+        parts = ((area + F.when(area >= 666, 1).otherwise(0), 3), (F.pmod(F.floor(new / 9999), F.lit(99)) + 1, 2),
+                 (F.pmod(new, F.lit(9999)) + 1, 4))
+        return F.concat(*(F.lpad(part.cast("string"), n, "0") for part, n in parts))
+
+    return _refilled(value, _with(permuted_number(number, 898, 99 * 9999, f"{key}|social"), written))
+
+
+def iban_pseudonym(value: Column, key: str) -> Column:
+    """Another IBAN of the same country with right check digits; cards are looked for in one whose own are wrong."""
+    def remainder(text: Column) -> Column:
+        return F.aggregate(F.sequence(F.lit(1), F.length(text)), F.lit(0), lambda sum_, i: _with(
+            F.ascii(F.substr(text, i, F.lit(1))), lambda code: F.when(code < 65, F.pmod(sum_ * 10 + code - 48, F.lit(97)))
+            .otherwise(F.pmod(sum_ * 100 + code - 55, F.lit(97)))))
+
+    plain = F.regexp_replace(value, " ", "")
+    country, account = F.substr(plain, F.lit(1), F.lit(2)), F.substr(plain, F.lit(5))
+    new = _with(permuted_symbols(account, _classes(account), f"{key}|iban"), lambda a: F.concat(
+        country, F.lpad((98 - remainder(F.concat(a, country, F.lit("00")))).cast("string"), 2, "0"), a))
+    after_check = F.substr(value, F.lit(5))
+    return (F.when(remainder(F.concat(account, F.substr(plain, F.lit(1), F.lit(4)))) == 1,
+                   _refilled(value, new, places="0-9A-Z"))
+            .when(after_check.rlike("^[0-9 ]+$"), F.concat(F.substr(value, F.lit(1), F.lit(4)), with_new_cards(after_check, key)))
+            .otherwise(value))
+
+
 def number_pseudonym(value: Column, key: str) -> Column:
     """Another value of the same format; a value that is not valid in its format stays.
 
-    Card numbers must pass the Luhn check and dates must exist; the
-    separators of a number do not change its pseudonym. Phone numbers keep
-    their country code, access keys their prefix.
+    Card numbers must pass the Luhn check, IBANs have the right check digits
+    and dates exist; the separators of a number do not change its pseudonym.
+    Phone numbers keep their country code, access keys their prefix.
     """
     digits = _digits(value)
     country = F.length(F.regexp_extract(value, rf"^\+({_CALLING_CODE})", 1))
@@ -208,9 +287,6 @@ def number_pseudonym(value: Column, key: str) -> Column:
     octets = F.split(value, r"\.")
     address = permuted_number(sum((octets[i].cast("long") * 256 ** (3 - i) for i in range(1, 4)),
                                   octets[0].cast("long") * 256 ** 3), 1 << 16, 1 << 16, f"{key}|address")
-    # The Gregorian calendar repeats after 400 years: 146,097 = 189 * 773 days, here from 1800 on.
-    first_day = F.lit("1800-01-01").cast("date")
-    day = F.try_to_date(value, "yyyy-MM-dd")
     after_prefix = F.substr(value, F.lit(5))
 
     def whole(name: str) -> Column:
@@ -218,10 +294,11 @@ def number_pseudonym(value: Column, key: str) -> Column:
 
     return (F.when(whole("address"), _with(address, lambda new: F.concat_ws(".", *(
                 F.pmod(F.shiftright(new, 8 * i), F.lit(256)).cast("string") for i in (3, 2, 1, 0)))))
-            .when(whole("date"), F.coalesce(F.date_format(F.date_add(first_day, permuted_number(
-                F.datediff(day, first_day), 189, 773, f"{key}|date").cast("int")), "yyyy-MM-dd"), value))
+            .when(whole("date"), date_pseudonym(value, key))
+            .when(whole("social"), social_pseudonym(value, key))
             .when(whole("phone"), _refilled(value, permuted_symbols(
                 national, F.regexp_replace(national, "[0-9]", "d"), f"{key}|phone"), country))
+            .when(whole("iban"), iban_pseudonym(value, key))
             .when(whole("access_key"), F.concat(F.lit("AKIA"), permuted_symbols(
                 after_prefix, _classes(after_prefix), f"{key}|access key")))
             .when(whole("hex_secret"), permuted_symbols(value, _classes(value, "h"), f"{key}|hex"))

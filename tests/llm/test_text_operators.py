@@ -188,6 +188,25 @@ def test_neighbouring_numbers_do_not_change_a_pseudonym(spark):
     assert pseudonyms_of(spark, texts) == expected
 
 
+def test_dates_ibans_and_social_security_numbers_keep_their_formats(spark):
+    """All numbers are made up or published examples."""
+    dates = ["1980-12-31", "31/12/1980", "31.12.1980", "12/31/1980", "31-12-1980", "1980/12/31"]
+    new = pseudonyms_of(spark, dates)
+    year, month, day = new[0].split("-")
+    assert new[0] != dates[0] and new[1:] == [f"{day}/{month}/{year}", f"{day}.{month}.{year}", f"{month}/{day}/{year}",
+                                              f"{day}-{month}-{year}", f"{year}/{month}/{day}"]
+    ibans = ["DE89 3704 0044 0532 0130 00", "GB29NWBK60161331926819", "NO93 8601 1117 947"]
+    for old, new in zip(ibans, pseudonyms_of(spark, [f"{i} 123" for i in ibans]), strict=True):
+        plain = new.removesuffix(" 123").replace(" ", "")
+        assert new[:2] == old[:2] and plain[4:] != old.replace(" ", "")[4:] and len(new) == len(old) + 4
+        assert int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1
+    new = pseudonyms_of(spark, ["078-05-1120", "078 05 1120 12", "899-99-9999", "001-01-0001"])
+    assert all(re.fullmatch(r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}", n) for n in [new[0], *new[2:]])
+    assert new[0] != "078-05-1120" and new[1] == new[0].replace("-", " ") + " 12"
+    same = ["31/02/1980", "DE88 3704 0044 0532 0130 00", "666-05-1120", "000-05-1120"]
+    assert pseudonyms_of(spark, same) == same
+
+
 def test_long_runs_of_numbers_are_searched(spark):
     numbers = "1 " * 20_000
     assert pseudonyms_of(spark, [numbers + "4111111111111111"])[0].endswith(pseudonyms_of(spark, ["4111111111111111"])[0])
