@@ -2,9 +2,11 @@
 
 All notices form one generalised suffix automaton. Reading a text through it
 gives, at every word, the longest run of words ending there that occurs in
-some notice. Long runs of one notice that follow each other in the same
-order are chained; a chain that covers most of the notice is a find. Short
-phrases are found whole by the same pass.
+some notice, and the suffix links the longest for each other notice. Long
+runs of one notice that follow each other in the same order are chained; a
+chain that covers most of the notice is a find if the words that tell
+licences apart are the notice's own. Short phrases are found whole by the
+same pass.
 """
 
 from __future__ import annotations
@@ -23,27 +25,60 @@ from orderdesk.llm.words import ALPHANUMERIC, LOWER, column_bytes, find_words
 #: Phrases that count wherever their words stand together.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
+_GNU = ("This {} is free software: you can redistribute it and/or modify it under the terms of the GNU {} as published by "
+        "the Free Software Foundation, either version {} of the License, or (at your option) any later version")
+
+
+def _gnu(name: str, version: str, *works: str) -> list[str]:
+    return [f"This work is licensed under the GNU {name}, version {version}", *(_GNU.format(w, name, version) for w in works)]
+
+
+def _creative_commons(short: str, long: str) -> list[str]:
+    return [f"Licensed under CC {short}", f"This work is licensed under a Creative Commons {long}"]
+
+
 #: Wording of common licence notices.
 NOTICES = {
+    "agpl-3.0": _gnu("Affero General Public License", "3", "program"),
     "apache-2.0": ["Licensed under the Apache License, Version 2.0",
                    "you may not use this file except in compliance with the License. You may obtain a copy of the "
                    "License at http://www.apache.org/licenses/LICENSE-2.0"],
     "bsd": ["Redistribution and use in source and binary forms, with or without modification, are permitted "
             "provided that the following conditions are met",
             "Released under the BSD License"],
-    "cc-by-nc": ["Licensed under CC BY-NC 4.0",
-                 "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"],
-    "cc-by-sa": ["This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"],
-    "gpl-3.0": ["This work is licensed under the GNU General Public License, version 3",
-                "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
-                "General Public License as published by the Free Software Foundation, either version 3 of the "
-                "License, or (at your option) any later version"],
+    "bsl-1.0": ["Distributed under the Boost Software License, Version 1.0"],
+    "cc-by": _creative_commons("BY", "Attribution"),
+    "cc-by-nc": _creative_commons("BY-NC", "Attribution-NonCommercial"),
+    "cc-by-nc-nd": _creative_commons("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
+    "cc-by-nc-sa": _creative_commons("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+    "cc-by-nd": _creative_commons("BY-ND", "Attribution-NoDerivatives"),
+    "cc-by-sa": _creative_commons("BY-SA", "Attribution-ShareAlike"),
+    "cc0": ["has waived all copyright and related or neighboring rights to this work"],
+    "epl-1.0": ["made available under the terms of the Eclipse Public License v1.0"],
+    "epl-2.0": ["made available under the terms of the Eclipse Public License 2.0"],
+    "gpl-2.0": _gnu("General Public License", "2", "program"),
+    "gpl-3.0": _gnu("General Public License", "3", "program"),
+    "isc": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+            "hereby granted, provided that the above copyright notice and this permission notice appear in all copies"],
+    "lgpl-2.0": _gnu("Library General Public License", "2", "library"),
+    "lgpl-2.1": _gnu("Lesser General Public License", "2.1", "library"),
+    "lgpl-3.0": _gnu("Lesser General Public License", "3", "library"),
     "mit": ["Released under the MIT License",
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
             "associated documentation files, to deal in the Software without restriction"],
+    "mpl-1.1": ["The contents of this file are subject to the Mozilla Public License Version 1.1"],
     "mpl-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"],
+    "unlicense": ["This is free and unencumbered software released into the public domain"],
+    "zlib": ["This software is provided 'as-is', without any express or implied warranty. In no event will the authors be "
+             "held liable for any damages arising from the use of this software"],
 }
 
+#: Words that tell licences apart, by what they say; "library" is one of them only after "GNU".
+TERMS = {"nc": "nc", "noncommercial": "nc", "sa": "sa", "sharealike": "sa", "nd": "nd", "noderivatives": "nd", "noderivs": "nd",
+         "lesser": "lesser", "affero": "affero", "library": "library"}
+#: Numbers of versions, which count for labels that name one; 2 and 2.0 are the same.
+VERSIONS = {"v1": "1", "v2": "2", "v3": "3"} | {n: n for n in "123456789"}
+
 #: Fewest words of a run that joins a chain, most text words between two runs, and the notice's share to cover.
 SHORTEST_RUN, WIDEST_GAP, COVERAGE = 3, 8, 0.8
 
@@ -77,7 +112,7 @@ class LicenceAutomaton:
     def __post_init__(self) -> None:
         texts = [(label, words_of(t), False) for label, many in self.notices.items() for t in many]
         texts += [(label, words_of(t), True) for t, label in self.phrases.items()]
-        self.vocabulary = sorted({w for _, words, _ in texts for w in words})
+        self.vocabulary = sorted({w for _, words, _ in texts for w in words} | {"gnu", *TERMS, *VERSIONS})
         number = {w: i for i, w in enumerate(self.vocabulary)}
         self.labels = [(label, len(words), phrase) for label, words, phrase in texts]
         #: For each state, a place in each notice where its run ends.
@@ -92,6 +127,14 @@ class LicenceAutomaton:
             for notice, at in ends[state].items():
                 ends[self.suffix[state]].setdefault(notice, at)
         self.ends = ends
+        self.own_terms = [self.terms([number[w] for w in words], 0, len(words) - 1, label) for label, words, _ in texts]
+        #: For each state, the notices that hold only a shorter end of its run: a place there and the length.
+        self.shorter: list[dict[int, tuple[int, int]]] = [{} for _ in ends]
+        for state in sorted(range(1, len(self.longest)), key=lambda s: self.longest[s]):
+            link = self.suffix[state]
+            if self.longest[link] >= SHORTEST_RUN:
+                held = self.shorter[link] | {n: (end, self.longest[link]) for n, end in ends[link].items()}
+                self.shorter[state] = {n: run for n, run in held.items() if n not in ends[state]}
         #: Phrases that end wherever a state is reached by a run of at least their length.
         self.whole: list[list[tuple[int, str]]] = [[] for _ in ends]
         for _, words, phrase in texts:
@@ -132,6 +175,26 @@ class LicenceAutomaton:
             self.suffix[new] = self._split(parent, word)
         return new
 
+    def terms(self, numbers: list[int], first: int, last: int, label: str) -> list[str]:
+        """What the words ``first`` to ``last``, and terms that directly follow them, say about the licence."""
+        found, versioned = [], any(c in "123456789" for c in label)
+        for at in range(first, len(numbers)):
+            word = self.vocabulary[numbers[at]] if numbers[at] >= 0 else ""
+            term = TERMS.get(word)
+            if word == "library" and (at == 0 or numbers[at - 1] < 0 or self.vocabulary[numbers[at - 1]] != "gnu"):
+                term = None
+            version = VERSIONS.get(word) if versioned else None
+            if at > last and not term and not (version and self.vocabulary[numbers[at - 1]] in VERSIONS):
+                break
+            found += [t for t in (term, version) if t]
+        return found
+
+    def _held(self, state: int, length: int) -> dict[int, tuple[int, int]]:
+        """For each notice, where the longest run that it shares with the text read so far ends, and its length."""
+        if length < SHORTEST_RUN:
+            return {}
+        return self.shorter[state] | {n: (end, length) for n, end in self.ends[state].items()}
+
     def scan(self, numbers: list[int], start: int = 0) -> tuple[list[Find], list[tuple[int, int, int, int]]]:
         """Phrases and long runs in consecutive known words, the first of which is word ``start`` of the text.
 
@@ -139,27 +202,33 @@ class LicenceAutomaton:
         """
         following, suffix, longest, whole = self.following, self.suffix, self.longest, self.whole
         phrases, runs, state, length = [], [], 0, 0
+        held: dict[int, tuple[int, int]] = {}
         for at, word in enumerate(numbers, start):
             grown = following[state].get(word)
-            if grown is None and length >= SHORTEST_RUN:
-                runs += [(n, at - length, end - length + 1, length) for n, end in self.ends[state].items()]
             while grown is None and state:
                 state = suffix[state]
                 length = longest[state]
                 grown = following[state].get(word)
-            if grown is None:
-                continue
-            state, length = grown, length + 1
+            if grown is not None:
+                state, length = grown, length + 1
+            if held or length >= SHORTEST_RUN:
+                now = self._held(state, length)
+                runs += [(n, at - size, end - size + 1, size) for n, (end, size) in held.items()
+                         if n not in now or now[n][1] != size + 1]
+                held = now
             for size, label in whole[state]:
-                if length >= size:
+                if length >= size and grown is not None:
                     phrases.append(Find(label, at - size + 1, at, 1.0, True))
-        if length >= SHORTEST_RUN:
-            after = start + len(numbers)
-            runs += [(n, after - length, end - length + 1, length) for n, end in self.ends[state].items()]
+        after = start + len(numbers)
+        runs += [(n, after - size, end - size + 1, size) for n, (end, size) in held.items()]
         return phrases, runs
 
-    def chains(self, runs: list[tuple[int, int, int, int]]) -> list[Find]:
-        """Join runs of one notice that follow each other in text and notice, and keep chains that cover it."""
+    def chains(self, runs: list[tuple[int, int, int, int]], numbers: list[int]) -> list[Find]:
+        """Join runs of one notice that follow each other in text and notice, and keep chains that cover it.
+
+        ``numbers`` are all words of the text. A run that goes back in the
+        notice starts a chain of its own beside the open ones.
+        """
         by_notice = defaultdict(list)
         for notice, at, begin, length in runs:
             by_notice[notice].append((at, begin, length))
@@ -168,15 +237,23 @@ class LicenceAutomaton:
             label, size, phrase = self.labels[notice]
             if phrase:
                 continue
-            first = last = reached = covered = None
-            for at, begin, length in sorted(pieces) + [(1 << 62, 0, 0)]:
-                if first is not None and begin + length > reached and at - last <= WIDEST_GAP:
-                    covered += min(length, begin + length - reached)
-                    last, reached = at + length - 1, begin + length
-                    continue
-                if first is not None and covered >= COVERAGE * size:
+            chains, open_chains = [], []
+            for at, begin, length in sorted(pieces):
+                open_chains = [c for c in open_chains if at - c[1] <= WIDEST_GAP]
+                fitting = [c for c in open_chains if begin + length > c[2]]
+                if fitting:
+                    chain = max(fitting, key=lambda c: c[3])
+                    chain[3] += min(length, begin + length - chain[2])
+                    chain[1:3] = at + length - 1, begin + length
+                else:
+                    chains.append([at, at + length - 1, begin + length, length])
+                    open_chains.append(chains[-1])
+            reached = -1
+            for first, last, _, covered in chains:
+                if covered >= COVERAGE * size and first > reached and (
+                        self.terms(numbers, first, last, label) == self.own_terms[notice]):
                     found.append(Find(label, first, last, min(1.0, covered / size), False))
-                first, last, reached, covered = at, at + length - 1, begin + length, length
+                    reached = last
         return found
 
 
@@ -203,7 +280,8 @@ def scan_texts(texts: pa.Array, automaton: LicenceAutomaton) -> tuple[np.ndarray
         if long_runs:
             runs[owner] += long_runs
     for owner, many in runs.items():
-        found[owner] += automaton.chains(many)
+        begin = int(words.first[owner])
+        found[owner] += automaton.chains(many, number[begin:begin + int(words.count[owner])].tolist())
     return words.count, found
 
 

@@ -72,6 +72,49 @@ def test_licence_notice_is_found_with_a_changed_word(spark):
     assert [f.label for f in rows.finds] == ["mit"] and rows.finds[0].first == 2 and rows.finds[0].covered > 0.8
 
 
+def test_every_licence_notice_has_its_own_label_only():
+    """Notices in the wording of the licences, with made-up text around them."""
+    commons = "This work is licensed under a Creative Commons Attribution{} License."
+    gnu = ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} as published "
+           "by the Free Software Foundation; either version {} of the License, or (at your option) any later version.")
+    texts = {
+        commons.format("-NonCommercial-ShareAlike 4.0 International"): "cc-by-nc-sa", commons.format(" 4.0 International"): "cc-by",
+        commons.format("-NoDerivatives 4.0 International"): "cc-by-nd", commons.format("-ShareAlike 3.0 Unported"): "cc-by-sa",
+        commons.format("-NonCommercial 4.0 International"): "cc-by-nc", "Licensed under CC BY-NC-ND 4.0": "cc-by-nc-nd",
+        gnu.format("General Public License", 2): "gpl-2.0", gnu.format("General Public License", "3.0"): "gpl-3.0",
+        gnu.format("Lesser General Public License", 2.1): "lgpl-2.1", gnu.format("Affero General Public License", 3): "agpl-3.0",
+        gnu.format("Library General Public License", 2): "lgpl-2.0",
+        "This work is licensed under the GNU Lesser General Public License, version 2.1": "lgpl-2.1"}
+    texts |= {notice: label for label, notices in licences.NOTICES.items() for notice in notices}
+    around = [f"Some words before. {t} Some words after." for t in texts]
+    _, found = licences.scan_texts(pa.array(around), licences.LicenceAutomaton(licences.NOTICES, licences.PHRASES))
+    got = {t: {f.label for f in finds if not f.phrase} for t, finds in zip(texts, found, strict=True)}
+    assert got == {t: {label} for t, label in texts.items()}
+
+
+def test_licence_runs_equal_brute_force():
+    chance = random.Random(4)
+    notices = {str(i): [" ".join(chance.sample("abcdefghijkl", 9))] for i in range(6)}
+    automaton = licences.LicenceAutomaton(notices, {})
+    for _ in range(300):
+        pieces_ = [notices[str(chance.randrange(6))][0].split() for _ in range(4)]
+        text = [w for p in pieces_ for w in p[chance.randrange(5):chance.randrange(5, 10)]]
+        expected = set()
+        for n, notice in enumerate(notices.values()):
+            words = notice[0].split()
+            for i in range(len(text)):
+                for j in range(len(words)):
+                    if i and j and text[i - 1] == words[j - 1]:
+                        continue
+                    size = 0
+                    while i + size < len(text) and j + size < len(words) and text[i + size] == words[j + size]:
+                        size += 1
+                    if size >= licences.SHORTEST_RUN:
+                        expected.add((n, i, j, size))
+        runs = automaton.scan([automaton.vocabulary.index(w) for w in text])[1]
+        assert len(runs) == len(set(runs)) and set(runs) == expected
+
+
 def test_language_mixture(spark):
     alphabets = {"aa": "abcde ", "bb": "vwxyz "}
     chance = random.Random(1)
