@@ -12,7 +12,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 #: Rows of an index block and queries of a query block; bounds on what one task holds.
 BLOCK_ROWS, BLOCK_QUERIES = 16_384, 128
@@ -104,19 +104,25 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int) -> DataFr
     Every block of queries meets every block of the index; a pair of blocks
     returns at most ``k`` rows for each query.
     """
-    def whole(rows: DataFrame, size: int) -> DataFrame:
+    def whole(rows: DataFrame, size: int) -> tuple[DataFrame, int]:
         good = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
         rows = rows.select("vec_id", "embedding").where(F.col("embedding").isNotNull() & good)
         blocks = rows.count() // size + 1
         return rows.select("vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * SCALE)).alias("vector"),
                            F.size("embedding").alias("length"),
-                           F.pmod(F.xxhash64(F.lit("block"), "vec_id"), F.lit(blocks)).cast("int").alias("block"))
+                           F.pmod(F.xxhash64(F.lit("block"), "vec_id"), F.lit(blocks)).cast("int").alias("block")), blocks
 
     def blocked(rows: DataFrame) -> DataFrame:
         return rows.groupBy("length", "block").agg(F.sort_array(F.collect_list(F.struct("vec_id", "vector"))).alias("rows"))
 
-    index = blocked(whole(vectors, BLOCK_ROWS))
-    asked = blocked(whole(queries, BLOCK_QUERIES)).select("length", F.col("block").alias("queries_block"), F.col("rows").alias("queries"))
+    def numbers(blocks: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+
+    # Each side names the blocks it must meet, so that the join itself spreads the pairs.
+    (rows, row_blocks), (asking, query_blocks) = whole(vectors, BLOCK_ROWS), whole(queries, BLOCK_QUERIES)
+    index = blocked(rows).withColumn("queries_block", numbers(query_blocks))
+    asked = blocked(asking).select("length", F.col("block").alias("queries_block"), F.col("rows").alias("queries"),
+                                   numbers(row_blocks).alias("block"))
 
     def search(batches):
         for batch in batches:
@@ -132,7 +138,7 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int) -> DataFr
                 together = pd.concat(found)
                 yield pa.RecordBatch.from_pandas(together[together["query_id"] != together["vec_id"]], preserve_index=False)
 
-    found = (index.join(asked, "length").repartition("block", "queries_block")
+    found = (index.join(asked.hint("merge"), ["length", "block", "queries_block"])
              .mapInArrow(search, "query_id long, vec_id long, score long"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
