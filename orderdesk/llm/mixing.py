@@ -65,14 +65,19 @@ def permuted(index: np.ndarray, size: np.ndarray, key: np.ndarray) -> np.ndarray
 
 
 def document_sizes(docs: DataFrame) -> DataFrame:
-    """doc_id, source and number of white-space separated words; a repeated document counts once."""
+    """doc_id, source and number of white-space separated words; a repeated document counts once.
+
+    Rows without doc_id stay apart, one for each.
+    """
     def counted(batch: pa.RecordBatch) -> pa.RecordBatch:
         data, offsets = column_bytes(batch.column("text"))
         return pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("source"),
                                            pa.array(find_words(data, offsets, SPACED).count.astype(np.int64))],
                                           ["doc_id", "source", "size"])
-    sizes = map_texts(docs.select("doc_id", "text", "source"), counted, "doc_id long, source string, size long")
-    return sizes.groupBy("doc_id").agg(F.min("source").alias("source"), F.max("size").alias("size"))
+    def sizes(rows: DataFrame) -> DataFrame:
+        return map_texts(rows.select("doc_id", "text", "source"), counted, "doc_id long, source string, size long")
+    return (sizes(docs.where("doc_id is not null")).groupBy("doc_id").agg(F.min("source").alias("source"), F.max("size").alias("size"))
+            .union(sizes(docs.where("doc_id is null"))))
 
 
 def _plan(sizes: DataFrame, weights: tuple[float, ...], block_words: int) -> pd.DataFrame:
@@ -141,13 +146,16 @@ def mix_blocks(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, block_wor
 
 
 def words_taken(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS) -> DataFrame:
-    """doc_id, size, source_size, target and the words that the mix takes of each document, repeats counted."""
+    """doc_id, size, source_size, target and the words that the mix takes of each document, repeats counted.
+
+    Rows without doc_id are taken once, whole, and are in no source's size or target.
+    """
     sizes = stored(document_sizes(docs), "sizes")
-    sources, mix = mix_blocks(sizes, weights)
+    sources, mix = mix_blocks(sizes.where("doc_id is not null"), weights)
     taken = mix.groupBy("doc_id").agg(F.sum("words").alias("taken"))
-    return (sizes.join(sources.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source")))
+    return (sizes.join(sources.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source")), "left")
             .join(taken, "doc_id", "left")
-            .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"), "source"))
+            .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.when(F.col("doc_id").isNull(), F.col("size")), F.lit(0)).alias("taken"), "source"))
 
 
 #: Words of a block when whole texts are mixed.
@@ -160,9 +168,10 @@ def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS) -> Da
     A document comes once for each pass that takes it. Where a pass takes
     only some of its blocks, each unbroken stretch is a row with that part
     of the text, and ``n_chars``, if there is such a column, counts it.
-    Documents that no slot takes are left out.
+    Documents that no slot takes are left out. Rows without doc_id come
+    once, whole, if they have words.
     """
-    sizes = stored(document_sizes(docs), "sizes")
+    sizes = stored(document_sizes(docs.where("doc_id is not null")), "sizes")
     _, mix = mix_blocks(sizes, weights, TEXT_BLOCK_WORDS)
     uses = (mix.groupBy("doc_id", "first_word").agg(F.max("words").alias("words"), F.count("*").alias("times"))
             .groupBy(F.col("doc_id").alias("_doc"))
@@ -187,7 +196,8 @@ def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS) -> Da
             out["n_chars"] = pa.array([len(t) for t in texts], pa.int64()).cast(taken.schema.field("n_chars").type)
         return pa.RecordBatch.from_arrays([out.get(n, taken.column(k)) for k, n in enumerate(names)], names)
 
-    return map_texts(docs.join(uses, docs["doc_id"] == uses["_doc"]).drop("_doc"), cut, docs.schema)
+    nameless = docs.where(F.col("doc_id").isNull() & F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+    return map_texts(docs.join(uses, docs["doc_id"] == uses["_doc"]).drop("_doc"), cut, docs.schema).unionByName(nameless)
 
 
 def _stretches(pieces: list[tuple[int, int]]) -> list[tuple[int, int]]:

@@ -195,8 +195,11 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
     lower-cased (A-Z) words between white space, have a Jaccard similarity
     of 0.75 or more; groups are what links connect. A text with one to four
     words has its whole sequence as its only shingle; one without words is
-    linked to nothing. Rows that repeat a doc_id count once.
+    linked to nothing. Rows that repeat a doc_id count once. A row without
+    doc_id is linked to nothing and comes back with a null component_id.
     """
+    nameless = _summaries(docs.where("doc_id is null")).select("doc_id", "n_shingles", F.lit(None).cast("long").alias("component_id"))
+    docs = docs.where("doc_id is not null")
     summary = stored(_summaries(docs).dropDuplicates(["doc_id"]), "shingle-counts")
     same = (summary.where("n_shingles > 0").groupBy("n_shingles", "set_hash").agg(F.min("doc_id").alias("first")))
     shared = _shared_beginnings(docs)
@@ -225,7 +228,8 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
     links = links.union(_links_beyond_hosts(guests, sets, connected_components(links)))
     groups = connected_components(links).withColumnRenamed("node", "first")
     return (summary.join(same, ["n_shingles", "set_hash"], "left").join(groups, "first", "left")
-            .select("doc_id", "n_shingles", F.coalesce("component", "first", "doc_id").alias("component_id")))
+            .select("doc_id", "n_shingles", F.coalesce("component", "first", "doc_id").alias("component_id"))
+            .union(nameless))
 
 
 def _links_beyond_hosts(guests: DataFrame, sets: DataFrame, groups: DataFrame) -> DataFrame:
@@ -258,6 +262,9 @@ def _links_beyond_hosts(guests: DataFrame, sets: DataFrame, groups: DataFrame) -
 
 
 def one_of_each_group(docs: DataFrame) -> DataFrame:
-    """The document with the smallest doc_id of each group of near copies, with all its columns."""
+    """The document with the smallest doc_id of each group of near copies, with all its columns.
+
+    Rows without doc_id are all kept.
+    """
     kept = near_copy_groups(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    return docs.join(kept, "doc_id", "left_semi").unionByName(docs.where("doc_id is null"))

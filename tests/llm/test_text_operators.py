@@ -157,6 +157,17 @@ def test_near_copy_groups_equal_brute_force(spark, docs, frequent, monkeypatch):
     assert got == brute_groups(texts)
 
 
+def test_rows_without_doc_id_are_kept_apart(spark):
+    rows = [(None, sentence(1), "s"), (None, sentence(1), "s"), (None, None, "s"), (1, sentence(1), "s"), (2, sentence(1), "s")]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    groups = sorted(map(str, (tuple(r) for r in near_copies.near_copy_groups(frame).collect())))
+    n = len({tuple(sentence(1).split()[i:i + 5]) for i in range(56)})
+    assert groups == sorted(map(str, [(None, n, None), (None, n, None), (None, 0, None), (1, n, 1), (2, n, 1)]))
+    assert sorted(str(r.doc_id) for r in near_copies.one_of_each_group(frame).collect()) == ["1", "None", "None", "None"]
+    assert sorted(r.taken for r in mixing.words_taken(frame).where("doc_id is null").collect()) == [0, 60, 60]
+    assert [r.text for r in mixing.mixed_documents(frame).where("doc_id is null").collect()] == [sentence(1)] * 2
+
+
 def test_toxicity_on_held_out_rows(spark):
     text = lambda i: sentence(i, 40) + (" nasty" if i % 4 == 0 else "")
     rows = spark.createDataFrame([(i, text(i)) for i in range(600)], "doc_id long, text string")
