@@ -261,10 +261,22 @@ def _links_beyond_hosts(guests: DataFrame, sets: DataFrame, groups: DataFrame) -
             .applyInPandas(_compare, "a long, b long"))
 
 
+def one_row_for_each_id(docs: DataFrame) -> DataFrame:
+    """Of rows that repeat a doc_id, the one with the smallest text, nulls last; equal texts go by the other columns."""
+    repeated = docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    if repeated.isEmpty():
+        return docs
+    first = F.min(F.struct(F.col("text").isNull().alias("_missing"), F.col("text").alias("_text"), F.struct(*docs.columns).alias("_row")))
+    chosen = docs.join(repeated, "doc_id", "left_semi").groupBy(F.col("doc_id").alias("_id")).agg(first.alias("_first"))
+    return docs.join(repeated, "doc_id", "left_anti").unionByName(chosen.select("_first._row.*"))
+
+
 def one_of_each_group(docs: DataFrame) -> DataFrame:
     """The document with the smallest doc_id of each group of near copies, with all its columns.
 
-    Rows without doc_id are all kept.
+    Rows without doc_id are all kept; of rows that repeat one,
+    :func:`one_row_for_each_id` chooses.
     """
+    docs = one_row_for_each_id(docs)
     kept = near_copy_groups(docs).where("doc_id = component_id").select("doc_id")
     return docs.join(kept, "doc_id", "left_semi").unionByName(docs.where("doc_id is null"))

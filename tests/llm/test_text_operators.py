@@ -168,6 +168,12 @@ def test_rows_without_doc_id_are_kept_apart(spark):
     assert [r.text for r in mixing.mixed_documents(frame).where("doc_id is null").collect()] == [sentence(1)] * 2
 
 
+def test_one_row_is_left_of_a_repeated_doc_id(spark):
+    rows = [(1, sentence(1), "b"), (1, sentence(1), "a"), (2, None, "a"), (2, "some text", "b"), (3, "other words", "c")]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    assert sorted(tuple(r) for r in near_copies.one_of_each_group(frame).collect()) == [rows[1], rows[3], rows[4]]
+
+
 def test_toxicity_on_held_out_rows(spark):
     text = lambda i: sentence(i, 40) + (" nasty" if i % 4 == 0 else "")
     rows = spark.createDataFrame([(i, text(i)) for i in range(600)], "doc_id long, text string")
