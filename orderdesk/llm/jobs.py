@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from orderdesk.llm import language, licences, mixing, near_copies, pieces, pseudonyms, quality, sharding, topk, toxicity
+from orderdesk.llm import divergence, language, licences, mixing, near_copies, pieces, pseudonyms, quality, sharding, topk, toxicity
 from orderdesk.llm.common import fold, read
 
 #: Sixteen equal shards in four regions of two racks.
@@ -102,3 +102,8 @@ def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words the training mix takes of every document."""
     return mixing.words_taken(read(spark, folder, "documents"))
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language are from each other, and each source's characteristic words."""
+    return divergence.source_divergence(read(spark, folder, "documents"))

@@ -24,6 +24,8 @@ LOWER = np.where((_BYTES >= 0x41) & (_BYTES <= 0x5A), _BYTES + 32, _BYTES).astyp
 SPACED = ~((_BYTES == 0x20) | ((_BYTES >= 0x09) & (_BYTES <= 0x0D)))
 #: Bytes of words of letters and digits: ``[^\x00-\x2F\x3A-\x60\x7B-\x7F]+`` of lower-cased text.
 ALPHANUMERIC = (((_BYTES >= 0x30) & (_BYTES <= 0x39)) | ((_BYTES >= 0x61) & (_BYTES <= 0x7A)) | (_BYTES >= 0x80))
+#: Bytes of words of letters: ``[^\x00-\x40\x5B-\x60\x7B-\x7F]+``.
+LETTERS = ((LOWER >= 0x61) & (LOWER <= 0x7A)) | (_BYTES >= 0x80)
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -113,11 +115,40 @@ def combine(parts: list[np.ndarray]) -> np.ndarray:
 
 
 def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each byte span of ``data``; equal bytes have equal hashes wherever they stand."""
+    """A 64-bit hash of each byte span of ``data``; equal bytes have equal hashes wherever they stand.
+
+    Spans must be in order and not overlap. They are hashed a slice at a
+    time, so a very long text needs no more working memory than others.
+    """
+    total = np.zeros(len(start), dtype=np.uint64)
+    at = 0
+    while at < len(start):
+        to = max(int(np.searchsorted(end, start[at] + SLICE_BYTES, side="right")), at + 1)
+        first, last = int(start[at]), int(end[to - 1])
+        if last - first <= SLICE_BYTES:
+            running = _running(data[first:last])
+            total[at:to] = (running[end[at:to] - first] - running[start[at:to] - first]) * _POWERS.down[start[at:to] - first]
+        else:  # one span longer than a slice: its slices' sums, each moved to its place
+            parts = [int(_running(data[i:min(i + SLICE_BYTES, last)])[-1]) * pow(_BASE, i - first, 1 << 64)
+                     for i in range(first, last, SLICE_BYTES)]
+            total[at] = np.uint64(sum(parts) % (1 << 64))
+        at = to
+    return mix(total + (end - start).astype(np.uint64))
+
+
+def _running(data: np.ndarray) -> np.ndarray:
+    """Sums of the symbols before each byte of a slice, every symbol times a power of the base."""
     _POWERS.reach(len(data) + 1)
     running = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum(_SYMBOLS[data] * _POWERS.up[:len(data)], out=running[1:])
-    return mix((running[end] - running[start]) * _POWERS.down[start] + (end - start).astype(np.uint64))
+    return running
+
+
+def span_texts(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.StringArray:
+    """The byte spans of ``data`` as text."""
+    ends = np.concatenate([[0], np.cumsum(end - start)])
+    at = np.arange(ends[-1]) + np.repeat(start - ends[:-1], end - start)
+    return pa.StringArray.from_buffers(len(start), pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(data[at]))
 
 
 def column_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
