@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from orderdesk.llm import divergence, language, licences, mixing, near_copies, pieces, pseudonyms, quality, sharding, topk, toxicity
+from orderdesk.llm import divergence, infill, language, licences, mixing, near_copies, pieces, pseudonyms, quality, sharding, topk, toxicity
 from orderdesk.llm.common import fold, read
 
 #: Sixteen equal shards in four regions of two racks.
@@ -107,3 +107,8 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
     """How far the sources of each language are from each other, and each source's characteristic words."""
     return divergence.source_divergence(read(spark, folder, "documents"))
+
+
+def infilled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document is rearranged for fill-in-the-middle training, with digests of the result and of the text restored from it."""
+    return infill.round_trip(read(spark, folder, "documents"))
