@@ -6,13 +6,16 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from orderdesk.llm import divergence, infill, language, licences, mixing, near_copies, pieces, pseudonyms, quality, sharding, topk, toxicity
+from orderdesk.llm import (divergence, infill, language, licences, line_quality, mixing, near_copies, pieces, pseudonyms, quality,
+                           sharding, topk, toxicity)
 from orderdesk.llm.common import fold, read
 
 #: Sixteen equal shards in four regions of two racks.
 SHARDS = sharding.ShardTree.even(4, 2, 2)
 #: Score from which a document counts as toxic.
 TOXIC = 0.7
+#: Share of good text from which a document counts as good.
+GOOD = 0.3
 #: Secret that picks the pseudonyms; set PSEUDONYM_KEY to keep them from being recomputed by others.
 PSEUDONYM_KEY = os.environ.get("PSEUDONYM_KEY", "orderdesk")
 
@@ -112,3 +115,12 @@ def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
 def infilled_documents(spark: SparkSession, folder: str) -> DataFrame:
     """How each document is rearranged for fill-in-the-middle training, with digests of the result and of the text restored from it."""
     return infill.round_trip(read(spark, folder, "documents"))
+
+
+def document_line_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """The share of good text in each document, from line labels learned on four fifths of the labelled documents."""
+    docs = read(spark, folder, "documents")
+    held_out = fold(F.col("doc_id"), 5) == 0
+    labels = read(spark, folder, "labels").where(~held_out).selectExpr("doc_id", "quality = 1 as good")
+    scores = line_quality.quality_scores(docs, line_quality.train(docs, labels))
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= GOOD).cast("int").alias("predicted"))
