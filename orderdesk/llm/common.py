@@ -63,6 +63,27 @@ def stored(rows: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+class Workspace:
+    """Intermediate tables of one piece of work in a folder of their own, which goes when the work is done.
+
+    Whatever is read after the ``with`` block must be stored outside it.
+    """
+
+    def __init__(self, spark: SparkSession) -> None:
+        self.spark, self.name = spark, f"work-{uuid.uuid4().hex}"
+
+    def stored(self, rows: DataFrame, name: str) -> DataFrame:
+        """As :func:`stored`, until the work is done."""
+        return stored(rows, f"{self.name}/{name}")
+
+    def __enter__(self) -> "Workspace":
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        folder = self.spark._jvm.org.apache.hadoop.fs.Path(job_folder(self.spark, "llm", self.name))
+        folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 #: Rows that one task numbers together.
 BUCKET_ROWS = 50_000
 

@@ -18,9 +18,10 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
-from orderdesk.llm.common import map_texts, stored
+from orderdesk.llm.common import Workspace, map_texts, stored
 from orderdesk.llm.components import connected_components
 from orderdesk.llm.words import LOWER, SPACED, column_bytes, combine, find_words, mix, text_slices
+from orderdesk.operators.skew import lookup_join
 
 SHINGLE_WORDS = 5
 #: Similarity from which two documents are linked, in hundredths.
@@ -29,6 +30,8 @@ PERCENT = 75
 FREQUENT = 50
 #: Documents that one task compares with each other at a time.
 CHUNK = 1000
+#: Shingles that one task remembers as shared by several documents.
+REMEMBERED_SHINGLES = 500_000
 
 
 def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -71,21 +74,22 @@ def _summaries(rows: DataFrame) -> DataFrame:
     def summed(batch: pa.RecordBatch) -> pa.RecordBatch:
         shingles, first = shingle_sets(batch.column("text"))
         total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(shingles.view(np.uint64)))])
-        return pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(np.diff(first)),
-                                           pa.array((total[first[1:]] - total[first[:-1]]).view(np.int64))],
+        sums = combine([total[first[1:]] - total[first[:-1]], np.diff(first).astype(np.uint64)])
+        return pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(np.diff(first)), pa.array(sums.view(np.int64))],
                                           ["doc_id", "n_shingles", "set_hash"])
     return map_texts(rows.select("doc_id", "text"), summed, "doc_id long, n_shingles long, set_hash long")
 
 
 def _shared_beginnings(docs: DataFrame) -> DataFrame:
-    """doc_id of every document that shares enough of a hash-ordered beginning to have a partner.
+    """doc_id and how many shingles of a hash-ordered beginning it shares with others, if any.
 
     This cheap first pass leaves out most documents before shingles are
-    counted and sorted by frequency. Shingles that occur twice in one slice
-    of texts are settled there; of each, one row goes on, so no shingle
-    brings more rows to a partition than there are slices.
+    counted and sorted by frequency. Shingles that a task has met in two
+    documents are settled there; of each, one row without an owner goes on,
+    so no shingle brings more rows to a partition than there are tasks.
     """
     def begun(batches):
+        common = np.zeros(0, dtype=np.int64)
         for batch in text_slices(batches):
             shingles, first = shingle_sets(batch.column("text"))
             n = np.diff(first)
@@ -94,35 +98,51 @@ def _shared_beginnings(docs: DataFrame) -> DataFrame:
             shingles, owner = shingles[taken], np.repeat(ids, n)[taken]
             order = np.argsort(shingles, kind="stable")
             shingles, owner = shingles[order], owner[order]
+            known = common[np.minimum(np.searchsorted(common, shingles), len(common) - 1)] == shingles if len(common) else np.zeros(
+                len(shingles), dtype=bool)
             same = shingles[1:] == shingles[:-1]
             again = np.zeros(len(shingles), dtype=bool)
             again[1:] = same
-            several = again.copy()
+            several = again | known
             several[:-1] |= same
-            # A shingle settled here goes on without an owner; its documents' counts go on without a shingle.
             counted, counts = np.unique(owner[several], return_counts=True)
-            sent = ~again
+            sent = ~again & ~known
+            # Settled shingles go on without an owner; their documents' counts go on without a shingle.
             yield pa.RecordBatch.from_arrays([
                 pa.array(np.concatenate([shingles[sent], mix(counted.view(np.uint64)).view(np.int64)])),
                 pa.array(np.concatenate([owner[sent], counted]), mask=np.concatenate([several[sent], np.zeros(len(counted), bool)])),
                 pa.array(np.concatenate([np.zeros(sent.sum(), np.int64), counts]))], ["shingle", "doc_id", "settled"])
+            if len(common) < REMEMBERED_SHINGLES:
+                common = np.union1d(common, shingles[several & sent])
 
     def met(batches):
-        table = pa.Table.from_batches(batches, pa.schema([("shingle", pa.int64()), ("doc_id", pa.int64()), ("settled", pa.int64())]))
-        settled = table.column("settled").to_numpy()
-        there = table.column("doc_id").is_valid().to_numpy()
-        owner = table.column("doc_id").fill_null(0).to_numpy()
-        shingles, place, count = np.unique(table.column("shingle").to_numpy()[settled == 0], return_inverse=True, return_counts=True)
-        shared = (count[place] > 1) & there[settled == 0]
-        ids, of = np.unique(np.concatenate([owner[settled == 0][shared], owner[settled > 0]]), return_inverse=True)
-        total = np.bincount(of, np.concatenate([np.ones(shared.sum()), settled[settled > 0]]), len(ids)).astype(np.int64)
-        yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(total)], ["doc_id", "shared"])
+        """One row for each document of a shingle with two rows or more, which follow each other."""
+        waiting, before = None, None
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            whole = pa.Table.from_batches([batch] if waiting is None else [waiting, batch]).combine_chunks().to_batches()[0]
+            shingles, settled = whole.column("shingle").to_numpy(), whole.column("settled").to_numpy()
+            same = np.concatenate([[before == shingles[0]], shingles[1:] == shingles[:-1]])
+            before = shingles[-2] if len(shingles) > 1 else before
+            shared = (same | np.append(same[1:], False) | (settled > 0))[:-1]  # the last row waits for its neighbour
+            yield _owned(whole.slice(0, len(shared)), shared)
+            waiting = whole.slice(len(shared))
+        if waiting is not None:
+            alone = before != waiting.column("shingle")[0].as_py() and not waiting.column("settled")[0].as_py()
+            yield _owned(waiting, np.array([not alone]))
 
     return (docs.select("doc_id", "text").mapInArrow(begun, "shingle long, doc_id long, settled long")
-            .repartition("shingle").mapInArrow(met, "doc_id long, shared long")
+            .repartition("shingle").sortWithinPartitions("shingle").mapInArrow(met, "doc_id long, shared long")
             .groupBy("doc_id").agg(F.sum("shared").alias("shared")))
 
 
+def _owned(rows: pa.RecordBatch, shared: np.ndarray) -> pa.RecordBatch:
+    rows = rows.filter(pa.array(shared & rows.column("doc_id").is_valid().to_numpy(zero_copy_only=False)))
+    return pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(np.maximum(rows.column("settled").to_numpy(), 1))],
+                                      ["doc_id", "shared"])
+
+
 def _sets(docs: DataFrame) -> DataFrame:
     def listed(batch: pa.RecordBatch) -> pa.RecordBatch:
         shingles, first = shingle_sets(batch.column("text"))
@@ -134,7 +154,7 @@ def _sets(docs: DataFrame) -> DataFrame:
 def _meeting_places(batches):
     """Indexed shingles and pairs of shingles of each document, from (doc_id, n, shared)."""
     for batch in batches:
-        places, ids, private = [], [], []
+        places, ids, private, sizes = [], [], [], []
         for doc_id, n, shared in zip(batch.column("doc_id").to_pylist(), batch.column("n").to_pylist(),
                                      batch.column("shared"), strict=True):
             counts = shared.values.field("count").to_numpy()
@@ -151,8 +171,9 @@ def _meeting_places(batches):
             places.append(own.view(np.int64))
             ids.append(np.full(len(own), doc_id))
             private.append(np.full(len(own), alone))
-        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x) if x else np.zeros(0, np.int64)) for x in (places, ids, private)],
-                                         ["place", "doc_id", "alone"])
+            sizes.append(np.full(len(own), n, dtype=np.int64))
+        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x) if x else np.zeros(0, np.int64)) for x in (places, ids, private, sizes)],
+                                         ["place", "doc_id", "alone", "n"])
 
 
 def _pairs(shingles: np.ndarray, classes: int) -> np.ndarray:
@@ -195,41 +216,55 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
     lower-cased (A-Z) words between white space, have a Jaccard similarity
     of 0.75 or more; groups are what links connect. A text with one to four
     words has its whole sequence as its only shingle; one without words is
-    linked to nothing. Rows that repeat a doc_id count once. A row without
-    doc_id is linked to nothing and comes back with a null component_id.
+    linked to nothing. Of rows that repeat a doc_id,
+    :func:`one_row_for_each_id` chooses one. A row without doc_id is linked
+    to nothing and comes back with a null component_id.
     """
+    docs = docs.select("doc_id", "text")
     nameless = _summaries(docs.where("doc_id is null")).select("doc_id", "n_shingles", F.lit(None).cast("long").alias("component_id"))
-    docs = docs.where("doc_id is not null")
-    summary = stored(_summaries(docs).dropDuplicates(["doc_id"]), "shingle-counts")
-    same = (summary.where("n_shingles > 0").groupBy("n_shingles", "set_hash").agg(F.min("doc_id").alias("first")))
-    shared = _shared_beginnings(docs)
+    return _groups(one_row_for_each_id(docs).where("doc_id is not null")).union(nameless)
+
+
+def _groups(docs: DataFrame) -> DataFrame:
+    """:func:`near_copy_groups` of documents with one row for each doc_id."""
+    summary = stored(_summaries(docs), "shingle-counts")
+    with Workspace(docs.sparkSession) as work:
+        same = work.stored(summary.where("n_shingles > 0").groupBy("set_hash").agg(
+            F.min("doc_id").alias("first"), F.first("n_shingles").alias("n_shingles"), F.count("*").alias("copies")), "equal-sets")
+        links = _links(docs.join(same.select(F.col("first").alias("doc_id")), "doc_id", "left_semi"), same, work)
+        groups = connected_components(links, work).withColumnRenamed("node", "first")
+        # What stays to be said of equal sets with a copy or a link; the others are groups of their own.
+        joined = stored(same.join(groups, "first", "left").where("copies > 1 or component is not null")
+                        .select("set_hash", F.coalesce("component", "first").alias("component")), "groups")
+    return lookup_join(summary, joined, "set_hash").select(
+        "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
+
+
+def _links(docs: DataFrame, same: DataFrame, work: Workspace) -> DataFrame:
+    """Links (a, b) that connect all near copies among documents of different shingle sets."""
     n = F.col("n_shingles")
     classes = F.greatest(F.lit(1), F.expr("shiftleft(1L, int(floor(log2(n_shingles)))) div 8"))
-    partnered = (shared.join(summary, "doc_id").where(F.col("shared") >= F.least(n, 1 + classes))
-                 .join(same.select(F.col("first").alias("doc_id")), "doc_id", "left_semi").select("doc_id"))
-    sets = stored(_sets(docs.select("doc_id", "text").join(partnered, "doc_id", "left_semi")).dropDuplicates(["doc_id"]), "shingle-sets")
+    partnered = (_shared_beginnings(docs).join(same.select(F.col("first").alias("doc_id"), "n_shingles"), "doc_id")
+                 .where(F.col("shared") >= F.least(n, 1 + classes)).select("doc_id"))
+    sets = work.stored(_sets(docs.join(partnered, "doc_id", "left_semi")), "shingle-sets")
 
     # Order each set from rare to frequent and index its beginning.
     listed = sets.select("doc_id", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
     counts = listed.groupBy("shingle").agg(F.count("*").alias("count")).where("count > 1")
     ordered = (listed.join(counts, "shingle").groupBy("doc_id", "n")
                .agg(F.sort_array(F.collect_list(F.struct("count", "shingle"))).alias("shared")))
-    places = stored(ordered.mapInArrow(_meeting_places, "place long, doc_id long, alone long"), "meeting-places")
+    places = work.stored(ordered.mapInArrow(_meeting_places, "place long, doc_id long, alone long, n long"), "meeting-places")
     # The document with the fewest shingles of its own is the likeliest to be linked to the others.
     hosts = (places.groupBy("place").agg(F.min(F.struct("alone", "doc_id"))["doc_id"].alias("host"), F.count("*").alias("met"))
              .where("met > 1").select("place", "host"))
-    guests = stored(places.join(hosts, "place").where("doc_id <> host").select("host", "doc_id").distinct(), "guests")
+    guests = work.stored(places.join(hosts, "place").where("doc_id <> host").select("host", "doc_id", "n", "alone").distinct(), "guests")
 
     hosted = guests.join(sets, "doc_id").join(
         sets.select(F.col("doc_id").alias("host"), F.col("shingles").alias("host_shingles")), "host")
     common = F.size(F.array_intersect("shingles", "host_shingles"))
-    links = stored(hosted.where(_linked(common, F.size("shingles"), F.size("host_shingles")))
-                   .select(F.col("doc_id").alias("a"), F.col("host").alias("b")), "links")
-    links = links.union(_links_beyond_hosts(guests, sets, connected_components(links)))
-    groups = connected_components(links).withColumnRenamed("node", "first")
-    return (summary.join(same, ["n_shingles", "set_hash"], "left").join(groups, "first", "left")
-            .select("doc_id", "n_shingles", F.coalesce("component", "first", "doc_id").alias("component_id"))
-            .union(nameless))
+    links = work.stored(hosted.where(_linked(common, F.size("shingles"), F.size("host_shingles")))
+                        .select(F.col("doc_id").alias("a"), F.col("host").alias("b")), "links")
+    return links.union(_links_beyond_hosts(guests, sets, connected_components(links, work)))
 
 
 def _links_beyond_hosts(guests: DataFrame, sets: DataFrame, groups: DataFrame) -> DataFrame:
@@ -237,7 +272,10 @@ def _links_beyond_hosts(guests: DataFrame, sets: DataFrame, groups: DataFrame) -
 
     Whatever meets at a place has its host in common, so comparing each
     host's guests finds every other link. Guests outside the host's
-    component are compared with all guests, in chunks.
+    component are compared with all guests, in chunks. A guest has at most
+    its shingles that are not its own alone in common with any other, so it
+    is left out if even the host's smallest guest is too large for that:
+    pages of one template with texts of their own are not compared.
     """
     def component(rows: DataFrame, key: str, name: str) -> DataFrame:
         found = groups.select(F.col("node").alias(key), F.col("component").alias(name))
@@ -245,10 +283,13 @@ def _links_beyond_hosts(guests: DataFrame, sets: DataFrame, groups: DataFrame) -
 
     placed = component(component(guests, "doc_id", "component"), "host", "host_component")
     placed = placed.withColumn("apart", F.col("component") != F.col("host_component"))
-    sizes = (placed.groupBy("host").agg(F.count("*").alias("all"), F.count_if("apart").alias("outside"))
+    least = placed.groupBy("host").agg(F.min("n").alias("least"), F.count_if("apart").alias("outside")).where("outside > 0")
+    able = placed.join(least.select("host", "least"), "host").where(_linked(F.col("n") - F.col("alone"), F.col("n"), F.greatest(
+        F.col("least"), F.col("n") - F.col("alone"))))
+    sizes = (able.groupBy("host").agg(F.count("*").alias("all"), F.count_if("apart").alias("outside"))
              .where("outside > 0 and all > 1")
              .select("host", F.ceil(F.col("all") / CHUNK).alias("chunks"), F.ceil(F.col("outside") / CHUNK).alias("asking")))
-    met = placed.join(sizes, "host")
+    met = able.join(sizes, "host")
 
     def dealt(rows: DataFrame, asks: bool, own: str, other: str) -> DataFrame:
         """Each row in its own chunk, once for every chunk of the other side."""
@@ -278,5 +319,5 @@ def one_of_each_group(docs: DataFrame) -> DataFrame:
     :func:`one_row_for_each_id` chooses.
     """
     docs = one_row_for_each_id(docs)
-    kept = near_copy_groups(docs).where("doc_id = component_id").select("doc_id")
+    kept = _groups(docs.where("doc_id is not null")).where("doc_id = component_id").select("doc_id")
     return docs.join(kept, "doc_id", "left_semi").unionByName(docs.where("doc_id is null"))

@@ -13,7 +13,6 @@ the model's own encoding.
 
 from __future__ import annotations
 
-import re
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
@@ -24,10 +23,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from orderdesk.llm.common import map_texts
+from orderdesk.llm.words import column_bytes, span_hashes, span_texts, text_slices
 
-#: Distinct words whose pieces one task remembers.
+#: Distinct words whose pieces one task remembers, at about 40 bytes each.
 REMEMBERED_WORDS = 600_000
+#: Pairs of pieces, and endings, that a Python worker remembers at a time.
+REMEMBERED_PAIRS = 1 << 16
 
 
 class PieceModel:
@@ -58,26 +59,47 @@ class PieceModel:
                 self.rank[piece] = -model.get_score(i)
                 lengths[piece[-3:]].add(len(piece))
         self._lengths = lengths
-        self.lengths_after = lru_cache(1 << 17)(self._lengths_after)
-        self.follows = lru_cache(1 << 19)(self._follows)
+        self._edges: dict[str, tuple[list, list]] = {}
+        self.lengths_after = lru_cache(REMEMBERED_PAIRS)(self._lengths_after)
+        self.follows = lru_cache(REMEMBERED_PAIRS)(self._follows)
 
     def _lengths_after(self, tail: str) -> list[int]:
         """Lengths of the pieces that may end a word that ends in ``tail``, longest first."""
         found = set().union(*(self._lengths.get(tail[i:], ()) for i in range(len(tail))), {1})
         return sorted((n for n in found if n >= len(tail) or tail[-n:] in self.ids or n == 1), reverse=True)
 
-    def merged(self, text: str) -> list[str]:
-        """Merge neighbours, the best-ranked pair first, until no merge is left."""
-        parts = list(text)
-        while True:
-            pairs = [(self.rank.get(a + b, np.inf), i) for i, (a, b) in enumerate(zip(parts, parts[1:], strict=False))]
-            best, at = min(pairs, default=(np.inf, 0))
-            if best == np.inf:
-                return parts
+    def edges(self, piece: str) -> tuple[list, list]:
+        """What stands first, and last, while neighbours are merged into ``piece``, each with the rank that ends it."""
+        if piece in self._edges:
+            return self._edges[piece]
+        parts, now, first, last = list(piece), 0.0, [], []
+        while len(parts) > 1:
+            best, at = min((self.rank.get(a + b, np.inf), i) for i, (a, b) in enumerate(zip(parts, parts[1:], strict=False)))
+            now = max(now, best)
+            if at == 0:
+                first.append((parts[0], now))
+            if at == len(parts) - 2:
+                last.append((parts[-1], now))
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
+        found = [*first, (piece, np.inf)], [*last, (piece, np.inf)]
+        if piece in self.ids:
+            self._edges[piece] = found
+        return found
 
     def _follows(self, last: str, piece: str) -> bool:
-        return self.merged(last + piece) == [last, piece]
+        """Whether merging the characters of both gives these two pieces: nothing merges across their border first."""
+        ends, begins, i, j = self.edges(last)[1], self.edges(piece)[0], 0, 0
+        while True:
+            (left, left_until), (right, right_until) = ends[i], begins[j]
+            across = self.rank.get(left + right, np.inf)
+            if across < left_until and across <= right_until:
+                return False
+            if left_until == right_until == np.inf:
+                return True
+            if left_until <= right_until:
+                i += 1
+            else:
+                j += 1
 
     def extend(self, word: str, path: list[str], at: int) -> None:
         """Set ``path[i]``, the last piece of the first ``i`` characters, for every ``i`` beyond ``at``."""
@@ -115,47 +137,69 @@ class PieceModel:
         return b"".join([self.bytes[i] for i in ids.tolist()]).decode()[1:]
 
 
-#: A word with the spaces before it, or spaces that end the text.
-_MARKED = re.compile(r" *[^ ]+| +$")
+def marked_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Cut texts, a space put before each, into words with the spaces before them, and spaces that end a text.
+
+    Returns the bytes, where words begin and end (they leave no gap) and
+    each text's first word; a null or empty text has none.
+    """
+    data, offsets = column_bytes(texts)
+    filled = np.diff(offsets) > 0
+    data = np.insert(data, offsets[:-1][filled], 0x20)
+    offsets = offsets + np.concatenate([[0], np.cumsum(filled)])
+    inside = data != 0x20
+    last = np.flatnonzero(inside & ~np.append(inside[1:], False)) + 1
+    ends = np.union1d(last, offsets[1:][filled])
+    return data, np.concatenate([[0], ends[:-1]]).astype(np.int64), ends, np.searchsorted(ends, offsets, side="right")
 
 
 class WordPieces:
-    """Piece ids of the words met so far, end to end in one array."""
+    """Piece ids of the words that one task has met, end to end in one array and found by the words' hashes."""
 
     def __init__(self, model: PieceModel) -> None:
         self.model = model
         self.clear()
 
     def clear(self) -> None:
-        self.number: dict[str, int] = {}
+        self.hashes = np.zeros(0, dtype=np.uint64)
+        self.number = np.zeros(0, dtype=np.int64)
         self.ids = np.zeros(0, dtype=np.int32)
         self.first = np.zeros(1, dtype=np.int64)
 
-    def learn(self, words: list[str]) -> None:
-        found = list(self.model.encode_words(words))
-        self.number.update(zip(words, range(len(self.number), len(self.number) + len(words)), strict=True))
+    def learn(self, hashes: np.ndarray, words: list[str]) -> None:
+        """Encode new words; ``hashes`` must be in order."""
+        order = sorted(range(len(words)), key=words.__getitem__)
+        found = list(self.model.encode_words([words[i] for i in order]))
+        number = np.empty(len(words), dtype=np.int64)
+        number[order] = np.arange(len(words)) + len(self.number)
+        at = np.searchsorted(self.hashes, hashes)
+        self.hashes, self.number = np.insert(self.hashes, at, hashes), np.insert(self.number, at, number)
         lengths = np.fromiter(map(len, found), dtype=np.int64, count=len(found))
         flat = np.fromiter(chain.from_iterable(found), dtype=np.int32, count=int(lengths.sum()))
         self.ids = np.concatenate([self.ids, flat])
         self.first = np.concatenate([self.first, self.first[-1] + np.cumsum(lengths)])
 
-    def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Piece ids of all texts end to end, and where each text begins; a null text has none."""
-        marked = [_MARKED.findall(" " + text) if text else [] for text in texts]
+        data, start, end, text = marked_words(texts)
+        hashes, at, word = np.unique(span_hashes(data, start, end), return_index=True, return_inverse=True)
         if len(self.number) > REMEMBERED_WORDS:
             self.clear()
-        self.learn(sorted(set(chain.from_iterable(marked)).difference(self.number)))
-        word = np.fromiter(map(self.number.__getitem__, chain.from_iterable(marked)), dtype=np.int64)
+        new = np.ones(len(hashes), dtype=bool)
+        if len(self.hashes):
+            new = self.hashes[np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)] != hashes
+        self.learn(hashes[new], span_texts(data, start[at[new]], end[at[new]]).to_pylist())
+        word = self.number[np.searchsorted(self.hashes, hashes)][word]
         lengths = self.first[word + 1] - self.first[word]
         ends = np.concatenate([[0], np.cumsum(lengths)])
-        at = np.arange(ends[-1]) + np.repeat(self.first[word] - ends[:-1], lengths)
-        return self.ids[at], ends[np.concatenate([[0], np.cumsum(list(map(len, marked)))]).astype(np.int64)]
+        places = np.arange(ends[-1]) + np.repeat(self.first[word] - ends[:-1], lengths)
+        return self.ids[places], ends[text]
 
 
 @lru_cache(1)
-def _word_pieces(path: str) -> WordPieces:
-    """One model and memory of words for each Python worker."""
-    return WordPieces(PieceModel(path))
+def _model(path: str) -> PieceModel:
+    """One model for each Python worker."""
+    return PieceModel(path)
 
 
 def encode_and_decode(docs: DataFrame, model_path: str) -> DataFrame:
@@ -165,17 +209,16 @@ def encode_and_decode(docs: DataFrame, model_path: str) -> DataFrame:
     text has null ids and no tokens; an empty one has an empty list.
     ``model_path`` must be readable on every executor.
     """
-    def encoded(batch: pa.RecordBatch) -> pa.RecordBatch:
-        texts, pieces = batch.column("text"), _word_pieces(model_path)
-        ids, first = pieces.encode(texts.to_pylist())
-        there = texts.is_valid()
-        lists = pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(ids), mask=pc.invert(there))
-        decoded = [pieces.model.decode(ids[a:b]) if valid else None
-                   for a, b, valid in zip(first, first[1:], there.to_pylist(), strict=False)]
-        counts = np.diff(first).astype(np.int32)
-        return pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(counts), lists,
-                                           pa.array(decoded, pa.string())],
-                                          ["doc_id", "n_tokens", "token_ids", "decoded"])
-
-    return map_texts(docs.select("doc_id", "text"), encoded,
-                     "doc_id long, n_tokens int, token_ids array<int>, decoded string")
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = WordPieces(_model(model_path))
+        for batch in text_slices(batches):
+            there = batch.column("text").is_valid()
+            ids, first = pieces.encode(batch.column("text"))
+            lists = pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(ids), mask=pc.invert(there))
+            decoded = [pieces.model.decode(ids[a:b]) if valid else None
+                       for a, b, valid in zip(first, first[1:], there.to_pylist(), strict=False)]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(np.diff(first).astype(np.int32)), lists,
+                                              pa.array(decoded, pa.string())], ["doc_id", "n_tokens", "token_ids", "decoded"])
+
+    return docs.select("doc_id", "text").mapInArrow(
+        encoded, "doc_id long, n_tokens int, token_ids array<int>, decoded string")
