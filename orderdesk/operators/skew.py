@@ -23,13 +23,15 @@ from pyspark.sql import functions as F
 #: many rows.
 HOT_KEY_ROWS = 1_000_000
 
+#: Most hot keys sent to every task.
+MAX_BROADCAST_KEYS = 100_000
+
 
 def hot_keys(rows: DataFrame, key: str, min_rows: int | None = None) -> DataFrame:
     """Every hot value of ``key`` with ``_salts``, the pieces to split it into.
 
     ``min_rows`` defaults to :data:`HOT_KEY_ROWS`. There are fewer hot keys
-    than rows / ``min_rows``; whether they are broadcast is left to adaptive
-    execution, which measures them first.
+    than rows / ``min_rows``.
     """
     min_rows = HOT_KEY_ROWS if min_rows is None else min_rows
     counts = rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
@@ -44,11 +46,19 @@ def lookup_join(facts: DataFrame, dim: DataFrame, key: str, how: str = "left",
 
     ``how`` is ``left`` or ``inner``.  Hot keys are counted in
     ``counts_from`` (default ``facts``); any DataFrame with the same key
-    distribution will do, such as a one-column scan of the raw table.  The
-    result equals a plain join on ``key``.
+    distribution will do, such as a one-column scan of the raw table.  They
+    are counted at once: without any, the facts are shuffled once on ``key``;
+    up to :data:`MAX_BROADCAST_KEYS` are broadcast, so the facts are shuffled
+    once on key and salt; more are joined by shuffle.  The result equals a
+    plain join on ``key``.
     """
     source = facts if counts_from is None else counts_from
     hot = hot_keys(source.select(key), key, min_rows)
+    found = hot.limit(MAX_BROADCAST_KEYS + 1).collect()
+    if not found:
+        return facts.join(dim, key, how)
+    if len(found) <= MAX_BROADCAST_KEYS:
+        hot = F.broadcast(facts.sparkSession.createDataFrame(found, hot.schema))
     spread = F.xxhash64(*[F.col(c) for c in facts.columns])
     salted_facts = (facts.join(hot, key, "left")
                     .withColumn("_salt", F.coalesce(F.pmod(spread, F.col("_salts")), F.lit(0)).cast("int"))

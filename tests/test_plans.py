@@ -1,8 +1,11 @@
 """Physical plans: pushdown, top-k, salting, and no Python in the hot path."""
 
+import re
+
 import pytest
 
 from orderdesk import jobs
+from orderdesk.operators import skew
 
 
 def plan_text(df):
@@ -52,10 +55,20 @@ def test_shallow_page_uses_top_k(spark, small_folder):
     assert "TakeOrderedAndProject" in plan_text(top_n(orders, newest_first_order(), 5, 10))
 
 
-def test_customer_join_is_salted_and_companies_broadcast(spark, small_folder):
-    plan = plan_text(jobs.order_report(spark, small_folder))
-    assert "_salt" in plan
-    assert "BroadcastExchange" in plan
+@pytest.mark.parametrize("hot_rows, keys", [(1_000_000, "customer_id"), (20, "customer_id, _salt")])
+def test_orders_are_shuffled_once_on_their_customer(spark, small_folder, monkeypatch, hot_rows, keys):
+    """With tables too large to broadcast: hot customers are split, and finding them costs the orders no shuffle."""
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", hot_rows)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = re.sub(r"#\d+L?", "", plan_text(jobs.order_report(spark, small_folder)))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    shuffles = re.findall(r"Exchange hashpartitioning\(((?:customer_id|user_id)[^0-9]*), \d", plan)
+    # The customer documents are shuffled to make one of each, and again if hot ones are repeated.
+    assert shuffles.count(keys) == (1 if hot_rows > 100 else 2) and all(k in ("user_id", keys) for k in shuffles)
+    assert "BroadcastExchange" in plan  # the company catalogue
 
 
 def test_page_reads_only_its_rows(spark, small_folder):
