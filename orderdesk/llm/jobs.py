@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
@@ -16,8 +17,8 @@ SHARDS = sharding.ShardTree.even(4, 2, 2)
 TOXIC = 0.7
 #: Share of good text from which a document counts as good.
 GOOD = 0.3
-#: Secret that picks the pseudonyms; set PSEUDONYM_KEY to keep them from being recomputed by others.
-PSEUDONYM_KEY = os.environ.get("PSEUDONYM_KEY", "orderdesk")
+#: Secret that picks the pseudonyms. Without PSEUDONYM_KEY it is drawn anew, and pseudonyms of different runs don't match.
+PSEUDONYM_KEY = os.environ.get("PSEUDONYM_KEY") or secrets.token_hex(32)
 
 
 def piece_model() -> str:

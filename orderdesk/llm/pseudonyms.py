@@ -17,8 +17,10 @@ from pyspark.sql import Column, DataFrame, functions as F
 ROUNDS = 8
 
 _OCTET = "(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
-EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63})+"
-PASSWORD = r"(?<=(?:password|passwd|secret)[=:])[^\s\"',;]{4,128}"
+EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+"
+#: What follows the name of a password; after "secret" and a space only if it has a digit, as the word is common.
+PASSWORD = (r"(?:(?<=(?i:password|passwd)\s{0,4}[=:]\s{0,4})|(?<=(?i:secret)[=:])|(?<=(?i:secret)\s{0,4}[=:]\s{1,4})(?=\S*[0-9]))"
+            r"[^\s\"',;]{4,}+")
 _END = "(?![0-9A-Za-z])"
 _ADDRESS = rf"(?:{_OCTET}\.){{3}}{_OCTET}(?!\.?[0-9])"
 _YEAR = "(?:1[89]|2[01])[0-9]{2}"
@@ -44,6 +46,10 @@ _PHONE = "|".join([*(rf"\+(?:{codes})(?: ?\(0\))?(?:[ .-]?\(?[0-9]\)?){{{n}}}{_E
                    rf"\+[1-9](?:(?:[ .-](?!{_ADDRESS}|{_DATE}))?\(?[0-9]\)?){{4,14}}{_END}",
                    rf"\([2-9][0-9]{{2}}\) ?[0-9]{{3}}[ .-][0-9]{{4}}{_END}",
                    rf"[2-9][0-9]{{2}}[.-][0-9]{{3}}[.-][0-9]{{4}}{_END}"])
+#: How the access tokens of well-known services begin.
+_TOKEN_PREFIX = "(?:gh[opsru]_|github_pat_|glpat-|sk-|xox[abprs]-)"
+#: A group of an IPv6 address.
+_HEX = "[0-9a-fA-F]{1,4}"
 #: Numbers, dates and keys, in the order tried.
 NUMBERS = {
     "address": _ADDRESS,
@@ -51,8 +57,10 @@ NUMBERS = {
     "social": _SOCIAL,
     "phone": _PHONE,
     "iban": _IBAN,
-    "access_key": rf"AKIA[0-9A-Z]{{12,20}}{_END}",
-    "hex_secret": rf"[0-9a-f]{{32,128}}{_END}",
+    "access_key": rf"AKIA[0-9A-Z]{{12,}}+{_END}",
+    "token": rf"{_TOKEN_PREFIX}[0-9A-Za-z_-]{{16,}}+",
+    "long_address": rf"(?=[a-fA-F:]*[0-9])(?:(?:{_HEX}:){{7}}{_HEX}|(?:{_HEX}:){{1,6}}:(?:{_HEX}(?::{_HEX}){{0,5}})?)(?![0-9A-Za-z:])",
+    "hex_secret": rf"[0-9a-f]{{32,}}+{_END}",
 }
 #: Groups of digits with 13 or more in all, up to a value of another kind; cards are looked for among them.
 _GROUP = f"[0-9]++{_END}"
@@ -61,10 +69,12 @@ NUMBERS["cards"] = rf"(?=(?:[ -]?[0-9]){{13}}){_GROUP}(?:[ -](?!{'|'.join(NUMBER
 _USUAL_CARD = ("^[ -]?(?:[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}(?:[ -][0-9]{3})?"
                "|[0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5})$")
 #: Only tried where a number or word begins, and only at characters that can begin one of them.
-_NUMBER = f"(?<![0-9A-Za-z])(?=[0-9+(A-Za-f])(?:{'|'.join(NUMBERS.values())})"
+_NUMBER = f"(?<![0-9A-Za-z])(?=[0-9+(A-Za-gsx])(?:{'|'.join(NUMBERS.values())})"
 
 #: Symbol classes: first character and size of the alphabet that a character is moved in.
-_ALPHABETS = {"d": ("0", 10), "a": ("a", 26), "A": ("A", 26), "h": ("a", 6)}
+_ALPHABETS = {"d": ("0", 10), "a": ("a", 26), "A": ("A", 26), "h": ("a", 6), "H": ("A", 6)}
+#: Characters of a secret that are permuted together; longer ones are taken block by block.
+BLOCK = 64
 
 
 def _with(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -76,16 +86,16 @@ def _rounds(start: Column, step) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), start, step)
 
 
-def _drawn(key: str, turn: Column, *seen: Column) -> Column:
+def _drawn(key: str | Column, turn: Column, *seen: Column) -> Column:
     """512 keyed pseudorandom bits as hexadecimal text."""
-    return F.sha2(F.concat_ws("|", F.lit(key), turn.cast("string"), *(s.cast("string") for s in seen)), 512)
+    return F.sha2(F.concat_ws("|", key if isinstance(key, Column) else F.lit(key), turn.cast("string"), *(s.cast("string") for s in seen)), 512)
 
 
 def _bits(hexadecimal: Column, at: Column, digits: int) -> Column:
     return F.conv(F.substr(hexadecimal, at, F.lit(digits)), 16, 10).cast("long")
 
 
-def permuted_symbols(value: Column, classes: Column, key: str) -> Column:
+def permuted_symbols(value: Column, classes: Column, key: str | Column) -> Column:
     """Permute the characters of ``value``, each within the alphabet that ``classes`` names at its place.
 
     Letters of ``classes``: d digit, a lower-case letter, A upper-case
@@ -118,6 +128,13 @@ def permuted_symbols(value: Column, classes: Column, key: str) -> Column:
     return _with(end, lambda both: F.concat(both["own"], both["other"]))
 
 
+def secret_pseudonym(value: Column, key: str, lower: str = "a", upper: str = "A") -> Column:
+    """Another secret of the same make, whatever its length."""
+    blocks = F.regexp_extract_all(value, F.lit(f"(?s).{{1,{BLOCK}}}"), F.lit(0))
+    return F.array_join(F.transform(blocks, lambda block, at: permuted_symbols(
+        block, _classes(block, lower, upper), F.concat(F.lit(f"{key}|"), at.cast("string")))), "")
+
+
 def permuted_number(value: Column, high: int, low: int, key: str) -> Column:
     """Permute the whole numbers 0 .. ``high`` * ``low`` - 1."""
     def step(state: Column, turn: Column) -> Column:
@@ -140,9 +157,9 @@ def _refilled(shape: Column, symbols: Column, skip: int | Column = 0, places: st
         F.transform(F.sequence(F.lit(1), F.length(shape)), lambda i: at(i, new)), ""))
 
 
-def _classes(value: Column, lower: str = "a") -> Column:
+def _classes(value: Column, lower: str = "a", upper: str = "A") -> Column:
     """The symbol class of every letter and digit."""
-    letters = F.regexp_replace(F.regexp_replace(value, "[A-Z]", "A"), "[a-z]", lower)
+    letters = F.regexp_replace(F.regexp_replace(value, "[a-z]", lower), "[A-Z]", upper)
     return F.regexp_replace(letters, "[0-9]", "d")
 
 
@@ -299,9 +316,11 @@ def number_pseudonym(value: Column, key: str) -> Column:
             .when(whole("phone"), _refilled(value, permuted_symbols(
                 national, F.regexp_replace(national, "[0-9]", "d"), f"{key}|phone"), country))
             .when(whole("iban"), iban_pseudonym(value, key))
-            .when(whole("access_key"), F.concat(F.lit("AKIA"), permuted_symbols(
-                after_prefix, _classes(after_prefix), f"{key}|access key")))
-            .when(whole("hex_secret"), permuted_symbols(value, _classes(value, "h"), f"{key}|hex"))
+            .when(whole("access_key"), F.concat(F.lit("AKIA"), secret_pseudonym(after_prefix, f"{key}|access key")))
+            .when(whole("token"), _with(F.regexp_extract(value, _TOKEN_PREFIX, 0), lambda prefix: F.concat(
+                prefix, secret_pseudonym(F.substr(value, F.length(prefix) + 1), f"{key}|token"))))
+            .when(whole("long_address"), secret_pseudonym(value, f"{key}|long address", "h", "H"))
+            .when(whole("hex_secret"), secret_pseudonym(value, f"{key}|hex", "h"))
             .otherwise(with_new_cards(value, key)))
 
 
@@ -316,13 +335,14 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     """All columns of ``docs`` with a pseudonym for every personal value in ``text``.
 
     ``n_chars``, if there, is counted anew; null texts stay null. Texts
-    without a digit, an ``@`` or a password's name are not searched.
+    without a digit, an ``@`` or a password's name are not searched. Phone
+    numbers without a country code are found in North American form only.
+    ``key`` stands in the query's plan, so keep event logs as secret as it.
     """
     text = F.col("text")
-    named = text.contains("password") | text.contains("passwd") | text.contains("secret")
     changed = (docs
-               .withColumn("text", F.when(named, _replaced(text, PASSWORD, lambda value: permuted_symbols(
-                   value, _classes(value), f"{key}|password"))).otherwise(text))
+               .withColumn("text", F.when(text.rlike("(?i)password|passwd|secret"), _replaced(
+                   text, PASSWORD, lambda value: secret_pseudonym(value, f"{key}|password"))).otherwise(text))
                .withColumn("text", F.when(text.contains("@"), _replaced(
                    text, EMAIL, lambda value: email_pseudonym(value, key))).otherwise(text))
                .withColumn("text", F.when(text.rlike("[0-9]"), _replaced(

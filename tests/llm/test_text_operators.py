@@ -278,6 +278,24 @@ def test_dates_ibans_and_social_security_numbers_keep_their_formats(spark):
     assert pseudonyms_of(spark, same) == same
 
 
+def test_secrets_of_any_length_and_spelling_are_replaced(spark):
+    """All secrets are made up."""
+    long = "aB3$" * 100
+    found = ["password: hunter22", "Password: hunter22", "PASSWORD=hunter22", "passwd = hunter22", f"password={long}", "secret: abc123",
+             "ab12" * 40, "AKIA" + "Z9" * 15, "ghp_" + "a1B2" * 9, "2001:db8::ff00:42:8329", "A001:0DB8:0:0:0:0:0:1", "x" * 70 + "@example.com"]
+    new = pseudonyms_of(spark, found)
+    for old, text in zip(found, new, strict=True):
+        shape = lambda t: re.sub("[a-z]", "a", re.sub("[A-Z]", "A", re.sub("[0-9]", "0", t)))
+        tail = re.split(r"[=:] ?(?=[^:]*$)", text)[-1] if "pass" in old.lower() or "secret" in old else text
+        assert len(text) == len(old) and tail not in old, old
+        if not re.fullmatch("[0-9a-fA-F:]+", old):
+            assert shape(text) == shape(old)
+    assert new[0][-8:] == new[1][-8:] == new[2][-8:] == new[3][-8:] and new[4][-9:] != long[-9:]
+    assert re.fullmatch("[0-9a-f]{160}", new[6]) and re.fullmatch("[0-9a-f]{4}:[0-9a-f]{3}::[0-9a-f:]+", new[9])
+    plain = ["the secret: he was at home", "at 12:30:45 in std::vector", "a passwordless door"]
+    assert pseudonyms_of(spark, plain) == plain
+
+
 def test_long_runs_of_numbers_are_searched(spark):
     numbers = "1 " * 20_000
     assert pseudonyms_of(spark, [numbers + "4111111111111111"])[0].endswith(pseudonyms_of(spark, ["4111111111111111"])[0])
