@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from orderdesk import session
 from orderdesk.operators import amounts, audits, checks, filters, orders as order_ops
-from orderdesk.plans import customers, exports, loads, models, paging, report, sketches, summaries
+from orderdesk.plans import baskets, customers, exports, loads, models, nightly, paging, report, sketches, summaries
 from orderdesk.sources.tables import OrderTables
 from orderdesk.streaming import jobs as streams
 
@@ -387,12 +387,17 @@ def incremental_order_load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def order_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Merges the incoming batch into the orders by id and writes the merged table."""
+    """Merges the incoming batch into the orders by id; the result replaces the table that ``loads.current_orders`` reads."""
     tables = _tables(spark, folder)
-    target = session.job_folder(spark, "order_upsert", fresh=True)
+    target = session.job_folder(spark, "order_upsert")
     return loads.order_upsert(spark, tables.purchase_orders, tables.incoming_orders, target)
 
 
+def nightly_order_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Takes the incoming batch into the orders, sets broken ones aside, and publishes the orders with their new report."""
+    return nightly.nightly_order_refresh(spark, _tables(spark, folder), session.job_folder(spark, "nightly"))
+
+
 def report_delta_after_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Report rows the incoming batch adds, removes or changes."""
     return loads.report_delta_after_upsert(_tables(spark, folder))
@@ -403,6 +408,11 @@ def coded_report_differences(spark: SparkSession, folder: str) -> DataFrame:
     return report.coded_report_differences(_tables(spark, folder))
 
 
+def products_ordered_together(spark: SparkSession, folder: str) -> DataFrame:
+    """The hundred pairs of products most often in the same order."""
+    return baskets.products_ordered_together(_tables(spark, folder))
+
+
 def customer_retention(spark: SparkSession, folder: str) -> DataFrame:
     """How many customers order again in each month after their first."""
     return customers.customer_retention(_tables(spark, folder).purchase_orders)

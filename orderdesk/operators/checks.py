@@ -13,24 +13,37 @@ rule.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderdesk.functions.timefmt import parse_utc_time
 from orderdesk.schemas import BOUNDED_TEXT, MAX_TEXT
 
 
-def _rule_flags(df: DataFrame, table: str) -> list[tuple[str, str, F.Column]]:
+#: A column's name, the rule and the condition that breaks it.
+RuleFlag = tuple[str, str, Column]
+
+
+def rule_flags(df: DataFrame, table: str) -> list[RuleFlag]:
     """(column_name, rule, per-row flag) for every per-row rule of ``table``."""
-    flags = [(c, "null", F.col(c).isNull()) for c in df.columns]
-    flags += [(c, "too_long", F.coalesce(F.length(c) > MAX_TEXT, F.lit(False))) for c in BOUNDED_TEXT.get(table, [])]
+    flags = [(c, "null", F.col(c).isNull()) for c in df.columns] + length_flags(table)
     if "created_at" in df.columns:
         flags.append(("created_at", "bad_time", F.col("created_at").isNotNull() & parse_utc_time("created_at").isNull()))
     return flags
 
 
+def length_flags(table: str) -> list[RuleFlag]:
+    """Text longer than its column of ``table`` may hold."""
+    return [(c, "too_long", F.coalesce(F.length(c) > MAX_TEXT, F.lit(False))) for c in BOUNDED_TEXT.get(table, [])]
+
+
 def table_violations(df: DataFrame, table: str) -> DataFrame:
-    """Distinct ``(id, column_name, rule)`` breaches of one table.
+    """Distinct ``(id, column_name, rule)`` breaches of one table."""
+    return violations(df, rule_flags(df, table))
+
+
+def violations(df: DataFrame, flags: list[RuleFlag]) -> DataFrame:
+    """Distinct ``(id, column_name, rule)`` breaches of ``flags``, and ids on several rows.
 
     One aggregate per id holds every rule: the row count (for ``duplicate``)
     and, per rule, whether any of the id's rows breaks it.  Partial
@@ -38,7 +51,6 @@ def table_violations(df: DataFrame, table: str) -> DataFrame:
     share of the rows is one row per task.  The breaches are then
     generated from the per-id flags, one row each, with no further shuffle.
     """
-    flags = _rule_flags(df, table)
     per_id = df.groupBy("id").agg(
         F.count(F.lit(1)).alias("_rows"),
         *[F.max(flag.cast("int")).alias(f"_f{i}") for i, (_, _, flag) in enumerate(flags)])

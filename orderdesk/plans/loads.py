@@ -24,7 +24,7 @@ from orderdesk.schemas import CUSTOMERS, LOADED_ORDERS, SCHEMAS
 from orderdesk.sources.documents import append_documents, read_documents
 from orderdesk.plans.exports import current_export
 from orderdesk.session import run_id
-from orderdesk.sources.seed_csv import read_seed_csv
+from orderdesk.sources.seed_csv import read_seed_csv, read_seed_text, seed_violations, typed
 from orderdesk.sources.sinks import read_written_table, write_tables_together
 from orderdesk.sources.tables import OrderTables
 
@@ -66,7 +66,27 @@ def load_order_tables(spark: SparkSession, tables: OrderTables, target: str) ->
     themselves stay readable beside the target (:func:`kept_violations`).
     """
     frames = {name: getattr(tables, name) for name in RELATIONAL}
-    violations = _keep_violations(constraint_check(frames), target)
+    return _load_if_clean(spark, frames, constraint_check(frames), target)
+
+
+def load_seed_files(spark: SparkSession, csv_folder: str, target: str) -> DataFrame:
+    """Loads orders, items and deliveries from seed-style CSV in ``csv_folder/<table>``, all or nothing.
+
+    Files are read as text first, so that a number or time that cannot be
+    read is reported beside the other broken rules (:func:`kept_violations`)
+    and stops the whole load. An empty text field is empty text. Returns the
+    columns of :func:`load_order_tables`.
+    """
+    text = {name: read_seed_text(spark, f"{csv_folder.rstrip('/')}/{name}", SCHEMAS[name]).na.fill("") for name in RELATIONAL}
+    found = [seed_violations(df, SCHEMAS[name], name).select(F.lit(name).alias("table_name"), "id", "column_name", "rule")
+             for name, df in text.items()]
+    return _load_if_clean(spark, {name: typed(df, SCHEMAS[name]) for name, df in text.items()},
+                          reduce(DataFrame.unionByName, found), target)
+
+
+def _load_if_clean(spark: SparkSession, frames: dict[str, DataFrame], violations: DataFrame, target: str) -> DataFrame:
+    """Keeps the violations; without any, writes all tables in one commit."""
+    violations = _keep_violations(violations, target)
     counts = {r["table_name"]: r["count"] for r in violations.groupBy("table_name").count().collect()}
     clean = sum(counts.values()) == 0
     if clean:

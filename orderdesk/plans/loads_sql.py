@@ -47,3 +47,13 @@ SELECT r.*, CAST(ceil(rk / 5) AS INTEGER) AS page, CAST(rk - 5 * (ceil(rk / 5) -
 FROM (SELECT *, row_number() OVER (ORDER BY created_at DESC, order_id ASC) AS rk FROM ({ORDER_REPORT_SQL})) r
 """
 ALL_PAGES_EXPORT_SQL = f"SELECT * EXCLUDE (rk) FROM ({ALL_PAGES_EXPORT_SQL})"
+
+#: The report once the incoming orders that break no rule are merged into the orders.
+NIGHTLY_ORDER_REFRESH_SQL = f"""
+WITH accepted AS (
+  SELECT DISTINCT * FROM incoming_orders
+  WHERE id IS NOT NULL AND length(order_name) <= 128 AND length(customer_id) <= 128 AND {_PARSE} IS NOT NULL),
+purchase_orders AS (
+  SELECT * FROM main.purchase_orders WHERE id NOT IN (SELECT id FROM accepted) UNION ALL SELECT * FROM accepted)
+SELECT * FROM ({ORDER_REPORT_SQL})
+"""

@@ -371,3 +371,18 @@ both_reports AS (SELECT d, c FROM d JOIN c ON d.order_name IS NOT DISTINCT FROM
     f"SELECT d.order_id AS order_id, '{f}' AS field, CAST(d.{f} AS VARCHAR) AS documented, CAST(c.{f} AS VARCHAR) AS coded "
     f"FROM both_reports WHERE CAST(d.{f} AS VARCHAR) IS DISTINCT FROM CAST(c.{f} AS VARCHAR)"
     for f in ("order_id", "order_date", "delivered_amount", "total_amount"))
+
+#: The hundred pairs of products in most orders together.
+PRODUCTS_ORDERED_TOGETHER_SQL = BASE + r"""
+, baskets AS (
+  SELECT DISTINCT order_id, lower(regexp_replace(regexp_replace(product, '\s+', ' ', 'g'), '^ | $', '', 'g')) AS product
+  FROM items WHERE product IS NOT NULL AND order_id IN (SELECT id FROM orders_v)),
+sizes AS (SELECT product, count(*) AS orders FROM baskets GROUP BY 1),
+pairs AS (
+  SELECT a.product AS product_a, b.product AS product_b, count(*) AS orders
+  FROM baskets a JOIN baskets b ON a.order_id = b.order_id AND a.product < b.product GROUP BY 1, 2)
+SELECT CAST(row_number() OVER (ORDER BY p.orders DESC, product_a, product_b) AS INTEGER) AS rank, product_a, product_b, p.orders,
+       a.orders AS orders_a, b.orders AS orders_b
+FROM pairs p JOIN sizes a ON a.product = product_a JOIN sizes b ON b.product = product_b
+ORDER BY p.orders DESC, product_a, product_b LIMIT 100
+"""

@@ -14,6 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from orderdesk.functions.timefmt import parse_utc_time
+from orderdesk.operators.checks import RuleFlag, length_flags, violations
+
 _OPTIONS = {
     "header": "true",
     "sep": ",",
@@ -58,6 +61,26 @@ def cast_failures(text: DataFrame, schema: T.StructType, key: str | None = "id")
             .select("id", "column_name", F.lit("bad_value").alias("rule")))
 
 
+def unreadable_flags(schema: T.StructType) -> list[RuleFlag]:
+    """Fields that are empty or no value of their type: ``bad_number``, and ``bad_time`` for a creation time."""
+    flags = [(f.name, "bad_number", F.col(f.name).try_cast(f.dataType).isNull())
+             for f in schema.fields if not isinstance(f.dataType, T.StringType)]
+    if "created_at" in schema.names:
+        flags.append(("created_at", "bad_time", parse_utc_time("created_at").isNull()))
+    return flags
+
+
+def seed_violations(text: DataFrame, schema: T.StructType, table: str) -> DataFrame:
+    """Breaches of one table read as text: unreadable fields, overlong text and repeated ids.
+
+    One row per (id, column_name, rule); rows whose id is itself unreadable
+    share a null id.
+    """
+    flags = unreadable_flags(schema) + length_flags(table)
+    tested = text.select(F.col("id").try_cast("bigint").alias("id"), *(flag.cast("boolean").alias(f"_{i}") for i, (_, _, flag) in enumerate(flags)))
+    return violations(tested, [(name, rule, F.col(f"_{i}")) for i, (name, rule, _) in enumerate(flags)])
+
+
 def read_seed_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Reads seed-style CSV files by position and types them with ``schema``."""
     return typed(read_seed_text(spark, path, schema), schema)
