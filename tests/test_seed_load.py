@@ -1,11 +1,15 @@
 """Loads from seed files: one unreadable field anywhere stops the load of all tables. All rows are made up."""
 
+import csv
+import io
 import os
+import random
 
 import pytest
 
 from orderdesk.plans.loads import kept_violations, load_seed_files
-from orderdesk.schemas import LOADED_ORDERS
+from orderdesk.schemas import LOADED_ORDERS, ORDER_ITEMS
+from orderdesk.sources.seed_csv import read_seed_text
 from orderdesk.sources.sinks import read_written_table
 
 FILES = {
@@ -44,3 +48,28 @@ def test_one_bad_field_stops_the_whole_load(spark, tmp_path, table, text, expect
     assert all(r.rows_written == 0 for r in got.values()) and got[table].violations == len(expected)
     assert not os.path.exists(target)
     assert {(r.table_name, r.id, r.column_name, r.rule) for r in kept_violations(spark, target).collect()} == expected
+
+
+@pytest.mark.parametrize("block", [40, 300, 1 << 20])
+def test_one_file_is_read_in_blocks_whatever_its_quoted_line_breaks(spark, tmp_path, block):
+    """Against Python's own reader; some fields hold more line breaks than a block has bytes."""
+    chance = random.Random(block)
+    rows = [["".join(chance.choices('ab,"\n\r é', k=chance.choice([0, 1, 5, 20, 120]))) for _ in range(5)] for _ in range(300)]
+    text = io.StringIO()
+    writer = csv.writer(text, lineterminator="\r\n")
+    writer.writerow(ORDER_ITEMS.names)
+    writer.writerows(rows)
+    for i in range(2):
+        (tmp_path / f"{i}.csv").write_bytes(text.getvalue().encode().removesuffix(b"\r\n" if i else b""))
+    settings = {"spark.sql.files.maxPartitionBytes": str(block), "spark.sql.files.openCostInBytes": "0"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        read = read_seed_text(spark, str(tmp_path), ORDER_ITEMS)
+        assert read.rdd.getNumPartitions() > (20 if block < 1000 else 0)
+        got = sorted([c or "" for c in r] for r in read.collect())
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert got == sorted(rows + rows)
