@@ -178,8 +178,9 @@ def source_divergence(docs: DataFrame) -> DataFrame:
 def _differences(kept: DataFrame, groups: DataFrame) -> DataFrame:
     """lang, source, item and value for every two sources of a language, both ways round."""
     # Equal combinations of counts are one row, and neighbours in this order share the counts they begin with.
+    # The ranges are drawn by the first counts and a hash, so that Spark's sample of them stays small.
     ordered = (kept.groupBy("lang", "uses").agg(F.count("*").alias("terms"))
-               .repartitionByRange("lang", "uses").sortWithinPartitions("lang", "uses"))
+               .repartitionByRange("lang", F.slice("uses", 1, 2), F.xxhash64("uses")).sortWithinPartitions("lang", "uses"))
     columns = stored(ordered.mapInArrow(_columns, "lang string, block long, source string, starts array<long>, counts array<long>"),
                      "count-columns")
     lengths = columns.where("source is null").select("lang", "block", F.col("starts")[0].alias("length")).union(

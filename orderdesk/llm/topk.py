@@ -12,10 +12,10 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 #: Rows of an index block and queries of a query block; bounds on what one task holds.
-BLOCK_ROWS, BLOCK_QUERIES = 16_384, 128
+BLOCK_ROWS, BLOCK_QUERIES = 8_192, 128
 #: Vector components are multiplied by this and rounded down.
 SCALE = 256.0
 
@@ -101,45 +101,44 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int) -> DataFr
     from 1, vec_id and score; equal scores go to the smaller vec_id. Null
     vectors and vectors with null or non-finite components take no part, and
     only vectors of equal length are compared. Repeated rows count each.
-    Every block of queries meets every block of the index; a pair of blocks
-    returns at most ``k`` rows for each query.
+    The index is moved once; the queries, in blocks, are copied to every
+    block of it and stream past. They return at most ``k`` rows for each
+    query and block. Rows without vec_id take no part.
     """
     def whole(rows: DataFrame, size: int) -> tuple[DataFrame, int]:
         good = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-        rows = rows.select("vec_id", "embedding").where(F.col("embedding").isNotNull() & good)
+        rows = rows.select("vec_id", "embedding").where(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull() & good)
         blocks = rows.count() // size + 1
-        return rows.select("vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * SCALE)).alias("vector"),
-                           F.size("embedding").alias("length"),
-                           F.pmod(F.xxhash64(F.lit("block"), "vec_id"), F.lit(blocks)).cast("int").alias("block")), blocks
+        return (rows.select(F.struct("vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * SCALE)).alias("vector")).alias("row"),
+                            F.size("embedding").alias("length"),
+                            F.pmod(F.xxhash64(F.lit("block"), "vec_id"), F.lit(blocks)).cast("int").alias("block"))
+                .groupBy("length", "block").agg(F.sort_array(F.collect_list("row")).alias("rows"))), blocks
 
-    def blocked(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("length", "block").agg(F.sort_array(F.collect_list(F.struct("vec_id", "vector"))).alias("rows"))
-
-    def numbers(blocks: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-
-    # Each side names the blocks it must meet, so that the join itself spreads the pairs.
-    (rows, row_blocks), (asking, query_blocks) = whole(vectors, BLOCK_ROWS), whole(queries, BLOCK_QUERIES)
-    index = blocked(rows).withColumn("queries_block", numbers(query_blocks))
-    asked = blocked(asking).select("length", F.col("block").alias("queries_block"), F.col("rows").alias("queries"),
-                                   numbers(row_blocks).alias("block"))
+    index, blocks = whole(vectors, BLOCK_ROWS)
+    asked = whole(queries, BLOCK_QUERIES)[0].withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    # The block itself comes first, then all queries for it.
+    met = (index.withColumn("asks", F.lit(False)).unionByName(asked.withColumn("asks", F.lit(True)))
+           .repartition("length", "block").sortWithinPartitions("length", "block", "asks"))
 
     def search(batches):
+        place, block, ids = None, None, None
         for batch in batches:
             for i in range(batch.num_rows):
-                rows, queries_ = (batch.column(c)[i].values for c in ("rows", "queries"))
-                ids = rows.field("vec_id").to_numpy()
-                length = batch.column("length")[i].as_py()
-                block, found = SlicedBlock(_vectors(rows, length)), []
-                for query_id, query in zip(queries_.field("vec_id").to_pylist(), _vectors(queries_, length), strict=True):
-                    own = np.flatnonzero(ids == query_id)
-                    best, scores = block.best(query, k + max(len(own) - 1, 0), int(own[0]) if len(own) else None)
-                    found.append(pd.DataFrame({"query_id": query_id, "vec_id": ids[best], "score": scores}))
-                together = pd.concat(found)
-                yield pa.RecordBatch.from_pandas(together[together["query_id"] != together["vec_id"]], preserve_index=False)
-
-    found = (index.join(asked.hint("merge"), ["length", "block", "queries_block"])
-             .mapInArrow(search, "query_id long, vec_id long, score long"))
+                rows = batch.column("rows")[i].values
+                length, asks = batch.column("length")[i].as_py(), batch.column("asks")[i].as_py()
+                here = length, batch.column("block")[i].as_py()
+                if not asks:
+                    place, block, ids = here, SlicedBlock(_vectors(rows, length)), rows.field("vec_id").to_numpy()
+                elif here == place:
+                    found = []
+                    for query_id, query in zip(rows.field("vec_id").to_pylist(), _vectors(rows, length), strict=True):
+                        own = np.flatnonzero(ids == query_id)
+                        best, scores = block.best(query, k + max(len(own) - 1, 0), int(own[0]) if len(own) else None)
+                        found.append(pd.DataFrame({"query_id": query_id, "vec_id": ids[best], "score": scores}))
+                    together = pd.concat(found)
+                    yield pa.RecordBatch.from_pandas(together[together["query_id"] != together["vec_id"]], preserve_index=False)
+
+    found = met.mapInArrow(search, "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
