@@ -1,7 +1,8 @@
 """A training mix that takes from every source its share of words.
 
-Each source's words, end to end, are cut into blocks of one length. Output
-shards draw how many blocks they take of each source; these slots are
+Each source's words, end to end, are cut into blocks of one length. A
+multinomial draw deals each source's blocks out to the output shards, so that
+its total is exact whatever the shards draw; these slots are
 numbered through the source and mapped to its blocks by pseudorandom
 permutations, a new one for each pass over the source, so blocks are used
 equally often before any is used again.
