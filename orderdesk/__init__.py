@@ -6,4 +6,4 @@ approximate statistics, exports, streams and models over the same data.
 Every job is in :mod:`orderdesk.jobs` as ``(spark, folder) -> DataFrame``.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
