@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from orderdesk import session
 from orderdesk.operators import amounts, audits, checks, filters, orders as order_ops
-from orderdesk.plans import baskets, customers, exports, loads, models, nightly, paging, report, sketches, summaries
+from orderdesk.plans import baskets, customers, exports, loads, models, nightly, paging, report, sketches, slips, summaries, upkeep
 from orderdesk.sources.tables import OrderTables
 from orderdesk.streaming import jobs as streams
 
@@ -418,6 +418,32 @@ def customer_retention(spark: SparkSession, folder: str) -> DataFrame:
     return customers.customer_retention(_tables(spark, folder).purchase_orders)
 
 
+def active_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """How many customers ordered in the 30 days up to each day, and how many of them were new."""
+    return customers.active_customers(_tables(spark, folder).purchase_orders)
+
+
+def repeated_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders that repeat an earlier one of the same customer, product for product."""
+    return slips.repeated_orders(_tables(spark, folder))
+
+
+def price_slip_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Items priced ten times above or below what their product usually costs."""
+    return slips.price_slip_audit(_tables(spark, folder).order_items)
+
+
+def archive_old_orders(spark: SparkSession, folder: str, before: str = "2021-01-01") -> DataFrame:
+    """Moves orders from before a day into the archive, with their items and deliveries."""
+    return upkeep.archive_old_orders(spark, _tables(spark, folder), session.job_folder(spark, "archive"), before)
+
+
+def customer_erasure(spark: SparkSession, folder: str,
+                     user_ids: tuple[str, ...] = ("cu000000000", "cu000000007", "cu000000042")) -> DataFrame:
+    """Removes customers' documents and their id from every order."""
+    return upkeep.customer_erasure(spark, _tables(spark, folder), session.job_folder(spark, "erasure"), user_ids)
+
+
 def unknown_customer_repair(spark: SparkSession, folder: str) -> DataFrame:
     """Orders of unknown customers, with the customer probably meant."""
     tables = _tables(spark, folder)

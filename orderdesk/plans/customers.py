@@ -124,6 +124,33 @@ def customer_retention(purchase_orders: DataFrame) -> DataFrame:
     return counts.withColumn("cohort_customers", F.max(start).over(Window.partitionBy("cohort")))
 
 
+def active_customers(purchase_orders: DataFrame, days: int = 30) -> DataFrame:
+    """For each day, the customers who ordered in the ``days`` days up to it, and those whose first order lies in them.
+
+    Days are Melbourne days. A customer counts from each order until ``days``
+    days after it or the next order, whichever comes first; so only the
+    changes are added up, one row a day, and no customer is counted twice.
+    """
+    seen = (valid_orders(purchase_orders, columns=("customer_id",)).where(F.col("customer_id").isNotNull())
+            .select("customer_id", F.to_date(local_time("created_at")).alias("day")).distinct())
+    by_day = Window.partitionBy("customer_id").orderBy("day")
+    spans = seen.select("day", F.least(F.date_add("day", days), F.lead("day").over(by_day)).alias("active_end"),
+                        F.when(F.lag("day").over(by_day).isNull(), F.date_add("day", days)).alias("new_end"))
+    new = F.when(F.col("new_end").isNotNull(), 1).otherwise(0)
+    changes = spans.select(F.explode(F.array(
+        F.struct(F.col("day"), F.lit(1).alias("active"), new.alias("new"), F.lit(1).alias("orders")),
+        F.struct(F.col("active_end").alias("day"), F.lit(-1).alias("active"), F.lit(0).alias("new"), F.lit(0).alias("orders")),
+        F.struct(F.coalesce("new_end", "day").alias("day"), F.lit(0).alias("active"), (-new).alias("new"), F.lit(0).alias("orders")),
+    )).alias("change")).select("change.*").groupBy("day").agg(*[F.sum(c).alias(c) for c in ("active", "new", "orders")])
+    # From here on there is one row a day.
+    span = changes.where(F.col("orders") > 0).agg(F.min("day").alias("first"), F.max("day").alias("last")).where(F.col("first").isNotNull())
+    calendar = span.select(F.explode(F.sequence("first", "last")).alias("day"))
+    so_far = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    return (calendar.join(changes, "day", "left").select("day", *[F.sum(F.coalesce(c, F.lit(0))).over(so_far).alias(f"{c}_customers")
+                                                                  for c in ("active", "new")])
+            .where(F.col("active_customers") > 0))
+
+
 def unknown_customer_repair(purchase_orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Valid orders whose customer is unknown, and the one customer whose id differs only in case or outer spaces."""
     unknown = valid_orders(purchase_orders, ("customer_id",)).join(

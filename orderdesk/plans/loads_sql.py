@@ -1,7 +1,7 @@
 """Reference SQL for the load, source and export jobs (DuckDB)."""
 
 from orderdesk.operators.checks_sql import CONSTRAINT_CHECK_SQL, _table_rules
-from orderdesk.plans.report_sql import ORDER_REPORT_SQL
+from orderdesk.plans.report_sql import BASE, ORDER_REPORT_SQL
 
 _PARSE = ("CASE WHEN regexp_full_match(created_at, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-5][0-9]Z') "
           "THEN try_strptime(created_at, '%Y-%m-%dT%H:%M:%SZ') END")
@@ -57,3 +57,29 @@ purchase_orders AS (
   SELECT * FROM main.purchase_orders WHERE id NOT IN (SELECT id FROM accepted) UNION ALL SELECT * FROM accepted)
 SELECT * FROM ({ORDER_REPORT_SQL})
 """
+
+#: Rows of each table that belong to orders from before 2021 in Melbourne, and the others.
+ARCHIVE_OLD_ORDERS_SQL = BASE + """,
+old_orders AS (SELECT id FROM orders_v WHERE timezone('Australia/Melbourne', timezone('UTC', created_at)) < DATE '2021-01-01'),
+old_items AS (SELECT id FROM order_items WHERE order_id IN (FROM old_orders)),
+placed AS (
+  SELECT 'purchase_orders' AS table_name, coalesce(id IN (FROM old_orders), false) AS archived FROM main.purchase_orders
+  UNION ALL SELECT 'order_items', coalesce(order_id IN (FROM old_orders), false) FROM order_items
+  UNION ALL SELECT 'deliveries', coalesce(order_item_id IN (FROM old_items), false) FROM deliveries
+)
+SELECT table_name, count(*) FILTER (archived) AS archived_rows, count(*) FILTER (NOT archived) AS live_rows FROM placed GROUP BY 1
+"""
+
+#: Rows that name each of three customers, whatever the id's case and surrounding white space.
+CUSTOMER_ERASURE_SQL = r"""
+WITH named AS (
+  SELECT 'customers' AS table_name, user_id AS value FROM customers
+  UNION ALL SELECT 'purchase_orders', customer_id FROM purchase_orders
+  UNION ALL SELECT 'incoming_orders', customer_id FROM incoming_orders
+)
+SELECT u.user_id, t.table_name, count(n.value) AS affected_rows
+FROM (VALUES ('cu000000000'), ('cu000000007'), ('cu000000042')) u(user_id)
+CROSS JOIN (VALUES ('customers'), ('purchase_orders'), ('incoming_orders')) t(table_name)
+LEFT JOIN named n ON n.table_name = t.table_name AND lower(regexp_replace(n.value, '^[\s\pZ]+|[\s\pZ]+$', '', 'g')) = u.user_id
+GROUP BY 1, 2
+"""

@@ -386,3 +386,39 @@ SELECT CAST(row_number() OVER (ORDER BY p.orders DESC, product_a, product_b) AS
 FROM pairs p JOIN sizes a ON a.product = product_a JOIN sizes b ON b.product = product_b
 ORDER BY p.orders DESC, product_a, product_b LIMIT 100
 """
+
+#: Customers who ordered in the 30 Melbourne days up to each day, and those whose first order lies in them.
+ACTIVE_CUSTOMERS_SQL = BASE + f""",
+seen AS (SELECT DISTINCT customer_id, CAST({_local()} AS DATE) AS day FROM orders_v WHERE customer_id IS NOT NULL),
+firsts AS (SELECT customer_id, min(day) AS first FROM seen GROUP BY 1),
+days AS (SELECT CAST(unnest(generate_series((SELECT min(day) FROM seen), (SELECT max(day) FROM seen), INTERVAL 1 DAY)) AS DATE) AS day)
+SELECT d.day, count(DISTINCT s.customer_id) AS active_customers,
+       count(DISTINCT CASE WHEN f.first > d.day - 30 THEN s.customer_id END) AS new_customers
+FROM days d JOIN seen s ON s.day <= d.day AND s.day > d.day - 30 JOIN firsts f ON f.customer_id = s.customer_id
+GROUP BY 1
+"""
+
+_NAME_KEY = r"lower(regexp_replace(regexp_replace(product, '\s+', ' ', 'g'), '^ | $', '', 'g'))"
+
+#: Orders with the products and quantities of an earlier order of the same customer.
+REPEATED_ORDERS_SQL = BASE + f""",
+lines AS (SELECT order_id, {_NAME_KEY} AS product, sum(quantity) AS quantity FROM items GROUP BY ALL),
+contents AS (SELECT order_id, list((product, quantity) ORDER BY product) AS content FROM lines GROUP BY 1),
+paired AS (
+  SELECT o.id, o.created_at, lag(o.id) OVER w AS earlier, lag(o.created_at) OVER w AS earlier_at
+  FROM orders_v o JOIN contents c ON c.order_id = o.id WHERE o.customer_id IS NOT NULL
+  WINDOW w AS (PARTITION BY o.customer_id, c.content ORDER BY o.created_at, o.id)
+)
+SELECT id AS order_id, earlier AS repeats_order_id, date_diff('second', earlier_at, created_at) AS seconds_between
+FROM paired WHERE earlier IS NOT NULL
+"""
+
+#: Items priced ten times above or below their product's median price.
+PRICE_SLIP_AUDIT_SQL = BASE + f""",
+priced AS (SELECT *, {_NAME_KEY} AS name FROM items WHERE product IS NOT NULL AND price_per_unit IS NOT NULL),
+placed AS (SELECT name, price_per_unit, row_number() OVER (PARTITION BY name ORDER BY price_per_unit) AS place,
+                  count(*) OVER (PARTITION BY name) AS n FROM priced),
+usual AS (SELECT name, price_per_unit AS usual_price FROM placed WHERE place = (n + 1) // 2 AND price_per_unit > 0)
+SELECT id AS item_id, order_id, product, price_per_unit, usual_price FROM priced JOIN usual USING (name)
+WHERE price_per_unit >= 10 * usual_price OR 10 * price_per_unit <= usual_price
+"""

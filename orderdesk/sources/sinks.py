@@ -24,8 +24,9 @@ def _superset(frames: dict[str, DataFrame]) -> list[T.StructField]:
     return list(fields.values())
 
 
-def write_tables_together(frames: dict[str, DataFrame], path: str, mode: str = "errorifexists") -> None:
-    """Writes several tables in one job commit under a new ``path/table_name=<name>``."""
+def write_tables_together(frames: dict[str, DataFrame], path: str, mode: str = "errorifexists",
+                          by: tuple[str, ...] = ()) -> None:
+    """Writes several tables in one job commit under a new ``path/table_name=<name>``, in a folder for each value of ``by``."""
     fields = _superset(frames)
     aligned = [
         df.select(F.lit(name).alias("table_name"),
@@ -34,7 +35,7 @@ def write_tables_together(frames: dict[str, DataFrame], path: str, mode: str = "
         for name, df in frames.items()
     ]
     combined = reduce(DataFrame.unionByName, aligned)
-    combined.write.mode(mode).partitionBy("table_name").parquet(path)
+    combined.write.mode(mode).partitionBy("table_name", *by).parquet(path)
 
 
 def read_written_table(spark: SparkSession, path: str, name: str, schema: T.StructType) -> DataFrame:

@@ -31,7 +31,8 @@ NAMES = [
     "load_customer_documents", "incremental_order_load", "order_upsert",
     "all_pages_export", "report_export_by_month", "order_search_page", "item_fulfilment_by_product", "customer_order_positions",
     "order_search_page_summary", "customer_retention", "unknown_customer_repair", "coded_report_differences",
-    "nightly_order_refresh", "products_ordered_together",
+    "nightly_order_refresh", "products_ordered_together", "active_customers", "repeated_orders", "price_slip_audit",
+    "archive_old_orders", "customer_erasure",
 ]
 
 
