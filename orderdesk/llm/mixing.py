@@ -10,41 +10,69 @@ equally often before any is used again.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from orderdesk.llm.common import map_texts, running_total, stored
 from orderdesk.llm.words import SPACED, column_bytes, combine, find_words
+from orderdesk.operators.ranking import global_rank
 
 #: Relative weights of the sources in code-point order, repeating.
 WEIGHTS = (5.0, 2.0, 1.0)
 BLOCK_WORDS = 64
 #: Blocks in an output shard, about.
 SHARD_BLOCKS = 4096
+#: Blocks of a source that are dealt to shards in one piece, about.
+DRAWN_SLOTS = 1_000_000
 #: Times that a source is passed over at most.
 PASSES = 3
 SEED = 17
 
 
-def targets(sizes: list[int], weights: tuple[float, ...] = WEIGHTS) -> np.ndarray:
-    """Words to take from each source so that they add up to all sizes.
+def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS) -> DataFrame:
+    """Words to take from each source so that they add up to all sizes: source, number, source_size and target.
 
     Shares follow the weights; what a source cannot give in :data:`PASSES`
-    passes is shared out again among the others until none is above.
+    passes is shared out again among the others until none is above. Sources
+    may be any number: only sums over them come to the driver.
     """
-    size = np.asarray(sizes, dtype=float)
-    weight = np.resize(np.asarray(weights, dtype=float), len(size))
-    most, target, open_ = PASSES * size, np.zeros(len(size)), size > 0
-    while open_.any():
-        left = size.sum() - most[(size > 0) & ~open_].sum()
-        target = np.where(open_, left * weight / weight[open_].sum(), most)
-        above = open_ & (target > most)
-        if not above.any():
+    totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
+    ranked = global_rank(totals, [F.col("source").asc_nulls_last()], "number").withColumn("number", F.col("number").cast("long") - 1)
+    weight = F.element_at(F.array(*map(F.lit, weights)), (F.col("number") % len(weights) + 1).cast("int"))
+    sources = stored(ranked.withColumn("weight", weight), "sources")
+    most, share, full = PASSES * F.col("source_size"), 0.0, -1
+    while True:
+        above = most < share * F.col("weight")
+        now = sources.where("source_size > 0").agg(
+            F.sum("source_size").alias("all"), F.sum(F.when(above, most).otherwise(0)).alias("given"),
+            F.sum(F.when(~above, F.col("weight"))).alias("open"), F.count_if(above).alias("full")).first()
+        if now.full == full or not now.open:
             break
-        open_ &= ~above
-    return np.minimum(target, most)
+        share, full = (now.all - now.given) / now.open, now.full
+    return sources.select("source", "number", "source_size", F.least(most.cast("double"), share * F.col("weight")).alias("target"))
+
+
+def shard_counts(slots: int, shards: int, number: int, first: int, end: int) -> Iterator[tuple[int, int, int]]:
+    """The multinomial draw that deals ``slots`` blocks of a source to equal shards: (shard, first slot, count).
+
+    Shards ``first`` to ``end`` alone are returned, without those that get
+    nothing. Each half of the shards gets a binomial share, then each half of
+    a half, and so on; so any stretch of shards can be drawn by itself.
+    """
+    todo = [(0, shards, 0, slots)]
+    while todo:
+        low, high, begin, count = todo.pop()
+        if high <= first or low >= end or not count:
+            continue
+        if high - low == 1:
+            yield low, begin, count
+            continue
+        middle = (low + high) // 2
+        left = int(np.random.default_rng([SEED, number, low, high]).binomial(count, (middle - low) / (high - low)))
+        todo += [(middle, high, begin + left, count - left), (low, middle, begin, left)]
 
 
 def permuted(index: np.ndarray, size: np.ndarray, key: np.ndarray) -> np.ndarray:
@@ -81,19 +109,6 @@ def document_sizes(docs: DataFrame) -> DataFrame:
             .union(sizes(docs.where("doc_id is null"))))
 
 
-def _plan(sizes: DataFrame, weights: tuple[float, ...], block_words: int) -> pd.DataFrame:
-    """One row for each source: its number, size, target and blocks, and the slots it fills."""
-    plan = sizes.groupBy("source").agg(F.sum("size").alias("source_size")).toPandas()
-    plan["last"] = plan["source"].isna()
-    plan = plan.sort_values(["last", "source"]).drop(columns="last").reset_index(names="x").drop(columns="x")
-    plan["number"] = np.arange(len(plan))
-    plan["target"] = targets(plan["source_size"].tolist(), weights)
-    plan["blocks"] = -(-plan["source_size"] // block_words)
-    full = plan["source_size"] / plan["blocks"].clip(lower=1)
-    plan["slots"] = np.minimum((plan["target"] / full.clip(lower=1)).round(), PASSES * plan["blocks"]).astype("int64")
-    return plan
-
-
 def mix_blocks(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, block_words: int = BLOCK_WORDS
                ) -> tuple[DataFrame, DataFrame]:
     """Lay out the mix of documents given as doc_id, source and size.
@@ -102,15 +117,13 @@ def mix_blocks(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, block_wor
     one row for each stretch of a document in a taken block, as shard, slot,
     number, block, doc_id, first_word and words. Documents without words and
     sources without documents are in no block. The same input gives the same
-    mix. One row per source passes through the driver.
+    mix.
     """
-    spark = sizes.sparkSession
-    plan = _plan(sizes, weights, block_words)
-    shards = int(plan["slots"].sum()) // SHARD_BLOCKS + 1
-    schema = "source string, source_size long, number int, target double, blocks long, slots long"
-    rows = [(None if pd.isna(r.source) else r.source, int(r.source_size), int(r.number), float(r.target),
-             int(r.blocks), int(r.slots)) for r in plan.itertuples()]
-    sources = spark.createDataFrame(rows, schema)
+    blocks = F.ceil(F.col("source_size") / block_words)
+    words = F.greatest(F.col("source_size") / F.greatest(blocks, F.lit(1)), F.lit(1))
+    sources = stored(source_targets(sizes, weights).withColumns({
+        "blocks": blocks, "slots": F.least(F.round(F.col("target") / words).cast("long"), PASSES * blocks)}), "targets")
+    shards = (sources.agg(F.sum("slots")).first()[0] or 0) // SHARD_BLOCKS + 1
 
     numbered = (sizes.where("size > 0").join(sources.select("source", "number"), sizes["source"].eqNullSafe(sources["source"]))
                 .select("doc_id", "number", "size"))
@@ -121,12 +134,15 @@ def mix_blocks(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, block_wor
               .withColumn("words", F.least((F.col("block") + 1) * length - F.col("start"), "size") - F.col("first_word"))
               .select("number", "block", "doc_id", "first_word", "words"))
 
-    def draw(one: pd.DataFrame) -> pd.DataFrame:
-        """How many blocks of the source each output shard takes: a multinomial draw."""
-        row = one.iloc[0]
-        counts = np.random.default_rng([SEED, int(row["number"])]).multinomial(int(row["slots"]), np.full(shards, 1 / shards))
-        return pd.DataFrame({"number": int(row["number"]), "blocks": int(row["blocks"]), "shard": np.arange(shards),
-                             "begin": np.cumsum(counts) - counts, "count": counts})
+    def draw(batches):
+        for batch in batches:
+            for row in batch.to_pylist():
+                first, end = (shards * p // row["pieces"] for p in (row["piece"], row["piece"] + 1))
+                drawn = list(shard_counts(row["slots"], shards, row["number"], first, end))
+                shard, begin, count = np.array(drawn, dtype=np.int64).reshape(-1, 3).T
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(drawn), row[c])) for c in ("number", "blocks")]
+                                                 + [pa.array(c) for c in (shard, begin, count)],
+                                                 ["number", "blocks", "shard", "begin", "count"])
 
     def blocks_of(batches):
         for batch in batches:
@@ -137,11 +153,13 @@ def mix_blocks(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, block_wor
                                               pa.array(permuted(slot % size, size, key))],
                                              ["shard", "slot", "number", "block"])
 
-    drawn = (sources.where("slots > 0").groupBy("number")
-             .applyInPandas(draw, "number int, blocks long, shard long, begin long, count long").where("count > 0"))
+    pieces_of = F.least(F.lit(shards), F.floor(F.col("slots") / DRAWN_SLOTS) + 1)
+    drawn = (sources.where("slots > 0").select("number", "blocks", "slots", pieces_of.alias("pieces"))
+             .withColumn("piece", F.explode(F.sequence(F.lit(0).cast("long"), F.col("pieces") - 1)))
+             .repartition("number", "piece").mapInArrow(draw, "number long, blocks long, shard long, begin long, count long"))
     slots = (drawn.repartition("number", "shard")
              .select("shard", "number", "blocks", F.explode(F.expr("sequence(begin, begin + count - 1)")).alias("slot"))
-             .mapInArrow(blocks_of, "shard long, slot long, number int, block long"))
+             .mapInArrow(blocks_of, "shard long, slot long, number long, block long"))
     # Both sides grow with the corpus, though the slots come of a few rows and look small to the optimiser.
     return sources.select("source", "number", "source_size", "target"), slots.join(pieces.hint("merge"), ["number", "block"])
 

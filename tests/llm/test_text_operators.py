@@ -317,11 +317,21 @@ def test_mix_comes_near_its_targets(spark, docs):
     assert sum(r["taken"] for r in rows) == pytest.approx(sum(r["size"] for r in rows), rel=0.1)
     again = {r.doc_id: r.taken for r in mixing.words_taken(docs.repartition(3)).collect()}
     assert again == {r["doc_id"]: r["taken"] for r in rows}
-    assert mixing.targets([100, 10, 0, 100]).tolist() == pytest.approx([90.0, 30.0, 0.0, 90.0])
+    sizes = docs.sparkSession.createDataFrame([("a", 60), ("a", 40), ("b", 10), ("c", 0), (None, 100)], "source string, size long")
+    targets = {r.source: r.target for r in mixing.source_targets(sizes).collect()}
+    assert targets == pytest.approx({"a": 90.0, "b": 30.0, "c": 0.0, None: 90.0})
     mixed = mixing.mixed_documents(docs)
     assert mixed.columns == docs.columns and all(r.text in texts_of(docs)[r.doc_id] for r in mixed.collect())
 
 
+def test_blocks_are_dealt_alike_in_one_piece_or_several():
+    whole = list(mixing.shard_counts(100_000, 37, 2, 0, 37))
+    assert whole == [row for first in range(0, 37, 5) for row in mixing.shard_counts(100_000, 37, 2, first, first + 5)]
+    assert [shard for shard, _, _ in whole] == list(range(37)) and sum(count for _, _, count in whole) == 100_000
+    assert all(begin == sum(count for _, _, count in whole[:i]) for i, (_, begin, _) in enumerate(whole))
+    assert max(abs(count - 100_000 / 37) for _, _, count in whole) < 300
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     assert sharding.assign_shards(none, jobs.SHARDS).count() == 0
