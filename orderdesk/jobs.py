@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from orderdesk import session
 from orderdesk.operators import amounts, audits, checks, filters, orders as order_ops
-from orderdesk.plans import baskets, customers, exports, loads, models, nightly, paging, report, sketches, slips, summaries, upkeep
+from orderdesk.plans import baskets, customers, exports, loads, models, nightly, page_store, paging, report, search_index, sketches, slips, summaries, upkeep
 from orderdesk.sources.tables import OrderTables
 from orderdesk.streaming import jobs as streams
 
@@ -68,6 +68,18 @@ def order_search_page(spark: SparkSession, folder: str, text: str = "kraft maile
     return rows
 
 
+def last_order_page(spark: SparkSession, folder: str, per_page: int = 5) -> DataFrame:
+    """The report's last page, the oldest orders, found through stored counts instead of a ranking."""
+    return page_store.last_order_page(spark, _tables(spark, folder), session.job_folder(spark, "pages"), per_page)
+
+
+def indexed_order_search(spark: SparkSession, folder: str, text: str = "bubble wrap") -> DataFrame:
+    """Orders found by name or product through a stored index of the texts."""
+    target = session.job_folder(spark, "search")
+    search_index.store_search_index(spark, _tables(spark, folder), target)
+    return search_index.indexed_search(spark, target, text)
+
+
 def match_count(spark: SparkSession, folder: str, text: str = "kraft mailer",
                 start: str = "2020-01-01", end: str = "2020-06-30") -> DataFrame:
     """Number of orders a search matches, before paging."""

@@ -95,6 +95,13 @@ ORDER BY created_at DESC, order_id ASC
 LIMIT 5
 """
 
+#: The last page: what is left after all full pages before it.
+LAST_ORDER_PAGE_SQL = f"""
+WITH ranked AS (SELECT *, row_number() OVER (ORDER BY created_at DESC, order_id ASC) - 1 AS newer, count(*) OVER () AS total
+                FROM ({ORDER_REPORT_SQL}) r)
+SELECT * EXCLUDE (newer, total), CAST(newer % 5 + 1 AS INTEGER) AS position FROM ranked WHERE newer // 5 = (total - 1) // 5
+"""
+
 #: Page 1 as coded: five newest valid orders first, then merged and totalled.
 ORDER_PAGE_COMPAT_SQL = BASE + f""",
 page AS (SELECT * FROM totals ORDER BY created_at DESC, id ASC LIMIT 5),

@@ -159,6 +159,11 @@ SELECT id AS order_id, order_name, CASE
 FROM orders_v WHERE coalesce(contains(lower(order_name), 'bubble wrap'), false) OR id IN (SELECT order_id FROM hits)
 """
 
+#: The same search with the orders' times.
+INDEXED_ORDER_SEARCH_SQL = f"""
+SELECT order_id, o.created_at, order_name, matched_by FROM ({PRODUCT_SEARCH_SQL}) JOIN ({NEWEST_FIRST_SQL}) o USING (order_id)
+"""
+
 #: Orders on UTC days 2020-04-04 to 2020-04-05.
 UTC_DATE_RANGE_SQL = BASE + """
 SELECT id AS order_id, created_at FROM orders_v
