@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from orderdesk import session
 from orderdesk.operators import amounts, audits, checks, filters, orders as order_ops
-from orderdesk.plans import baskets, customers, exports, loads, models, nightly, page_store, paging, report, search_index, sketches, slips, summaries, upkeep
+from orderdesk.plans import baskets, customers, exports, loads, models, nightly, order_store, page_store, paging, report, search_index, sketches, slips, summaries, upkeep
 from orderdesk.sources.tables import OrderTables
 from orderdesk.streaming import jobs as streams
 
@@ -35,6 +35,13 @@ def order_report_compat(spark: SparkSession, folder: str) -> DataFrame:
     return report.order_report(_tables(spark, folder), compat=True)
 
 
+def stored_order_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The report over orders, items and deliveries stored in buckets, which later reports join without shuffling them."""
+    tables, target = _tables(spark, folder), session.job_folder(spark, "order_store")
+    order_store.store_orders(spark, tables, target)
+    return order_store.stored_order_report(spark, tables, target)
+
+
 def order_page(spark: SparkSession, folder: str, page: int = 1, per_page: int = 5) -> DataFrame:
     """One page of the report, newest first."""
     return report.order_page(_tables(spark, folder), page, per_page)

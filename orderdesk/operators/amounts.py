@@ -37,7 +37,11 @@ def item_delivery_totals(order_items: DataFrame, deliveries: DataFrame, extra: t
     Deliveries of unknown items drop out.
     """
     items = distinct_items(order_items, ("order_id", "price_per_unit", "quantity", *extra))
-    per_item = delivery_totals(deliveries)
+    return attach_deliveries(items, delivery_totals(deliveries), extra)
+
+
+def attach_deliveries(items: DataFrame, per_item: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """The rows of :func:`item_delivery_totals` from distinct items and their :func:`delivery_totals`."""
     joined = items.join(per_item, items["id"] == per_item["order_item_id"], "left")
     return joined.select(
         items["id"].alias("item_id"), "order_id", "price_per_unit", "quantity", *extra,

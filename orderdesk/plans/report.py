@@ -90,9 +90,15 @@ def report_rows(tables: OrderTables, orders: DataFrame, compat: bool = False,
         amounts = pruned_order_amounts(orders, tables.order_items, tables.deliveries)
     else:
         amounts = order_amounts(orders, tables.order_items, tables.deliveries, restrict=restrict_items)
+    return rows_of_amounts(tables, amounts, compat, orders if small else None, keep)
+
+
+def rows_of_amounts(tables: OrderTables, amounts: DataFrame, compat: bool = False, few: DataFrame | None = None,
+                    keep: tuple[str, ...] = ()) -> DataFrame:
+    """Report rows for orders whose amounts are known; ``few`` are the orders of a page held as a local relation."""
     if compat:
         amounts = merge_same_orders(amounts)
-    named = _with_names(amounts, tables, orders if small else None)
+    named = _with_names(amounts, tables, few)
     total = "total_amount_compat" if compat else "total_amount"
     named = named.withColumn("total_amount_exact", F.col(total)).withColumn(
         "delivered_amount_exact", F.col("delivered_amount"))

@@ -73,6 +73,9 @@ LEFT JOIN cust ON cust.user_id = t.customer_id
 LEFT JOIN comp ON comp.company_id = cust.company_id
 """
 
+#: The same report, whatever its tables are stored in.
+STORED_ORDER_REPORT_SQL = ORDER_REPORT_SQL
+
 #: Orders sharing name, time and customer merged; lines counted per delivery; Brisbane labels.
 ORDER_REPORT_COMPAT_SQL = BASE + f""",
 merged AS (

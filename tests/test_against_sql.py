@@ -32,7 +32,7 @@ NAMES = [
     "all_pages_export", "report_export_by_month", "order_search_page", "item_fulfilment_by_product", "customer_order_positions",
     "order_search_page_summary", "customer_retention", "unknown_customer_repair", "coded_report_differences",
     "nightly_order_refresh", "products_ordered_together", "active_customers", "repeated_orders", "price_slip_audit",
-    "archive_old_orders", "customer_erasure", "last_order_page", "indexed_order_search",
+    "archive_old_orders", "customer_erasure", "last_order_page", "indexed_order_search", "stored_order_report",
 ]
 
 
