@@ -20,7 +20,6 @@ from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import FeatureHasher, OneHotEncoder, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,7 +28,7 @@ from orderdesk.operators.amounts import item_delivery_totals
 from orderdesk.operators.orders import valid_orders
 from orderdesk.operators.skew import lookup_join
 from orderdesk.plans.summaries import order_totals
-from orderdesk.session import shared_folder
+from orderdesk.session import job_folder, shared_folder
 from orderdesk.sources.tables import OrderTables
 
 #: Fixed seed for every randomised step.
@@ -38,6 +37,8 @@ SEED = 7
 SEGMENTS = 4
 #: Days forecast after the last day of history.
 HORIZON_DAYS = 28
+#: Strengths of regularisation that the shortfall model chooses from.
+REGULARISATION = (0.001, 0.01, 0.1)
 
 
 def customer_features(tables: OrderTables) -> DataFrame:
@@ -137,6 +138,18 @@ def _is_holdout(share: float, item_id: str = "item_id") -> F.Column:
     return F.pmod(F.xxhash64(item_id), F.lit(1000)) < int(share * 1000)
 
 
+def stored_examples(examples: DataFrame) -> DataFrame:
+    """``examples`` written once and read in a few large pieces, for fitting many times.
+
+    Every step of a fit shuffles one gradient for each piece, so the pieces
+    follow the cluster's cores and not the number of examples.
+    """
+    spark = examples.sparkSession
+    path = job_folder(spark, "shortfall_examples", fresh=True)
+    examples.write.parquet(path)
+    return spark.read.schema(examples.schema).parquet(path).coalesce(2 * spark.sparkContext.defaultParallelism)
+
+
 def delivery_shortfall_model(tables: OrderTables, holdout: float = 0.0) -> DataFrame:
     """Every item's estimated probability of ending up delivered short.
 
@@ -144,9 +157,10 @@ def delivery_shortfall_model(tables: OrderTables, holdout: float = 0.0) -> DataF
     hash-selected share of items is kept out of training and marked
     ``held_out``, so the model can be checked on items it never saw; all
     items are scored either way.  How strongly rare products and customers
-    are drawn to the overall rate is chosen on a part of the training items.
+    are drawn to the overall rate is chosen on a fifth of the training items,
+    picked by a hash of their id.
     """
-    examples = shortfall_examples(tables).select(
+    examples = stored_examples(shortfall_examples(tables)).select(
         "*",
         F.coalesce("product", F.lit("")).alias("_product"),
         F.coalesce("customer_id", F.lit("")).alias("_customer"),
@@ -157,12 +171,16 @@ def delivery_shortfall_model(tables: OrderTables, holdout: float = 0.0) -> DataF
                            categoricalCols=["_product", "_customer"], numFeatures=1 << 16)
     logistic = LogisticRegression(featuresCol="_features", labelCol="shortfall", maxIter=50,
                                   standardization=False, probabilityCol="_probability")
-    search = TrainValidationSplit(
-        estimator=logistic, seed=SEED, trainRatio=0.8,
-        estimatorParamMaps=ParamGridBuilder().addGrid(logistic.regParam, [0.001, 0.01, 0.1]).build(),
-        evaluator=MulticlassClassificationEvaluator(labelCol="shortfall", probabilityCol="_probability",
-                                                    metricName="logLoss"))
+    evaluator = MulticlassClassificationEvaluator(labelCol="shortfall", probabilityCol="_probability", metricName="logLoss")
     hashed = hasher.transform(examples)
-    scored = search.fit(hashed.where(~F.col("held_out"))).transform(hashed)
+    known = hashed.where(~F.col("held_out"))
+    checked = F.pmod(F.xxhash64("item_id", F.lit(SEED)), F.lit(5)) == 0
+
+    def loss(strength: float) -> float:
+        model = logistic.fit(known.where(~checked), {logistic.regParam: strength})
+        return evaluator.evaluate(model.transform(known.where(checked)))
+
+    best = min(REGULARISATION, key=loss)
+    scored = logistic.fit(known, {logistic.regParam: best}).transform(hashed)
     return scored.select("item_id", "order_id", F.col("shortfall").cast("boolean").alias("shortfall"),
                          vector_to_array("_probability")[1].alias("shortfall_probability"), "held_out")

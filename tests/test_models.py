@@ -74,3 +74,10 @@ def test_shortfall_model_trains_on_every_item_by_default(spark, small_folder):
     scored = models.delivery_shortfall_model(_tables(spark, small_folder))
     assert scored.where("held_out").count() == 0
     assert scored.count() == models.shortfall_examples(_tables(spark, small_folder)).count()
+
+
+def test_fits_read_stored_examples_in_pieces_that_follow_the_cores(spark):
+    examples = spark.range(0, 5000, 1, 100).withColumnRenamed("id", "item_id")
+    kept = models.stored_examples(examples)
+    assert kept.rdd.getNumPartitions() <= 2 * spark.sparkContext.defaultParallelism
+    assert sorted(r.item_id for r in kept.collect()) == list(range(5000))
