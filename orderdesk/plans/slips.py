@@ -24,7 +24,8 @@ def price_slip_audit(order_items: DataFrame, times: int = 10) -> DataFrame:
              .withColumn("_name", spacing_key("product")))
     usual = group_medians(items, "_name", "price_per_unit", "usual_price").where(F.col("usual_price") > 0)
     price, median = F.col("price_per_unit"), F.col("usual_price")
-    return (lookup_join(items, usual, "_name", "inner").where((price >= median * times) | (price * times <= median))
+    names = order_items.select(spacing_key("product").alias("_name"))
+    return (lookup_join(items, usual, "_name", "inner", counts_from=names).where((price >= median * times) | (price * times <= median))
             .select(F.col("id").alias("item_id"), "order_id", "product", "price_per_unit", "usual_price"))
 
 
