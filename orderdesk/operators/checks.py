@@ -13,6 +13,8 @@ rule.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -46,17 +48,18 @@ def violations(df: DataFrame, flags: list[RuleFlag]) -> DataFrame:
     """Distinct ``(id, column_name, rule)`` breaches of ``flags``, and ids on several rows.
 
     One aggregate per id holds every rule: the row count (for ``duplicate``)
-    and, per rule, whether any of the id's rows breaks it.  Partial
-    aggregation runs before the shuffle, so an id copied across a large
-    share of the rows is one row per task.  The breaches are then
-    generated from the per-id flags, one row each, with no further shuffle.
+    and one number with a bit per rule that any of the id's rows breaks.
+    Partial aggregation runs before the shuffle, so an id copied across a
+    large share of the rows is one row per task.  The breaches are then
+    generated for the ids that have any, with no further shuffle.
     """
-    per_id = df.groupBy("id").agg(
-        F.count(F.lit(1)).alias("_rows"),
-        *[F.max(flag.cast("int")).alias(f"_f{i}") for i, (_, _, flag) in enumerate(flags)])
-    broken = [F.when(F.col("id").isNotNull() & (F.col("_rows") > 1),
-                     F.struct(F.lit("id").alias("column_name"), F.lit("duplicate").alias("rule")))]
-    broken += [F.when(F.col(f"_f{i}") == 1, F.struct(F.lit(c).alias("column_name"), F.lit(rule).alias("rule")))
+    bits = reduce(Column.bitwiseOR, [F.when(flag, F.lit(1 << i)).otherwise(F.lit(0)).cast("long") for i, (_, _, flag) in enumerate(flags)])
+    repeated = F.col("id").isNotNull() & (F.col("_rows") > 1)
+    per_id = (df.select("id", bits.alias("_broken")).groupBy("id")
+              .agg(F.count(F.lit(1)).alias("_rows"), F.bit_or("_broken").alias("_broken"))
+              .where(repeated | (F.col("_broken") != 0)))
+    broken = [F.when(repeated, F.struct(F.lit("id").alias("column_name"), F.lit("duplicate").alias("rule")))]
+    broken += [F.when(F.col("_broken").bitwiseAND(F.lit(1 << i)) != 0, F.struct(F.lit(c).alias("column_name"), F.lit(rule).alias("rule")))
                for i, (c, rule, _) in enumerate(flags)]
     return (per_id.select("id", F.explode(F.filter(F.array(*broken), lambda v: v.isNotNull())).alias("_v"))
             .select("id", F.col("_v.column_name").alias("column_name"), F.col("_v.rule").alias("rule")))

@@ -42,7 +42,7 @@ def _lines(spark: SparkSession, path: str) -> DataFrame:
 
 def _begun_in_quotes(lines: DataFrame) -> set[tuple[int, int]]:
     """The (file, block) that begin inside a quoted field; at most one for each block of the files."""
-    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    quotes = F.when(F.contains("value", F.lit('"')), F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))).otherwise(0)
     before = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = lines.groupBy("file", "block").agg(F.sum(quotes).alias("quotes")).withColumn("before", F.sum("quotes").over(before))
     return {(r.file, r.block) for r in blocks.where("before % 2 = 1").select("file", "block").collect()}
@@ -116,7 +116,10 @@ def read_seed_text(spark: SparkSession, path: str, schema: T.StructType) -> Data
     records = rows.where(F.col("kind") == WHOLE).select("record")
     if open_blocks:
         records = records.unionByName(rows.where(F.col("kind") != WHOLE).groupBy("file").applyInPandas(_joined, "record string"))
-    fields = F.regexp_extract_all(F.concat(F.lit(","), F.regexp_replace("record", r"\r\z", "")), F.lit(_FIELD), F.lit(1))
+    record = F.when(F.endswith("record", F.lit("\r")), F.substr("record", F.lit(1), F.length("record") - 1)).otherwise(F.col("record"))
+    # Most records hold no quotes; splitting those at commas costs far less than matching fields.
+    fields = (F.when(F.contains("record", F.lit('"')), F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD), F.lit(1)))
+              .otherwise(F.split(record, ",")))
 
     def plain(field: Column) -> Column:
         inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))

@@ -4,12 +4,13 @@ import csv
 import io
 import os
 import random
+import re
 
 import pytest
 
 from orderdesk.plans.loads import kept_violations, load_seed_files
-from orderdesk.schemas import LOADED_ORDERS, ORDER_ITEMS
-from orderdesk.sources.seed_csv import read_seed_text
+from orderdesk.schemas import DELIVERIES, LOADED_ORDERS, ORDER_ITEMS
+from orderdesk.sources.seed_csv import read_seed_text, seed_violations
 from orderdesk.sources.sinks import read_written_table
 
 FILES = {
@@ -73,3 +74,17 @@ def test_one_file_is_read_in_blocks_whatever_its_quoted_line_breaks(spark, tmp_p
         for k, v in before.items():
             spark.conf.set(k, v)
     assert got == sorted(rows + rows)
+
+
+def test_the_check_shuffles_one_number_for_all_rules(spark, tmp_path):
+    """So what a load shuffles per id does not grow with the rules."""
+    folder, _ = written(tmp_path)
+    found = seed_violations(read_seed_text(spark, f"{folder}/order_items", ORDER_ITEMS).na.fill(""), ORDER_ITEMS, "order_items")
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert re.findall(r"partial_\w+", plan) == ["partial_count", "partial_bit_or"]
+
+
+def test_records_with_and_without_quotes_are_split_alike(spark, tmp_path):
+    (tmp_path / "part.csv").write_bytes(b'id,order_item_id,delivered_quantity\r\n1,,3\r\n"1","",3\r\n1,2\r\n1,2,3,4\r\n1,"2",3,"4"\r\n1,2,\r\r\n')
+    got = [tuple(r) for r in read_seed_text(spark, str(tmp_path), DELIVERIES).collect()]
+    assert got == [("1", None, "3"), ("1", "", "3"), ("1", "2", None), ("1", "2", "3"), ("1", "2", "3"), ("1", "2", "\r")]
